@@ -8,8 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_MILLIS = 3_600_000
-_DATE_PART = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_HOUR_PART = r"^\d{1,2}$"
+_LABEL_PARTS = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}$"
+# Last two path segments (trailing '/' ignored), each after its last '=',
+# shaped as year-month-day and hour.
+_FOLDER_HOUR = r"^(?:.*/)?(?:[^/]*=)?(\d{4}-\d{1,2}-\d{1,2})/(?:[^/]*=)?(\d{1,2})/*$"
 
 
 def path_hour_parts(path: Column) -> tuple[Column, Column]:
@@ -18,10 +20,11 @@ def path_hour_parts(path: Column) -> tuple[Column, Column]:
     Trailing '/' are removed first.  Both parts are NULL when the path has
     fewer than two segments.
     """
-    segments = F.split(F.regexp_replace(path, r"/+$", ""), "/")
-    enough = F.size(segments) >= 2
-    date_seg = F.when(enough, F.element_at(segments, -2))
-    hour_seg = F.when(enough, F.element_at(segments, -1))
+    trimmed = F.regexp_replace(path, r"/+$", "")
+    two_last = r"(?:^|/)([^/]*)/([^/]*)$"
+    has_two = trimmed.rlike(two_last)
+    date_seg = F.when(has_two, F.regexp_extract(trimmed, two_last, 1))
+    hour_seg = F.when(has_two, F.regexp_extract(trimmed, two_last, 2))
     return F.substring_index(date_seg, "=", -1), F.substring_index(hour_seg, "=", -1)
 
 
@@ -29,28 +32,35 @@ def hour_label(date_part: Column, hour_part: Column) -> Column:
     """'yyyy-MM-dd HH:00:00.0' for a real calendar date and an hour 0-23.
 
     The date is year-month-day with a four-digit year and one- or two-digit
-    month and day; the hour has one or two digits.  Otherwise NULL.
+    month and day; the hour has one or two digits.  Otherwise NULL.  The date
+    is checked by a strict date parse (no 30 February), and the label is
+    printed from the parsed date, so it is zero-padded and zone-free.
     """
-    year = F.regexp_extract(date_part, _DATE_PART, 1)
-    month = F.lpad(F.regexp_extract(date_part, _DATE_PART, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(date_part, _DATE_PART, 3), 2, "0")
-    padded_date = F.concat_ws("-", year, month, day)
-    real_date = F.try_to_date(padded_date, F.lit("yyyy-MM-dd"))
-    hour = F.lpad(hour_part, 2, "0")
-    valid = (
-        date_part.rlike(_DATE_PART)
-        & real_date.isNotNull()
-        & (F.date_format(real_date, "yyyy-MM-dd") == padded_date)
-        & hour_part.rlike(_HOUR_PART)
-        & (hour.try_cast("int") <= F.lit(23))
+    shaped = F.concat(date_part, F.lit(" "), hour_part).rlike(_LABEL_PARTS)
+    day = F.try_to_date(date_part, "yyyy-M-d")
+    valid = shaped & day.isNotNull() & (hour_part.try_cast("int") <= F.lit(23))
+    return F.when(
+        valid,
+        F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), F.lpad(hour_part, 2, "0"), F.lit(":00:00.0")),
     )
-    return F.when(valid, F.concat(padded_date, F.lit(" "), hour, F.lit(":00:00.0")))
 
 
 def directory_hour_label(path: Column) -> Column:
-    """The report hour a landing directory names, or NULL."""
-    date_part, hour_part = path_hour_parts(path)
-    return hour_label(date_part, hour_part)
+    """The report hour a landing directory names, or NULL.
+
+    Equal to ``hour_label(*path_hour_parts(path))``, written as one regular
+    expression over the path so that a per-line label stays a small,
+    code-generated expression: the last two segments must read, after any
+    'name=' prefix, as a date and an hour of the accepted shapes.
+    """
+    date_part = F.regexp_extract(path, _FOLDER_HOUR, 1)
+    hour_part = F.regexp_extract(path, _FOLDER_HOUR, 2)
+    day = F.try_to_date(date_part, "yyyy-M-d")
+    hour = hour_part.try_cast("int")
+    return F.when(
+        day.isNotNull() & (hour <= F.lit(23)),
+        F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), F.lpad(hour_part, 2, "0"), F.lit(":00:00.0")),
+    )
 
 
 def event_millis(utc_time: Column) -> Column:
@@ -73,7 +83,7 @@ def event_hour_label(millis: Column) -> Column:
 
 def label_hours(qtime: Column) -> Column:
     """Whole hours since the epoch for a valid label, for hour arithmetic."""
-    day = F.to_date(F.substring(qtime, 1, 10), "yyyy-MM-dd")
+    day = F.try_to_date(F.substring(qtime, 1, 10), "yyyy-MM-dd")
     return F.date_diff(day, F.lit("1970-01-01").cast("date")).cast("bigint") * F.lit(24) + F.substring(
         qtime, 12, 2
     ).cast("bigint")

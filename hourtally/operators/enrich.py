@@ -17,7 +17,9 @@ def folder_hour_label() -> Column:
     return F.concat(F.col("date_utc"), F.lit(" "), F.col("hour_utc"), F.lit(":00:00.0"))
 
 
-def enrich(requests: DataFrame, qtime: Column, browser_fn: BrowserFn | None = None) -> DataFrame:
+def enrich(
+    requests: DataFrame, qtime: Column, browser_fn: BrowserFn | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Derive the report's per-request columns from the 18 request fields.
 
     ``partner_uids_count`` is 0 for a missing raw value, else the lenient
@@ -25,7 +27,8 @@ def enrich(requests: DataFrame, qtime: Column, browser_fn: BrowserFn | None = No
     count unreadable, 1 when blank and positive, else 0;
     ``req_filter_reasons_count`` is 1 for a blank reason.  ``browser_fn``
     replaces the built-in browser normalisation; it may be any Column
-    expression, including a ``pandas_udf``.
+    expression, including a ``pandas_udf``.  ``carry`` columns are kept
+    in front of the enriched ones.
     """
     browser_fn = browser_fn or normalize_browser
     raw_count = F.col("partner_uids_count")
@@ -42,7 +45,7 @@ def enrich(requests: DataFrame, qtime: Column, browser_fn: BrowserFn | None = No
         "cookie_state": cookie_state(F.col("has_cookie")),
         "qtime": qtime,
     }
-    return requests.select(*[derived.get(c, F.col(c)).alias(c) for c in ENRICHED_COLUMNS])
+    return requests.select(*carry, *[derived.get(c, F.col(c)).alias(c) for c in ENRICHED_COLUMNS])
 
 
 def enriched_requests(log: DataFrame, browser_fn: BrowserFn | None = None) -> DataFrame:

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from hourtally.schema import DIMENSIONS, MEASURES, VISITOR_KEYS
 
 
-def visitor_totals(enriched: DataFrame, dims: list[str] | None = None) -> DataFrame:
+def visitor_totals(enriched: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Totals per visitor and dimension combination (NULL keys group together).
 
     ``total_requests`` counts rows with a non-NULL ``utc_time``; the other
     sums and the maximum skip NULLs and are NULL when every value is NULL.
+    ``extra_keys`` are grouped on ahead of the report's own keys.
     """
-    keys = VISITOR_KEYS if dims is None else dims[:3] + ["lex_id"] + dims[3:]
+    keys = [*extra_keys, *VISITOR_KEYS]
     return enriched.groupBy(*keys).agg(
         F.count("utc_time").alias("total_requests"),
         F.sum("req_filter_reasons_count").alias("total_eligible_requests"),
@@ -34,14 +35,14 @@ def visitor_totals(enriched: DataFrame, dims: list[str] | None = None) -> DataFr
     )
 
 
-def dimension_totals(visitors: DataFrame, dims: list[str] | None = None) -> DataFrame:
+def dimension_totals(visitors: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Regroup visitor totals without the visitor; every measure is summed."""
-    keys = DIMENSIONS if dims is None else dims
+    keys = [*extra_keys, *DIMENSIONS]
     return visitors.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES]).select(
         *keys, *MEASURES
     )
 
 
-def hourly_report(enriched: DataFrame) -> DataFrame:
+def hourly_report(enriched: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """The hourly report: nine dimensions and five measures."""
-    return dimension_totals(visitor_totals(enriched))
+    return dimension_totals(visitor_totals(enriched, extra_keys), extra_keys)

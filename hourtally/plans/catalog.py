@@ -18,11 +18,11 @@ from hourtally.sources.tables import read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_log")
+    return read_table(spark, data_dir, "request_log", spread_rows=True)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_lines")
+    return read_table(spark, data_dir, "request_lines", spread_rows=True)
 
 
 def kept_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,151 @@ def wellformed_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def hour_partition_scan(spark: SparkSession, data_dir: str, date: str = "2026-03-15", hour: str = "07") -> DataFrame:
     """One hour of the request table by its folder values."""
     return partitions.hour_partition_scan(_log(spark, data_dir), date, hour)
+
+
+# ---------------------------------------------------------------------------
+# Report jobs over landed lines
+# ---------------------------------------------------------------------------
+
+
+def hourly_report_orc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines to the hourly report, written as ORC per hour; read back."""
+    from hourtally.plans import jobs, sinks
+    from hourtally.plans.workspace import fresh_folder
+
+    out = fresh_folder(spark, "hourly-orc")
+    jobs.run_hourly_report(spark, _lines(spark, data_dir), out, fmt="orc", failures_dir=out + "-failed-dirs")
+    return sinks.read_report(spark, out, "orc")
+
+
+def hourly_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines to the hourly report, written as headerless CSV per hour."""
+    from hourtally.plans import jobs
+    from hourtally.plans.workspace import fresh_folder
+
+    out = fresh_folder(spark, "hourly-csv")
+    run = jobs.run_hourly_report(spark, _lines(spark, data_dir), out, fmt="csv", failures_dir=out + "-failed-dirs")
+    return run.report
+
+
+def hourly_report_fast_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report over well-formed lines only, malformed lines set aside."""
+    from hourtally.plans import jobs, sinks
+    from hourtally.plans.workspace import fresh_folder
+
+    out = fresh_folder(spark, "hourly-fast")
+    jobs.run_fast_hourly_report(spark, _lines(spark, data_dir), out, rejects_dir=out + "-rejects")
+    return sinks.read_report(spark, out, "orc")
+
+
+def report_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV text line of each hourly report row."""
+    from hourtally.plans import sinks
+
+    return sinks.report_text_lines(hourly_report_table(spark, data_dir))
+
+
+def report_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report per hour folder, rerun one hour, and read it all back."""
+    from hourtally.plans import sinks
+    from hourtally.plans.workspace import fresh_folder
+
+    out = fresh_folder(spark, "report-partitions")
+    report = sinks.stable_report(hourly_report_table(spark, data_dir))
+    hours = sinks.write_report(spark, report, out, fmt="orc")
+    if hours:
+        first = f"{hours[0][0]} {hours[0][1]}:00:00.0"
+        sinks.write_report(spark, report.where(F.col("qtime") == first), out, fmt="orc", rerun=True, hours=hours[:1])
+    return sinks.read_report(spark, out, "orc", with_folders=True)
+
+
+def report_run_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the submitted runs; output folders land under a fresh root."""
+    from hourtally.plans import jobs
+    from hourtally.plans.workspace import fresh_folder
+
+    root = fresh_folder(spark, "run-outputs")
+
+    def target_of(output_dir: str) -> str:
+        return root + "/" + output_dir.split("://", 1)[-1].lstrip("/")
+
+    runs = read_table(spark, data_dir, "report_runs")
+    return jobs.launch_report_runs(spark, runs, _lines(spark, data_dir), target_of, outcomes_dir=root + "-outcomes")
+
+
+# ---------------------------------------------------------------------------
+# Runs, validation and reconciliation
+# ---------------------------------------------------------------------------
+
+
+def run_hour_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's hour label derived from its input folder."""
+    from hourtally.operators import runs
+
+    return runs.run_hour_labels(read_table(spark, data_dir, "report_runs"))
+
+
+def run_output_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose output folder names another hour than their input."""
+    from hourtally.operators import runs
+
+    return runs.run_output_mismatch(read_table(spark, data_dir, "report_runs"))
+
+
+def latest_run_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions and the latest run per report hour."""
+    from hourtally.operators import runs
+
+    return runs.latest_run_per_hour(read_table(spark, data_dir, "report_runs"))
+
+
+def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect counts per landed file."""
+    from hourtally.operators import validation
+
+    return validation.file_validation(_lines(spark, data_dir))
+
+
+def late_request_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per folder hour by lateness in hours."""
+    from hourtally.operators import validation
+
+    return validation.late_request_profile(_log(spark, data_dir))
+
+
+def duplicate_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request rows that landed more than once."""
+    from hourtally.operators import validation
+
+    return validation.duplicate_request_rows(_log(spark, data_dir))
+
+
+def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-hour totals of the hourly report."""
+    from hourtally.operators import validation
+
+    return validation.report_control_totals(hourly_report_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Sort records
+# ---------------------------------------------------------------------------
+
+
+def sort_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sort records in a folder and read them back."""
+    from hourtally.plans.workspace import fresh_folder
+    from hourtally.sources import records
+
+    folder = fresh_folder(spark, "records")
+    records.store_records(read_table(spark, data_dir, "sort_records"), folder)
+    return records.load_records(spark, folder)
+
+
+def total_order_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort all records by unsigned key bytes; positions from the written files."""
+    from hourtally.operators import sort
+    from hourtally.plans.workspace import fresh_folder
+
+    folder = fresh_folder(spark, "sorted")
+    return sort.total_order_sort(spark, read_table(spark, data_dir, "sort_records"), folder)

@@ -11,7 +11,7 @@ tokeniser once per predicate.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourtally.functions.csvtext import csv_fields, csv_tokens, unclosed_quote
+from hourtally.functions.csvtext import csv_fields, csv_tokens, has_quote, unclosed_quote
 from hourtally.schema import REQUEST_FIELDS
 
 # Lines with fewer fields than this are not well formed.
@@ -25,12 +25,15 @@ def parse_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     field beyond the line's end NULL, extra fields ignored), ``n_fields`` and
     ``unclosed`` (some quoted field never closes).
     """
-    tokens = lines.select(*keep, csv_tokens(F.col("line")).alias("_tokens"))
+    tokens = lines.select(
+        *keep, csv_tokens(F.col("line")).alias("_tokens"), has_quote(F.col("line")).alias("_quoted")
+    )
+    quoted = F.col("_quoted")
     values = tokens.select(
         *keep,
-        csv_fields(F.col("_tokens")).alias("_values"),
+        csv_fields(F.col("_tokens"), quoted).alias("_values"),
         F.size("_tokens").alias("n_fields"),
-        unclosed_quote(F.col("_tokens")).alias("unclosed"),
+        unclosed_quote(F.col("_tokens"), quoted).alias("unclosed"),
     )
     record = F.struct(
         *[F.col(k) for k in keep],

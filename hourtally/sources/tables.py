@@ -3,6 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work enough tasks.
+
+    A scan yields one task per file split; a few large row groups can leave
+    most cores idle while lines are parsed.  When the scan has fewer tasks
+    than the cluster's default parallelism, rows are dealt out round-robin.
+    On a large input the scan already has more splits than cores and this is
+    a no-op, so no raw rows are shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, optionally :func:`spread` over the cores."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
