@@ -61,4 +61,4 @@ def test_header_and_blank_lines(spark):
     # The blank line has a missing reason and is dropped; the header is one ineligible request.
     assert len(rows) == 2
     header = [r for r in rows if r.pid == "pid"][0]
-    assert header.total_requests == 1 and header.total_eligible_requests is None
+    assert (header.total_requests, header.total_eligible_requests, header.total_partner_uids_count) == (1, 0, None)
