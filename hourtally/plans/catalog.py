@@ -235,3 +235,90 @@ def total_order_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folder = fresh_folder(spark, "sorted")
     return sort.total_order_sort(spark, read_table(spark, data_dir, "sort_records"), folder)
+
+
+# ---------------------------------------------------------------------------
+# Analytic views
+# ---------------------------------------------------------------------------
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich_ops.enriched_requests(_log(spark, data_dir))
+
+
+def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report at day grain."""
+    from hourtally.operators import analytics
+
+    return analytics.daily_report(_enriched(spark, data_dir))
+
+
+def report_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly report totals per hour, pid and pid-country."""
+    from hourtally.operators import analytics
+
+    return analytics.report_rollups(hourly_report_table(spark, data_dir))
+
+
+def report_by_event_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report labelled by event hour."""
+    from hourtally.operators import analytics
+
+    return analytics.report_by_event_hour(_enriched(spark, data_dir))
+
+
+def pid_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts per pid with zero-filled hours."""
+    from hourtally.operators import analytics
+
+    return analytics.pid_hourly_series(_enriched(spark, data_dir))
+
+
+def hour_over_hour_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in kept requests against the previous hour per pid."""
+    from hourtally.operators import analytics
+
+    return analytics.hour_over_hour_change(analytics.pid_hourly_series(_enriched(spark, data_dir)))
+
+
+def _view(name):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        from hourtally.operators import analytics
+
+        return getattr(analytics, name)(_enriched(spark, data_dir))
+
+    run.__name__ = name
+    run.__doc__ = f"The {name.replace('_', ' ')} view over enriched requests."
+    return run
+
+
+pid_daily_summary = _view("pid_daily_summary")
+top_domains_per_hour = _view("top_domains_per_hour")
+top_visitors_per_pid_day = _view("top_visitors_per_pid_day")
+response_rate_by_pid = _view("response_rate_by_pid")
+cookie_state_share = _view("cookie_state_share")
+browser_mix_daily = _view("browser_mix_daily")
+partner_count_histogram = _view("partner_count_histogram")
+privacy_signal_breakdown = _view("privacy_signal_breakdown")
+ip_visitor_fanout = _view("ip_visitor_fanout")
+visitor_frequency_histogram = _view("visitor_frequency_histogram")
+new_visitors_per_hour = _view("new_visitors_per_hour")
+visitor_sessions = _view("visitor_sessions")
+domain_partner_coverage = _view("domain_partner_coverage")
+approx_distinct_visitors = _view("approx_distinct_visitors")
+approx_partner_count_quantiles = _view("approx_partner_count_quantiles")
+approx_top_domains = _view("approx_top_domains")
+
+
+def data_center_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per folder hour, data centre and host over all landed rows."""
+    from hourtally.operators import analytics
+
+    return analytics.data_center_load(_log(spark, data_dir))
+
+
+def ip_visitor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors linked through shared same-day addresses, as components."""
+    from hourtally.operators import components
+
+    return components.ip_visitor_components(_enriched(spark, data_dir))

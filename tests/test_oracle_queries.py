@@ -9,7 +9,7 @@ NAMES = sorted(p.stem for p in LIBRARY.rglob("*.sql"))
 
 
 @pytest.mark.parametrize("name", NAMES)
-@pytest.mark.parametrize("sf", ["sf_small", "sf_mid"])
+@pytest.mark.parametrize("sf", ["sf_small", "sf_mid", "odd_dir"])
 def test_query_matches_sql(spark, request, name, sf):
     data_dir = request.getfixturevalue(sf)
     df = getattr(catalog, name)(spark, data_dir)
