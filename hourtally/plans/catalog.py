@@ -322,3 +322,36 @@ def ip_visitor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     from hourtally.operators import components
 
     return components.ip_visitor_components(_enriched(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Learned and scored views
+# ---------------------------------------------------------------------------
+
+
+def visitor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour segments of visitors (k-means)."""
+    from hourtally.operators import models
+
+    return models.visitor_clusters(_log(spark, data_dir))
+
+
+def bot_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawler-likeness score per visitor."""
+    from hourtally.operators import models
+
+    return models.bot_visitor_scores(_log(spark, data_dir))
+
+
+def response_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible requests scored with a learned partner-match probability."""
+    from hourtally.operators import models
+
+    return models.response_propensity(_enriched(spark, data_dir))
+
+
+def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next day's hourly kept requests per pid."""
+    from hourtally.operators import models
+
+    return models.hourly_volume_forecast(_enriched(spark, data_dir))
