@@ -18,7 +18,7 @@ ODD_LINES = [
     '"ab""',
     '"js-tag "beta ""beta"""',
     'x,"say ""hi""",y',
-    "﻿utc_time,pid\r",
+    "\ufeffutc_time,pid\r",
     'a,b"c,d',
     '"",""',
     '"a""b",c\r',
