@@ -165,3 +165,17 @@ def hourly_volume_forecast(enriched: DataFrame) -> DataFrame:
     )
 
 
+
+
+def report_without_crawlers(log: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """The hourly report with visitors flagged as likely crawlers left out.
+
+    Rows of flagged tokens are removed before both aggregation levels by an
+    anti join on the token; rows without a visitor token stay.
+    """
+    from hourtally.operators.enrich import enriched_requests
+    from hourtally.operators.report import hourly_report
+
+    flagged = bot_visitor_scores(log, threshold).where(F.col("likely_crawler")).select("lex_id")
+    kept = enriched_requests(log).join(flagged, "lex_id", "left_anti")
+    return hourly_report(kept)

@@ -355,3 +355,10 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from hourtally.operators import models
 
     return models.hourly_volume_forecast(_enriched(spark, data_dir))
+
+
+def clean_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly report without visitors scored as likely crawlers."""
+    from hourtally.operators import models
+
+    return models.report_without_crawlers(_log(spark, data_dir))

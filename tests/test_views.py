@@ -157,3 +157,15 @@ def test_forecast_beats_zero_on_last_day(spark, sf_mid):
     model_err = sum(abs(forecast[(p, h)] - n) for p, h, n in actual)
     zero_err = sum(n for _, _, n in actual)
     assert model_err < zero_err
+
+
+def test_clean_report_drops_only_flagged_visitors(spark, sf_mid):
+    flagged = {r.lex_id for r in catalog.bot_visitor_scores(spark, sf_mid).where("likely_crawler").collect()}
+    assert flagged
+    full = catalog.hourly_report_table(spark, sf_mid).agg(F.sum("total_requests")).first()[0]
+    clean = catalog.clean_hourly_report(spark, sf_mid).agg(F.sum("total_requests")).first()[0]
+    log = spark.read.parquet(f"{sf_mid}/request_log.parquet")
+    from hourtally.operators.enrich import enriched_requests
+
+    dropped = enriched_requests(log).where(F.col("lex_id").isin(list(flagged))).where(F.col("utc_time").isNotNull()).count()
+    assert clean == full - dropped
