@@ -1,0 +1,17 @@
+"""Size-checked broadcast for joins against small tables."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side (in rows) sent to every executor; above it the join shuffles
+# both sides and adaptive execution splits skewed partitions.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when a count proves it small.
+
+    The count runs on the small side only.  A side with more rows is joined
+    by shuffle instead, so a large side is never copied to every executor.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

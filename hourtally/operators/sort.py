@@ -50,9 +50,38 @@ def read_sorted_positions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Bytes of one stored record (8-byte id, 10-byte key, 90-byte value) and the
+# size each sorted file should reach.
+RECORD_BYTES = 108
+TARGET_FILE_BYTES = 256 << 20
+
+
+def sort_partitions(spark: SparkSession, records: DataFrame) -> int:
+    """Range partitions for a sort: enough that each holds about 256 MB."""
+    n = records.count()
+    by_size = -(-n * RECORD_BYTES // TARGET_FILE_BYTES)
+    return max(1, min(by_size, 99_999), min(spark.sparkContext.defaultParallelism, max(1, n)))
+
+
 def total_order_sort(spark: SparkSession, records: DataFrame, folder: str, partitions: int | None = None) -> DataFrame:
     """Sort records globally into ``folder``; return them with positions."""
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = sort_partitions(spark, records)
     write_sorted(records, folder, partitions)
     return read_sorted_positions(spark, folder)
+
+
+def generate_records(spark: SparkSession, n: int) -> DataFrame:
+    """``n`` fixed-width records generated in parallel from their row ids.
+
+    The key is the first 10 bytes of the MD5 of the decimal row id and the
+    value is the row id left-padded with '0' to 90 bytes, so any record can
+    be recomputed from its id alone.
+    """
+    ids = spark.range(n).select(F.col("id").alias("row_id"))
+    text = F.col("row_id").cast("string")
+    return ids.select(
+        "row_id",
+        F.unhex(F.substring(F.md5(text), 1, 20)).alias("key"),
+        F.lpad(text, 90, "0").cast("binary").alias("value"),
+    )

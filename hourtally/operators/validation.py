@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourtally.functions.csvtext import csv_fields, csv_tokens, unclosed_quote
+from hourtally.functions.csvtext import csv_fields, csv_tokens, has_quote, unclosed_quote
 from hourtally.functions.hours import HOUR_MILLIS, directory_hour_label, event_millis, label_hours
 from hourtally.schema import LOG_COLUMNS, MEASURES
 
@@ -15,29 +15,35 @@ BYTE_ORDER_MARK = "\ufeff"
 def file_validation(lines: DataFrame) -> DataFrame:
     """Per landed file: line counts by defect, and whether its folder names an hour.
 
-    Lines are first counted per distinct text within a file, so each
-    distinct line is parsed once and repeated lines fall out of the counts
-    (copies beyond the first).  Both aggregations combine map-side.
+    Each line is parsed where it is read and reduced to its defect flags and
+    a SHA-256 digest of its text; only (file, digest, flags) rows are
+    shuffled, grouped per distinct text within a file, so repeated lines are
+    counted without moving the line text itself.  Both aggregations combine
+    map-side.
     """
-    per_text = lines.groupBy("dir", "file_name", "line").agg(F.count(F.lit(1)).alias("copies"))
     tokens = csv_tokens(F.col("line"))
+    quoted = has_quote(F.col("line"))
     body = F.regexp_replace(F.col("line"), "\r$", "")
-    first_field = F.regexp_replace(F.try_element_at(csv_fields(tokens), F.lit(1)), "^" + BYTE_ORDER_MARK, "")
-    flags = per_text.select(
+    first_field = F.regexp_replace(F.try_element_at(csv_fields(tokens, quoted), F.lit(1)), "^" + BYTE_ORDER_MARK, "")
+    flags = lines.select(
         "dir",
         "file_name",
-        "copies",
+        F.sha2(F.col("line"), 256).alias("digest"),
         F.col("line").endswith("\r").alias("crlf"),
         (body == F.lit("")).alias("blank"),
         (first_field == F.lit("utc_time")).alias("header"),
         F.size(tokens).alias("n_fields"),
-        unclosed_quote(tokens).alias("unclosed"),
+        unclosed_quote(tokens, quoted).alias("unclosed"),
+    )
+    per_text = flags.groupBy("dir", "file_name", "digest").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(c).alias(c) for c in ["crlf", "blank", "header", "n_fields", "unclosed"]],
     )
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0))).cast("bigint")
 
-    per_file = flags.groupBy("dir", "file_name").agg(
+    per_file = per_text.groupBy("dir", "file_name").agg(
         F.sum("copies").cast("bigint").alias("lines"),
         weighted(F.col("crlf")).alias("crlf_lines"),
         weighted(F.col("blank")).alias("blank_lines"),

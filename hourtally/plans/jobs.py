@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hourtally.functions.hours import directory_hour_label
 from hourtally.operators.enrich import enrich
 from hourtally.operators.filters import kept_condition
+from hourtally.operators.joins import broadcast_if_small
 from hourtally.operators.report import hourly_report
 from hourtally.plans import fs, sinks
 from hourtally.sources.csv_lines import parse_lines, wellformed_csv_scan
@@ -193,8 +194,10 @@ def launch_report_runs(
     """
     outcomes = run_outcomes(runs)
     winners = winning_runs(outcomes)
+    # One row per output folder: broadcast when counted small, so the lines are
+    # never shuffled by folder (one folder holds a whole hour of lines).
     selected = lines.select("dir", "line").join(
-        winners.withColumnRenamed("qtime", "run_qtime"), F.col("dir") == F.col("read_dir")
+        broadcast_if_small(winners.withColumnRenamed("qtime", "run_qtime")), F.col("dir") == F.col("read_dir")
     )
     parsed = parse_lines(selected, ["output_dir", "run_id", "run_qtime"])
     enriched = enrich(parsed.where(kept_condition()), F.col("run_qtime"), carry=("output_dir", "run_id"))

@@ -55,3 +55,12 @@ def test_hour_folder_prunes_partitions(spark, sf_small, tmp_path):
     assert "PartitionFilters" in text and "2026-03-15" in text
     assert one.where(F.col("qtime") != "2026-03-15 07:00:00.0").count() == 0
     assert one.count() > 0
+
+
+def test_top_k_limits_before_shuffle(spark, sf_mid):
+    from hourtally.operators.analytics import top_visitors_per_pid_day
+
+    df = top_visitors_per_pid_day(enriched_requests(spark.read.parquet(f"{sf_mid}/request_log.parquet")))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -169,3 +169,15 @@ def test_clean_report_drops_only_flagged_visitors(spark, sf_mid):
 
     dropped = enriched_requests(log).where(F.col("lex_id").isin(list(flagged))).where(F.col("utc_time").isNotNull()).count()
     assert clean == full - dropped
+
+
+def test_generated_records_sort_in_order(spark, tmp_path):
+    from hourtally.operators import sort
+
+    records = sort.generate_records(spark, 1000)
+    keys = sorted(bytes(r.key).hex() for r in records.collect())
+    assert len(set(keys)) == 1000
+    assert (keys[0], keys[-1]) == ("00411460f7c92d2124a6", "ffeabd223de0d4eacb9a")
+    out = sort.total_order_sort(spark, records, str(tmp_path / "sorted"), partitions=4).orderBy("position").collect()
+    assert [bytes(r.key).hex() for r in out] == keys
+    assert all(len(bytes(r.value)) == 90 for r in out)
