@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_MILLIS = 3_600_000
-_LABEL_PARTS = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}$"
+_LABEL_PARTS = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}\z"
 # Last two path segments (trailing '/' ignored), each after its last '=',
 # shaped as year-month-day and hour.
-_FOLDER_HOUR = r"^(?:.*/)?(?:[^/]*=)?(\d{4}-\d{1,2}-\d{1,2})/(?:[^/]*=)?(\d{1,2})/*$"
+_FOLDER_HOUR = r"^(?:.*/)?(?:[^/]*=)?(\d{4}-\d{1,2}-\d{1,2})/(?:[^/]*=)?(\d{1,2})/*\z"
 
 
 def path_hour_parts(path: Column) -> tuple[Column, Column]:
@@ -65,7 +65,7 @@ def directory_hour_label(path: Column) -> Column:
 
 def event_millis(utc_time: Column) -> Column:
     """Epoch milliseconds when the text is exactly 13 ASCII digits, else NULL."""
-    return F.when(utc_time.rlike(r"^[0-9]{13}$"), utc_time.try_cast("bigint"))
+    return F.when(utc_time.rlike(r"^[0-9]{13}\z"), utc_time.try_cast("bigint"))
 
 
 def event_hour_label(millis: Column) -> Column:

@@ -14,6 +14,7 @@ ASCII_BLANKS = "".join(chr(code) for code in range(0x21))
 BROWSERS = ["Chrome", "Safari", "Firefox", "Edge", "Opera", "IE"]
 OTHER_BROWSER = "Other"
 
+_SMALL_DIGITS = r"^[0-9]{1,9}\z"
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 _SCIENTIFIC_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+$"
 _INT_MIN = -(2**31)
@@ -26,8 +27,12 @@ def ascii_trim(c: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
-    """True for NULL or for text that is empty after :func:`ascii_trim`."""
-    return c.isNull() | (ascii_trim(c) == F.lit(""))
+    """True for NULL or for text that is empty after :func:`ascii_trim`.
+
+    Written as an anchored pattern over U+0000 to U+0020, which code-generates
+    to a plain scan and is several times cheaper than trimming.
+    """
+    return c.isNull() | c.rlike(r"^[\x00-\x20]*$")
 
 
 def lenient_int(c: Column) -> Column:
@@ -36,7 +41,8 @@ def lenient_int(c: Column) -> Column:
     Surrounding blanks are ignored; a sign, a fraction and an exponent are
     allowed.  Anything else ('', 'abc', 'NaN') or a value outside 32 bits is
     NULL.  Plain decimals are truncated on their digits, so no rounding of a
-    long fraction can carry into the integer part.
+    long fraction can carry into the integer part.  Up to nine bare digits,
+    the common case, are cast directly.
     """
     t = ascii_trim(c)
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
@@ -51,7 +57,11 @@ def lenient_int(c: Column) -> Column:
         (as_double > F.lit(_INT_MIN - 1.0)) & (as_double < F.lit(_INT_MAX + 1.0)),
         as_double.try_cast("int"),
     )
-    return F.when(t.rlike(_PLAIN_NUMBER), plain).when(t.rlike(_SCIENTIFIC_NUMBER), scientific)
+    return (
+        F.when(c.rlike(_SMALL_DIGITS), c.try_cast("int"))
+        .when(t.rlike(_PLAIN_NUMBER), plain)
+        .when(t.rlike(_SCIENTIFIC_NUMBER), scientific)
+    )
 
 
 def cookie_state(has_cookie: Column) -> Column:
