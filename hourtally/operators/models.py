@@ -70,26 +70,29 @@ def _standardised(features: DataFrame, cols: list[str]) -> dict:
     return out
 
 
-# Crawler signals and their weights in the score: rate, presence across the
-# span, address sharing, publisher spread and bounce share.
+# Crawler signals and their weights in the score: presence across the span,
+# bounce share, request rate, address sharing and publisher spread.
 CRAWLER_WEIGHTS = {
+    "active_hours": 1.5,
+    "bounce_share": 1.0,
     "requests_per_hour": 1.0,
-    "active_hours": 1.0,
     "shared_address_visitors": 0.5,
     "publishers": 0.5,
-    "bounce_share": 0.5,
 }
+# Weighted standard deviations above typical at which the score reaches 0.5.
+CRAWLER_EVIDENCE = 8.0
 
 
-def bot_visitor_scores(log: DataFrame, threshold: float = 0.95) -> DataFrame:
+def bot_visitor_scores(log: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Crawler-likeness per visitor: a logistic of weighted feature z-scores.
 
-    ``likely_crawler`` marks scores at or above ``threshold`` so reports can
-    exclude those visitors.
+    The score passes 0.5 when the weighted evidence exceeds
+    ``CRAWLER_EVIDENCE`` standard deviations; ``likely_crawler`` marks scores
+    at or above ``threshold`` so reports can exclude those visitors.
     """
     features = visitor_behaviour(log)
     z = _standardised(features, list(CRAWLER_WEIGHTS))
-    total = sum(F.lit(w) * z[c] for c, w in CRAWLER_WEIGHTS.items())
+    total = sum(F.lit(w) * z[c] for c, w in CRAWLER_WEIGHTS.items()) - F.lit(CRAWLER_EVIDENCE)
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
     scored = features.withColumn("score", score)
     return scored.withColumn("likely_crawler", F.col("score") >= F.lit(threshold))
@@ -167,7 +170,7 @@ def hourly_volume_forecast(enriched: DataFrame) -> DataFrame:
 
 
 
-def report_without_crawlers(log: DataFrame, threshold: float = 0.95) -> DataFrame:
+def report_without_crawlers(log: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The hourly report with visitors flagged as likely crawlers left out.
 
     Rows of flagged tokens are removed before both aggregation levels by an
