@@ -281,33 +281,116 @@ def hour_over_hour_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.hour_over_hour_change(analytics.pid_hourly_series(_enriched(spark, data_dir)))
 
 
-def _view(name):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        from hourtally.operators import analytics
-
-        return getattr(analytics, name)(_enriched(spark, data_dir))
-
-    run.__name__ = name
-    run.__doc__ = f"The {name.replace('_', ' ')} view over enriched requests."
-    return run
-
-
-pid_daily_summary = _view("pid_daily_summary")
-top_domains_per_hour = _view("top_domains_per_hour")
-top_visitors_per_pid_day = _view("top_visitors_per_pid_day")
-response_rate_by_pid = _view("response_rate_by_pid")
-cookie_state_share = _view("cookie_state_share")
-browser_mix_daily = _view("browser_mix_daily")
-partner_count_histogram = _view("partner_count_histogram")
-privacy_signal_breakdown = _view("privacy_signal_breakdown")
-ip_visitor_fanout = _view("ip_visitor_fanout")
-visitor_frequency_histogram = _view("visitor_frequency_histogram")
-new_visitors_per_hour = _view("new_visitors_per_hour")
-visitor_sessions = _view("visitor_sessions")
-domain_partner_coverage = _view("domain_partner_coverage")
-approx_distinct_visitors = _view("approx_distinct_visitors")
-approx_partner_count_quantiles = _view("approx_partner_count_quantiles")
-approx_top_domains = _view("approx_top_domains")
+def pid_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily requests, eligible, responses, visitors, domains and partner ids per pid."""
+    from hourtally.operators import analytics
+
+    return analytics.pid_daily_summary(_enriched(spark, data_dir))
+
+
+def top_domains_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten root domains with most kept requests per hour."""
+    from hourtally.operators import analytics
+
+    return analytics.top_domains_per_hour(_enriched(spark, data_dir))
+
+
+def top_visitors_per_pid_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most active visitors per pid and day."""
+    from hourtally.operators import analytics
+
+    return analytics.top_visitors_per_pid_day(_enriched(spark, data_dir))
+
+
+def response_rate_by_pid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses over eligible requests per pid."""
+    from hourtally.operators import analytics
+
+    return analytics.response_rate_by_pid(_enriched(spark, data_dir))
+
+
+def cookie_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of kept requests by cookie state per pid."""
+    from hourtally.operators import analytics
+
+    return analytics.cookie_state_share(_enriched(spark, data_dir))
+
+
+def browser_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily requests, visitors and share per normalised browser."""
+    from hourtally.operators import analytics
+
+    return analytics.browser_mix_daily(_enriched(spark, data_dir))
+
+
+def partner_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept requests per pid and partner id count."""
+    from hourtally.operators import analytics
+
+    return analytics.partner_count_histogram(_enriched(spark, data_dir))
+
+
+def privacy_signal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily requests by consent string and do-not-track value."""
+    from hourtally.operators import analytics
+
+    return analytics.privacy_signal_breakdown(_enriched(spark, data_dir))
+
+
+def ip_visitor_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors and requests per day and address."""
+    from hourtally.operators import analytics
+
+    return analytics.ip_visitor_fanout(_enriched(spark, data_dir))
+
+
+def visitor_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors per hour by number of kept requests."""
+    from hourtally.operators import analytics
+
+    return analytics.visitor_frequency_histogram(_enriched(spark, data_dir))
+
+
+def new_visitors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New versus returning visitors per hour and pid."""
+    from hourtally.operators import analytics
+
+    return analytics.new_visitors_per_hour(_enriched(spark, data_dir))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor sessions split by more than 30 minutes of inactivity."""
+    from hourtally.operators import analytics
+
+    return analytics.visitor_sessions(_enriched(spark, data_dir))
+
+
+def domain_partner_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each domain's visitors with a matched partner id."""
+    from hourtally.operators import analytics
+
+    return analytics.domain_partner_coverage(_enriched(spark, data_dir))
+
+
+def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors per hour and pid."""
+    from hourtally.operators import analytics
+
+    return analytics.approx_distinct_visitors(_enriched(spark, data_dir))
+
+
+def approx_partner_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate partner id count quantiles per pid."""
+    from hourtally.operators import analytics
+
+    return analytics.approx_partner_count_quantiles(_enriched(spark, data_dir))
+
+
+def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter root domains per day."""
+    from hourtally.operators import analytics
+
+    return analytics.approx_top_domains(_enriched(spark, data_dir))
 
 
 def data_center_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,11 @@ def mid():
     return str(data_root() / "sf0.01")
 
 
-def test_orc_job_matches(spark, mid):
-    got = rows_of(catalog.hourly_report_orc(spark, mid))
-    want = duck_rows(_lines_as_log(mid), library_sql("hourly_report_table"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_orc_job_matches(spark, folder):
+    data_dir = str(data_root() / folder)
+    got = rows_of(catalog.hourly_report_orc(spark, data_dir))
+    want = duck_rows(_lines_as_log(data_dir), library_sql("hourly_report_table"))
     assert got == want
 
 
