@@ -21,7 +21,7 @@ def path_hour_parts(path: Column) -> tuple[Column, Column]:
     fewer than two segments.
     """
     trimmed = F.regexp_replace(path, r"/+$", "")
-    two_last = r"(?:^|/)([^/]*)/([^/]*)$"
+    two_last = r"(?:^|/)([^/]*)/([^/]*)\z"
     has_two = trimmed.rlike(two_last)
     date_seg = F.when(has_two, F.regexp_extract(trimmed, two_last, 1))
     hour_seg = F.when(has_two, F.regexp_extract(trimmed, two_last, 2))
