@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourtally.functions.hours import event_millis
 from hourtally.operators.analytics import SESSION_GAP_MILLIS, number_sessions, visitor
+from hourtally.plans import fs
 from hourtally.streaming.upsert import replace_rows
 
 BUCKETS = 64
@@ -60,13 +61,14 @@ def start_session_stream(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         updates = batch.withColumn("bucket", F.pmod(F.xxhash64("lex_id"), F.lit(BUCKETS)).cast("int"))
-        merged = replace_rows(session, updates, slot_dir, SLOT_KEYS, ["bucket"], updates.schema)
+        merged, scratch = replace_rows(session, updates, slot_dir, SLOT_KEYS, ["bucket"], updates.schema)
         sessions = sessions_from_slots(merged.drop("bucket")).withColumn(
             "bucket", F.pmod(F.xxhash64("lex_id"), F.lit(BUCKETS)).cast("int")
         )
         sessions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
             session_dir
         )
+        fs.remove_own_folder(session, scratch)
 
     writer = (
         slot_stream(enriched_stream)
