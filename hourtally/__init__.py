@@ -10,5 +10,3 @@ Every transformation is a ``DataFrame -> DataFrame`` function built from
 native Spark expressions, so Catalyst can prune, push down and code-generate
 the whole plan.
 """
-
-__all__ = ["schema"]

@@ -138,7 +138,8 @@ def report_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = fresh_folder(spark, "report-partitions")
     report = sinks.stable_report(hourly_report_table(spark, data_dir))
-    hours = sinks.write_report(spark, report, out, fmt="orc")
+    sinks.write_report(spark, report, out, fmt="orc")
+    hours = sinks.report_hours(report)
     if hours:
         first = f"{hours[0][0]} {hours[0][1]}:00:00.0"
         sinks.write_report(spark, report.where(F.col("qtime") == first), out, fmt="orc", rerun=True, hours=hours[:1])

@@ -33,7 +33,7 @@ SCRIPT_FORMATS = {
 
 @dataclass
 class ReportRun:
-    """What a report job produced: the report, the hours written, failures."""
+    """What a report job produced: the report, the hours it checked (or None), failures."""
 
     report: DataFrame
     hours: list
@@ -66,8 +66,15 @@ def run_hourly_report(
     rerun: bool = False,
     failures_dir: str | None = None,
 ) -> ReportRun:
-    """Parse, report and write one folder per hour as ORC or CSV."""
-    report = sinks.stable_report(report_from_lines(lines))
+    """Parse, report and write one folder per hour as ORC or CSV.
+
+    When the output root already exists and no rerun is asked, the report is
+    checkpointed first so that checking its hours and writing it compute it
+    once; otherwise it is written straight from the plan.
+    """
+    report = report_from_lines(lines)
+    if not rerun and fs.exists(spark, output_root):
+        report = sinks.stable_report(report)
     hours = sinks.write_report(spark, report, output_root, fmt=fmt, rerun=rerun)
     failed = failed_directories(lines)
     if failures_dir is not None:
@@ -89,7 +96,9 @@ def run_fast_hourly_report(
     """
     accepted, rejected = wellformed_csv_scan(lines, keep=["line_id", "dir"])
     rejected.write.mode("errorifexists").parquet(rejects_dir)
-    report = sinks.stable_report(report_from_parsed(accepted, directory_hour_label(F.col("dir"))))
+    report = report_from_parsed(accepted, directory_hour_label(F.col("dir")))
+    if not rerun and fs.exists(spark, output_root):
+        report = sinks.stable_report(report)
     hours = sinks.write_report(spark, report, output_root, fmt="orc", rerun=rerun)
     return ReportRun(report, hours, failed_directories(lines))
 

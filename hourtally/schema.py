@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     BinaryType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -102,5 +101,3 @@ SORT_RECORD_SCHEMA = StructType(
         StructField("value", BinaryType()),
     ]
 )
-
-INT = IntegerType()

@@ -97,3 +97,37 @@ def test_run_hour_labels(spark, folder):
     for r in out:
         assert r.qtime == hour_label(r.input_dir)
         assert r.valid == (r.qtime is not None)
+
+
+def test_landed_files_report(spark, mid, tmp_path):
+    """Raw CSV files in hour folders give the same report as the table of their lines."""
+    from hourtally.sources.csv_lines import read_landed_lines
+
+    table = spark.read.parquet(f"{mid}/request_lines.parquet")
+    folders = [r.dir for r in table.select("dir").distinct().orderBy("dir").limit(6).collect()]
+    picked = table.where(F.col("dir").isin(folders))
+    root = tmp_path / "landing"
+    for d in folders:
+        rel = d.split("/landing/", 1)[-1]
+        for f in [r.file_name for r in picked.where(F.col("dir") == d).select("file_name").distinct().collect()]:
+            lines = [r.line for r in picked.where((F.col("dir") == d) & (F.col("file_name") == f)).orderBy("line_no").collect()]
+            path = root / rel / f
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    landed = read_landed_lines(spark, str(root))
+    got = rows_of(jobs.report_from_lines(landed))
+    relabelled = picked.withColumn("dir", F.concat(F.lit("x/"), F.regexp_extract("dir", r"/landing/(.*)$", 1)))
+    assert got == rows_of(jobs.report_from_lines(relabelled))
+    assert got
+
+
+def test_csv_files_read_back_merge_empty_and_null(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/request_lines.parquet")
+    out = fresh_folder(spark, "test-csv-back")
+    run = jobs.run_hourly_report(spark, lines, out, fmt="csv")
+    back = sinks.read_report(spark, out, "csv")
+    merged = run.report.select(
+        *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in run.report.columns[:9]],
+        *run.report.columns[9:],
+    )
+    assert rows_of(back) == rows_of(merged)

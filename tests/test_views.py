@@ -108,7 +108,8 @@ def test_total_order_sort_properties(spark, sf_mid):
 def test_partition_write_refuses_and_replaces(spark, sf_small, tmp_path):
     report = sinks.stable_report(catalog.hourly_report_table(spark, sf_small))
     out = str(tmp_path / "report")
-    hours = sinks.write_report(spark, report, out)
+    sinks.write_report(spark, report, out)
+    hours = sinks.report_hours(report)
     with pytest.raises(sinks.HourExistsError):
         sinks.write_report(spark, report, out)
     first = f"{hours[0][0]} {hours[0][1]}:00:00.0"
