@@ -105,13 +105,20 @@ def hourly_report_orc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines to the hourly report, written as headerless CSV per hour."""
-    from hourtally.plans import jobs
+    """Landed lines to the hourly report, written as headerless CSV per hour.
+
+    CSV cannot tell '' from NULL, so the rows returned are the checkpointed
+    report the files were written from, not the files read back.
+    """
+    from hourtally.plans import jobs, sinks
     from hourtally.plans.workspace import fresh_folder
 
     out = fresh_folder(spark, "hourly-csv")
-    run = jobs.run_hourly_report(spark, _lines(spark, data_dir), out, fmt="csv", failures_dir=out + "-failed-dirs")
-    return run.report
+    lines = _lines(spark, data_dir)
+    report = sinks.stable_report(jobs.report_from_lines(lines))
+    sinks.write_report(spark, report, out, fmt="csv")
+    jobs.failed_directories(lines).write.parquet(out + "-failed-dirs")
+    return report
 
 
 def hourly_report_fast_csv(spark: SparkSession, data_dir: str) -> DataFrame:
