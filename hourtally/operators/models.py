@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hourtally.functions.hours import hours_label, label_hours
 from hourtally.operators.analytics import pid_hourly_series, usable_address, visitor
 from hourtally.operators.enrich import enrich, folder_hour_label
+from hourtally.plans.workspace import checkpoint_root
 
 BEHAVIOUR = [
     "requests",
@@ -59,14 +60,23 @@ def visitor_behaviour(log: DataFrame) -> DataFrame:
     )
 
 
+def _stable(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that several passes read (statistics, model fits)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _standardised(features: DataFrame, cols: list[str]) -> dict:
-    """z-scores of log1p(feature), mean and deviation as scalar subqueries."""
+    """z-scores of log1p(feature); all means and deviations in one aggregate row."""
+    logs = {c: F.log1p(F.col(c).cast("double")) for c in cols}
+    stats = features.agg(
+        *[F.avg(x).alias(f"m_{c}") for c, x in logs.items()],
+        *[F.stddev_pop(x).alias(f"s_{c}") for c, x in logs.items()],
+    ).first()
     out = {}
-    for c in cols:
-        x = F.log1p(F.col(c).cast("double"))
-        mean = features.select(F.avg(x)).scalar()
-        std = features.select(F.stddev_pop(x)).scalar()
-        out[c] = F.when(std > 0, (x - mean) / std).otherwise(F.lit(0.0))
+    for c, x in logs.items():
+        mean, std = stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 0.0
+        out[c] = (x - F.lit(mean)) / F.lit(std) if std > 0 else F.lit(0.0)
     return out
 
 
@@ -90,7 +100,7 @@ def bot_visitor_scores(log: DataFrame, threshold: float = 0.5) -> DataFrame:
     ``CRAWLER_EVIDENCE`` standard deviations; ``likely_crawler`` marks scores
     at or above ``threshold`` so reports can exclude those visitors.
     """
-    features = visitor_behaviour(log)
+    features = _stable(visitor_behaviour(log))
     z = _standardised(features, list(CRAWLER_WEIGHTS))
     total = sum(F.lit(w) * z[c] for c, w in CRAWLER_WEIGHTS.items()) - F.lit(CRAWLER_EVIDENCE)
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
@@ -102,7 +112,7 @@ def visitor_clusters(log: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Segment visitors by behaviour with k-means on standardised log features."""
     features = visitor_behaviour(log)
     logged = features.select("lex_id", *BEHAVIOUR, *[F.log1p(F.col(c).cast("double")).alias(f"_l_{c}") for c in BEHAVIOUR])
-    assembled = VectorAssembler(inputCols=[f"_l_{c}" for c in BEHAVIOUR], outputCol="_raw").transform(logged)
+    assembled = _stable(VectorAssembler(inputCols=[f"_l_{c}" for c in BEHAVIOUR], outputCol="_raw").transform(logged))
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
     model = KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed, maxIter=30).fit(scaled)
@@ -131,6 +141,7 @@ def response_propensity(enriched: DataFrame, train_share: int = 8, seed: int = 1
     hashed = FeatureHasher(inputCols=PROPENSITY_INPUTS, outputCol="features", numFeatures=1 << 14).transform(
         rows.fillna("", subset=PROPENSITY_INPUTS)
     )
+    hashed = _stable(hashed)
     model = LogisticRegression(maxIter=30, regParam=0.01).fit(hashed.where(F.col("split") == "train"))
     scored = model.transform(hashed)
     return scored.select(

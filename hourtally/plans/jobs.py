@@ -9,6 +9,7 @@ folders reported as failed.
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,10 @@ SCRIPT_FORMATS = {
 }
 
 
+# Output folders of submitted runs written concurrently.
+PUBLISH_THREADS = 8
+
+
 @dataclass
 class ReportRun:
     """What a report job produced: the report, the hours it checked (or None), failures."""
@@ -211,13 +216,19 @@ def launch_report_runs(
     parsed = parse_lines(selected, ["output_dir", "run_id", "run_qtime"])
     enriched = enrich(parsed.where(kept_condition()), F.col("run_qtime"), carry=("output_dir", "run_id"))
     result = sinks.stable_report(hourly_report(enriched, extra_keys=("output_dir", "run_id")))
-    for w in winners.select("output_dir", "run_id", "fmt").collect():
+
+    def publish(w) -> None:
         rows = result.where((F.col("output_dir") == F.lit(w.output_dir)) & (F.col("run_id") == F.lit(w.run_id)))
         target = target_of(w.output_dir)
         if w.fmt == "orc":
             rows.select(*sinks.REPORT_COLUMNS).write.mode("overwrite").orc(target)
         else:
             sinks.report_text_lines(rows).write.mode("overwrite").text(target)
+
+    # Each folder is a small job over the checkpointed result; several run at
+    # once so many runs do not queue behind each other.
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        list(pool.map(publish, winners.select("output_dir", "run_id", "fmt").collect()))
     if outcomes_dir is not None:
         recorded = outcomes.join(winners.select("output_dir", F.col("run_id").alias("winner")), "output_dir", "left")
         recorded.select(

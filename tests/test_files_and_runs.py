@@ -5,8 +5,10 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from hourtally.plans import catalog
+from hourtally.schema import REPORT_SCHEMA
 from tests.conftest import data_root, duck_rows, library_sql, rows_of
 from tests.reference_parsers import FIELDS, hour_label, positional, split_line
 
@@ -86,3 +88,27 @@ def test_run_launch_uses_latest_run_per_output(spark, sf_mid):
         for row, n in duck_rows(con, library_sql("hourly_report_table")).items():
             want[(o, r) + row] += n
     assert rows_of(catalog.report_run_launch(spark, sf_mid)) == want
+
+
+def test_run_launch_writes_each_output_folder(spark, sf_mid, tmp_path):
+    from hourtally.plans import jobs, sinks
+
+    runs = spark.read.parquet(f"{sf_mid}/report_runs.parquet")
+    lines = spark.read.parquet(f"{sf_mid}/request_lines.parquet")
+    root = str(tmp_path / "outputs")
+
+    def target_of(d):
+        return root + "/" + d.split("://", 1)[-1].lstrip("/")
+
+    result = jobs.launch_report_runs(spark, runs, lines, target_of, outcomes_dir=str(tmp_path / "outcomes"))
+    winners = jobs.winning_runs(jobs.run_outcomes(runs)).collect()
+    assert winners
+    for w in winners:
+        mine = result.where(F.col("output_dir") == w.output_dir).drop("output_dir", "run_id")
+        if w.fmt == "orc":
+            assert rows_of(spark.read.schema(REPORT_SCHEMA).orc(target_of(w.output_dir))) == rows_of(mine)
+        else:
+            written = sorted(r.value for r in spark.read.text(target_of(w.output_dir)).collect())
+            assert written == sorted(r.line for r in sinks.report_text_lines(mine).collect())
+    outcomes = spark.read.parquet(str(tmp_path / "outcomes"))
+    assert outcomes.count() == runs.count()
