@@ -1,8 +1,8 @@
 """Command line: run the hourly report over landed CSV folders.
 
-    spark-submit hourtally/plans/cli.py report --input hdfs:///landing/reqlog/dateUTC=2026-03-15 \\
+    python -m hourtally.plans.cli report --input hdfs:///landing/reqlog/dateUTC=2026-03-15 \\
         --output hdfs:///reports/hourly --format orc
-    spark-submit hourtally/plans/cli.py resume --input hdfs:///landing/reqlog --output hdfs:///reports/hourly
+    python -m hourtally.plans.cli resume --input hdfs:///landing/reqlog --output hdfs:///reports/hourly
 
 ``report`` refuses hours that already exist unless ``--rerun`` is given;
 ``resume`` finishes a stopped multi-hour run, skipping hours marked complete.
