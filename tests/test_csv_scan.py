@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourtally.sources import csv_lines
 from tests.conftest import data_root
-from tests.reference_parsers import FIELDS, positional, split_line
+from tests.plain_parsers import FIELDS, positional, split_line
 
 # Lines made up for the test: quoting, stray quotes, blanks, CR endings, BOM.
 ODD_LINES = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourtally.plans import catalog
 from hourtally.schema import REPORT_SCHEMA
 from tests.conftest import data_root, duck_rows, library_sql, rows_of
-from tests.reference_parsers import FIELDS, hour_label, positional, split_line
+from tests.plain_parsers import FIELDS, hour_label, positional, split_line
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

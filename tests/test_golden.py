@@ -1,7 +1,7 @@
 """The edge-case golden input: 19 made-up request lines and their 11 report rows."""
 
 from hourtally.plans import jobs
-from tests.reference_parsers import FIELDS
+from tests.plain_parsers import FIELDS
 
 GOLDEN_DIR = "raw/dateUTC=2024-01-01/hourUTC=09"
 

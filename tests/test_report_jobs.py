@@ -9,7 +9,7 @@ from hourtally.functions.hours import directory_hour_label
 from hourtally.plans import catalog, jobs, sinks
 from hourtally.plans.workspace import fresh_folder
 from tests.conftest import data_root, duck_rows, library_sql, rows_of
-from tests.reference_parsers import FIELDS, hour_label, positional
+from tests.plain_parsers import FIELDS, hour_label, positional
 
 
 def _lines_as_log(data_dir, wellformed_only=False):
