@@ -2,7 +2,10 @@
 
 The graph is bipartite: visitors on one side, (day, address) groups on the
 other.  Labels start as each visitor's own token and the smallest label is
-propagated visitor -> group -> visitor until nothing changes.  Each round is
+propagated visitor -> group -> visitor until nothing changes.  After each
+propagation every visitor also takes its label's own label (pointer
+jumping), so a long chain of linked visitors collapses in a logarithmic
+number of rounds instead of one round per two links.  Each round is
 two joins and two min-aggregations (combined map-side, so a shared gateway
 with many visitors costs one partial row per task); adaptive execution
 splits skewed join partitions.  Labels are checkpointed to the shared
@@ -42,9 +45,15 @@ def min_label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("_moved"),
         )
-        updated = updated.checkpoint(eager=True)
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("lex_id", "label")
+        # Labels only ever decrease and stay inside the component, so the label
+        # of a visitor's label is at most its own label.
+        hop = updated.select(F.col("lex_id").alias("_via"), F.col("label").alias("_hop"))
+        jumped = updated.join(hop, F.col("label") == F.col("_via"), "left").select(
+            "lex_id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"), "_moved"
+        )
+        jumped = jumped.checkpoint(eager=True)
+        moved = jumped.where(F.col("_moved")).limit(1).count()
+        labels = jumped.select("lex_id", "label")
         if moved == 0:
             return labels.withColumnRenamed("label", "component")
 

@@ -182,3 +182,15 @@ def test_generated_records_sort_in_order(spark, tmp_path):
     out = sort.total_order_sort(spark, records, str(tmp_path / "sorted"), partitions=4).orderBy("position").collect()
     assert [bytes(r.key).hex() for r in out] == keys
     assert all(len(bytes(r.value)) == 90 for r in out)
+
+
+def test_components_on_a_long_chain(spark):
+    from hourtally.operators.components import min_label_components
+
+    # Made-up graph: visitors v00..v39 chained through shared groups, plus a loner.
+    names = [f"v{i:02d}" for i in range(40)] + ["zz"]
+    links = [(names[i], f"g{i}") for i in range(39)] + [(names[i + 1], f"g{i}") for i in range(39)]
+    nodes = spark.createDataFrame([(n,) for n in names], "lex_id string")
+    edges = spark.createDataFrame(links, "lex_id string, grp string")
+    got = {r.lex_id: r.component for r in min_label_components(nodes, edges).collect()}
+    assert got == {**{n: "v00" for n in names[:40]}, "zz": "zz"}
