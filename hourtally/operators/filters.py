@@ -16,6 +16,17 @@ def kept_condition(reason=None, pid=None):
     return reason.isNotNull() & (reason != F.lit(BOUNCE)) & ~is_blank(pid)
 
 
+def not_bounced(requests: DataFrame) -> DataFrame:
+    """Rows whose reason is present and not exactly 'BOUNCE' (first half of the filter)."""
+    reason = F.col("req_filter_reasons")
+    return requests.where(reason.isNotNull() & (reason != F.lit(BOUNCE)))
+
+
+def with_publisher(requests: DataFrame) -> DataFrame:
+    """Rows whose pid is not blank (second half of the filter)."""
+    return requests.where(~is_blank(F.col("pid")))
+
+
 def kept_requests(requests: DataFrame) -> DataFrame:
     """Rows that pass the report's filter, all columns unchanged.
 

@@ -30,6 +30,27 @@ def kept_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.kept_requests(_log(spark, data_dir))
 
 
+def drop_bounced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request rows whose reason is present and not exactly 'BOUNCE'."""
+    return filters.not_bounced(_log(spark, data_dir))
+
+
+def require_pid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request rows with a non-blank pid."""
+    return filters.with_publisher(_log(spark, data_dir))
+
+
+def path_partition_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing folder of the raw lines with its date and hour parts and label."""
+    from hourtally.functions.hours import directory_hour_label, path_hour_parts
+
+    dirs = _lines(spark, data_dir).select("dir").distinct()
+    date_part, hour_part = path_hour_parts(F.col("dir"))
+    return dirs.select(
+        "dir", date_part.alias("date_part"), hour_part.alias("hour_part"), directory_hour_label(F.col("dir")).alias("qtime")
+    )
+
+
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rows the filter drops, with the reason."""
     return filters.rejected_requests(_log(spark, data_dir))
