@@ -136,9 +136,10 @@ def hourly_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = fresh_folder(spark, "hourly-csv")
     lines = _lines(spark, data_dir)
-    report = sinks.stable_report(jobs.report_from_lines(lines))
+    labels = jobs.folder_hour_labels(lines)
+    report = sinks.stable_report(jobs.report_from_lines(lines, labels=labels))
     sinks.write_report(spark, report, out, fmt="csv")
-    jobs.failed_directories(lines).write.parquet(out + "-failed-dirs")
+    jobs.failed_directories(lines, labels).write.parquet(out + "-failed-dirs")
     return report
 
 

@@ -14,7 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from hourtally.plans import jobs
-from hourtally.sources.csv_lines import read_landed_lines
+from hourtally.sources.csv_lines import landed_folders, read_landed_lines
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -35,7 +35,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"hourtally-{args.command}").getOrCreate()
     lines = read_landed_lines(spark, args.input)
     if args.command == "report":
-        jobs.run_hourly_report(spark, lines, args.output, fmt=args.format, rerun=args.rerun, failures_dir=args.failures)
+        jobs.run_hourly_report(
+            spark,
+            lines,
+            args.output,
+            fmt=args.format,
+            rerun=args.rerun,
+            failures_dir=args.failures,
+            folders=landed_folders(spark, args.input),
+        )
     else:
         done = jobs.resume_hourly_reports(spark, lines, args.output, fmt=args.format)
         print(f"wrote {len(done)} hours")

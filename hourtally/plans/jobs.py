@@ -45,22 +45,67 @@ class ReportRun:
     failed_dirs: DataFrame
 
 
+# Most landing folders labelled on the driver side of a job; more than this and
+# every line is labelled where it is read instead.
+FOLDER_LABEL_LIMIT = 100_000
+
+
+def folder_hour_labels(lines: DataFrame, folders: list[str] | None = None) -> DataFrame | None:
+    """(dir, qtime) for every landing folder of ``lines``, or None if too many.
+
+    A folder holds thousands of lines, so its hour is derived once per folder
+    instead of once per line.  The folders come from ``folders`` (for
+    example a file listing) or from a distinct scan of the ``dir`` column;
+    at most :data:`FOLDER_LABEL_LIMIT` are brought to the driver, which is
+    the proven bound for broadcasting the resulting table.
+    """
+    if folders is None:
+        rows = lines.select("dir").distinct().limit(FOLDER_LABEL_LIMIT + 1).collect()
+        folders = [r.dir for r in rows]
+    if len(folders) > FOLDER_LABEL_LIMIT:
+        return None
+    spark = lines.sparkSession
+    local = spark.createDataFrame([(d,) for d in folders], "dir string")
+    return local.select("dir", directory_hour_label(F.col("dir")).alias("qtime"))
+
+
+def labelled_lines(lines: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Lines of folders that name a valid hour, with that hour as ``qtime``."""
+    if labels is None:
+        tagged = lines.withColumn("qtime", directory_hour_label(F.col("dir")))
+        return tagged.where(F.col("qtime").isNotNull())
+    valid = labels.where(F.col("qtime").isNotNull())
+    return lines.join(F.broadcast(valid), "dir")
+
+
 def report_from_parsed(parsed: DataFrame, qtime: Column, browser_fn: BrowserFn | None = None) -> DataFrame:
     """The hourly report over parsed request fields labelled with ``qtime``."""
     labelled = parsed.withColumn("qtime", qtime).where(F.col("qtime").isNotNull())
     return hourly_report(enrich(labelled.where(kept_condition()), F.col("qtime"), browser_fn))
 
 
-def failed_directories(lines: DataFrame) -> DataFrame:
+def failed_directories(lines: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Distinct line folders that name no valid report hour."""
-    dirs = lines.select("dir").distinct()
-    return dirs.where(directory_hour_label(F.col("dir")).isNull())
+    if labels is None:
+        labels = folder_hour_labels(lines)
+    if labels is None:
+        dirs = lines.select("dir").distinct()
+        return dirs.where(directory_hour_label(F.col("dir")).isNull())
+    return labels.where(F.col("qtime").isNull()).select("dir")
+
 
+def report_from_lines(
+    lines: DataFrame, browser_fn: BrowserFn | None = None, labels: DataFrame | None = None
+) -> DataFrame:
+    """The hourly report over raw lines, every line parsed by position.
 
-def report_from_lines(lines: DataFrame, browser_fn: BrowserFn | None = None) -> DataFrame:
-    """The hourly report over raw lines, every line parsed by position."""
-    parsed = parse_lines(lines, ["dir"])
-    return report_from_parsed(parsed, directory_hour_label(F.col("dir")), browser_fn)
+    ``labels`` is the folder table of :func:`folder_hour_labels`; when it is
+    not given it is built from the lines.
+    """
+    if labels is None:
+        labels = folder_hour_labels(lines)
+    parsed = parse_lines(labelled_lines(lines.select("dir", "line"), labels), ["dir", "qtime"])
+    return report_from_parsed(parsed, F.col("qtime"), browser_fn)
 
 
 def run_hourly_report(
@@ -70,18 +115,23 @@ def run_hourly_report(
     fmt: str = "orc",
     rerun: bool = False,
     failures_dir: str | None = None,
+    folders: list[str] | None = None,
 ) -> ReportRun:
     """Parse, report and write one folder per hour as ORC or CSV.
 
+    ``folders`` lists the landing folders when the caller knows them (see
+    :func:`hourtally.sources.csv_lines.landed_folders`), saving a scan.
+
     When the output root already exists and no rerun is asked, the report is
     checkpointed first so that checking its hours and writing it compute it
     once; otherwise it is written straight from the plan.
     """
-    report = report_from_lines(lines)
+    labels = folder_hour_labels(lines, folders)
+    report = report_from_lines(lines, labels=labels)
     if not rerun and fs.exists(spark, output_root):
         report = sinks.stable_report(report)
     hours = sinks.write_report(spark, report, output_root, fmt=fmt, rerun=rerun)
-    failed = failed_directories(lines)
+    failed = failed_directories(lines, labels)
     if failures_dir is not None:
         failed.write.mode("errorifexists").parquet(failures_dir)
     return ReportRun(report, hours, failed)
@@ -101,11 +151,16 @@ def run_fast_hourly_report(
     """
     accepted, rejected = wellformed_csv_scan(lines, keep=["line_id", "dir"])
     rejected.write.mode("errorifexists").parquet(rejects_dir)
-    report = report_from_parsed(accepted, directory_hour_label(F.col("dir")))
+    labels = folder_hour_labels(lines)
+    if labels is None:
+        report = report_from_parsed(accepted, directory_hour_label(F.col("dir")))
+    else:
+        valid = labels.where(F.col("qtime").isNotNull())
+        report = report_from_parsed(accepted.join(F.broadcast(valid), "dir"), F.col("qtime"))
     if not rerun and fs.exists(spark, output_root):
         report = sinks.stable_report(report)
     hours = sinks.write_report(spark, report, output_root, fmt="orc", rerun=rerun)
-    return ReportRun(report, hours, failed_directories(lines))
+    return ReportRun(report, hours, failed_directories(lines, labels))
 
 
 # ---------------------------------------------------------------------------

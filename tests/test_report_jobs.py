@@ -101,7 +101,7 @@ def test_run_hour_labels(spark, folder):
 
 def test_landed_files_report(spark, mid, tmp_path):
     """Raw CSV files in hour folders give the same report as the table of their lines."""
-    from hourtally.sources.csv_lines import read_landed_lines
+    from hourtally.sources.csv_lines import landed_folders, read_landed_lines
 
     table = spark.read.parquet(f"{mid}/request_lines.parquet")
     folders = [r.dir for r in table.select("dir").distinct().orderBy("dir").limit(6).collect()]
@@ -115,7 +115,10 @@ def test_landed_files_report(spark, mid, tmp_path):
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
     landed = read_landed_lines(spark, str(root))
-    got = rows_of(jobs.report_from_lines(landed))
+    folders = landed_folders(spark, str(root))
+    assert sorted(r.dir for r in landed.select("dir").distinct().collect()) == folders
+    got = rows_of(jobs.report_from_lines(landed, labels=jobs.folder_hour_labels(landed, folders)))
+    assert got == rows_of(jobs.report_from_lines(landed))
     relabelled = picked.withColumn("dir", F.concat(F.lit("x/"), F.regexp_extract("dir", r"/landing/(.*)$", 1)))
     assert got == rows_of(jobs.report_from_lines(relabelled))
     assert got
