@@ -222,13 +222,13 @@ def visitor_frequency_histogram(enriched: DataFrame, cap: int = 10) -> DataFrame
 def new_visitors_per_hour(enriched: DataFrame) -> DataFrame:
     """Per hour and pid, visitors first seen in that hour versus returning ones.
 
-    A visitor's first hour is an aggregate over its rows (combined map-side,
-    so a very busy visitor costs no more than a quiet one) joined back to
-    the distinct (hour, pid, visitor) triples.
+    The rows are reduced once to distinct (hour, pid, visitor) triples
+    (combined map-side, so a very busy visitor costs no more than a quiet
+    one); each visitor's first hour is the minimum over its triples, joined
+    back to them.
     """
-    seen = enriched.where(visitor().isNotNull())
-    first = seen.groupBy("lex_id").agg(F.min("qtime").alias("first_qtime"))
-    triples = seen.select("qtime", "pid", "lex_id").distinct()
+    triples = enriched.where(visitor().isNotNull()).select("qtime", "pid", "lex_id").distinct()
+    first = triples.groupBy("lex_id").agg(F.min("qtime").alias("first_qtime"))
     joined = triples.join(first, "lex_id")
     is_new = (F.col("first_qtime") == F.col("qtime")).cast("bigint")
     return joined.groupBy("qtime", "pid").agg(
@@ -254,19 +254,19 @@ def domain_partner_coverage(enriched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def session_slots(enriched: DataFrame) -> DataFrame:
-    """Per visitor and 30-minute slot of event time: first and last time, rows.
+def slot_publishers(enriched: DataFrame) -> DataFrame:
+    """Per visitor, 30-minute slot of event time and pid: first and last time, rows.
 
     Two requests in one slot are less than 30 minutes apart, so a slot never
-    holds a session break.  Aggregating to slots first (map-side combined)
-    bounds every visitor, a crawler included, to one row per slot of the
-    time span before anything is ordered.
+    holds a session break.  This one aggregation (combined map-side) bounds
+    every visitor, a crawler included, to one row per slot and publisher
+    before anything is ordered.
     """
     timed = enriched.where(visitor().isNotNull()).withColumn("_ms", event_millis(F.col("utc_time")))
     timed = timed.where(F.col("_ms").isNotNull())
-    return timed.groupBy("lex_id", F.floor(F.col("_ms") / F.lit(SESSION_GAP_MILLIS)).alias("slot")).agg(
-        F.min("_ms").alias("first_ms"), F.max("_ms").alias("last_ms"), F.count(F.lit(1)).alias("requests")
-    )
+    return timed.groupBy(
+        "lex_id", F.floor(F.col("_ms") / F.lit(SESSION_GAP_MILLIS)).alias("slot"), "pid"
+    ).agg(F.min("_ms").alias("first_ms"), F.max("_ms").alias("last_ms"), F.count(F.lit(1)).alias("requests"))
 
 
 def number_sessions(slots: DataFrame) -> DataFrame:
@@ -280,34 +280,32 @@ def number_sessions(slots: DataFrame) -> DataFrame:
     ).drop("_start")
 
 
-def visitor_sessions(enriched: DataFrame) -> DataFrame:
-    """Sessions per visitor: requests separated by more than 30 minutes split.
-
-    Distinct publishers per session come from distinct (visitor, slot, pid)
-    rows joined to the slot's session number.
-    """
-    slots = number_sessions(session_slots(enriched))
-    sessions = slots.groupBy("lex_id", "session_no").agg(
+def sessions_from_slots(slot_pids: DataFrame) -> DataFrame:
+    """Sessions from (lex_id, slot, pid) rows: slots are numbered per visitor
+    and the session's publishers counted through the slot's number."""
+    slots = slot_pids.groupBy("lex_id", "slot").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("requests").alias("requests")
+    )
+    numbered = number_sessions(slots)
+    with_pids = slot_pids.select("lex_id", "slot", "pid").join(
+        numbered.select("lex_id", "slot", "session_no"), ["lex_id", "slot"]
+    )
+    pids = with_pids.groupBy("lex_id", "session_no").agg(F.count_distinct("pid").alias("pids"))
+    sessions = numbered.groupBy("lex_id", "session_no").agg(
         F.min("first_ms").alias("start_ms"),
         F.max("last_ms").alias("end_ms"),
         F.sum("requests").cast("bigint").alias("requests"),
     )
-    timed = enriched.where(visitor().isNotNull()).withColumn("_ms", event_millis(F.col("utc_time")))
-    slot_pids = (
-        timed.where(F.col("_ms").isNotNull())
-        .select("lex_id", F.floor(F.col("_ms") / F.lit(SESSION_GAP_MILLIS)).alias("slot"), "pid")
-        .distinct()
-    )
-    pids = (
-        slot_pids.join(slots.select("lex_id", "slot", "session_no"), ["lex_id", "slot"])
-        .groupBy("lex_id", "session_no")
-        .agg(F.count_distinct("pid").alias("pids"))
-    )
     return sessions.join(pids, ["lex_id", "session_no"]).select(
         "lex_id", "session_no", "start_ms", "end_ms", "requests", "pids"
     )
 
 
+def visitor_sessions(enriched: DataFrame) -> DataFrame:
+    """Sessions per visitor: requests separated by more than 30 minutes split."""
+    return sessions_from_slots(slot_publishers(enriched))
+
+
 # ---------------------------------------------------------------------------
 # Sketch-based views
 # ---------------------------------------------------------------------------
@@ -348,12 +346,11 @@ def approx_top_domains(enriched: DataFrame, share: float = 0.01, k: int = 50) ->
     Counts per (day, domain) are exact: they combine map-side into one row
     per domain and task, which is already smaller than any sketch would be.
     """
-    per_day_total = enriched.groupBy(day().alias("day")).agg(F.count(F.lit(1)).alias("_n"))
-    counts = (
-        enriched.where(F.col("root_domain").isNotNull())
-        .groupBy(day().alias("day"), "root_domain")
-        .agg(F.count(F.lit(1)).alias("estimated_requests"))
+    counts = enriched.groupBy(day().alias("day"), "root_domain").agg(F.count(F.lit(1)).alias("estimated_requests"))
+    # The day's total includes rows without a domain; one row per domain and day.
+    with_total = counts.withColumn("_n", F.sum("estimated_requests").over(Window.partitionBy("day")))
+    heavy = with_total.where(
+        F.col("root_domain").isNotNull() & (F.col("estimated_requests") >= F.col("_n") * F.lit(share))
     )
-    heavy = counts.join(per_day_total, "day").where(F.col("estimated_requests") >= F.col("_n") * F.lit(share))
     ranked = top_k(heavy, ["day"], [F.col("estimated_requests").desc(), F.col("root_domain").asc()], k, "_r")
     return ranked.select("day", "root_domain", "estimated_requests")

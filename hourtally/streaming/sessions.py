@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourtally.functions.hours import event_millis
-from hourtally.operators.analytics import SESSION_GAP_MILLIS, number_sessions, visitor
+from hourtally.operators.analytics import sessions_from_slots, slot_publishers
 from hourtally.plans import fs
 from hourtally.streaming.upsert import replace_rows
 
@@ -23,29 +22,8 @@ SLOT_KEYS = ["lex_id", "slot", "pid"]
 
 
 def slot_stream(enriched_stream: DataFrame) -> DataFrame:
-    timed = enriched_stream.where(visitor().isNotNull()).withColumn("_ms", event_millis(F.col("utc_time")))
-    timed = timed.where(F.col("_ms").isNotNull())
-    return timed.groupBy(
-        "lex_id", F.floor(F.col("_ms") / F.lit(SESSION_GAP_MILLIS)).alias("slot"), "pid"
-    ).agg(F.min("_ms").alias("first_ms"), F.max("_ms").alias("last_ms"), F.count(F.lit(1)).alias("requests"))
-
-
-def sessions_from_slots(slot_pids: DataFrame) -> DataFrame:
-    """Sessions from (lex_id, slot, pid) rows: the batch definition, per visitor."""
-    slots = slot_pids.groupBy("lex_id", "slot").agg(
-        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("requests").alias("requests")
-    )
-    numbered = number_sessions(slots)
-    with_pids = slot_pids.select("lex_id", "slot", "pid").join(
-        numbered.select("lex_id", "slot", "session_no"), ["lex_id", "slot"]
-    )
-    pids = with_pids.groupBy("lex_id", "session_no").agg(F.count_distinct("pid").alias("pids"))
-    sessions = numbered.groupBy("lex_id", "session_no").agg(
-        F.min("first_ms").alias("start_ms"),
-        F.max("last_ms").alias("end_ms"),
-        F.sum("requests").cast("bigint").alias("requests"),
-    )
-    return sessions.join(pids, ["lex_id", "session_no"])
+    """Streaming (visitor, slot, pid) aggregation kept in the checkpoint state."""
+    return slot_publishers(enriched_stream)
 
 
 def start_session_stream(
