@@ -74,3 +74,21 @@ def test_cookie_and_browser(spark):
 def test_is_blank(spark):
     values = [None, "", " ", "\t", "\x00", "  ", "a", " a "]
     assert _apply(spark, values, is_blank) == [v is None or v.strip(BLANKS) == "" for v in values]
+
+
+def test_browser_function_may_be_a_pandas_udf(spark, sf_small):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    from hourtally.operators.enrich import enriched_requests
+    from hourtally.operators.report import hourly_report
+    from tests.conftest import rows_of
+
+    @pandas_udf("string")
+    def lower_in_pandas(s: pd.Series) -> pd.Series:
+        return s.str.lower()
+
+    log = spark.read.parquet(f"{sf_small}/request_log.parquet")
+    with_udf = hourly_report(enriched_requests(log, browser_fn=lower_in_pandas))
+    native = hourly_report(enriched_requests(log, browser_fn=F.lower))
+    assert rows_of(with_udf) == rows_of(native)
