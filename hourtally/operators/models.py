@@ -160,7 +160,7 @@ def hourly_volume_forecast(enriched: DataFrame) -> DataFrame:
     of its zero-filled hourly series at that hour, scaled by the ratio of the
     last observed day's total to the mean daily total (level adjustment).
     """
-    series = pid_hourly_series(enriched).withColumn("_h", label_hours(F.col("qtime")))
+    series = _stable(pid_hourly_series(enriched).withColumn("_h", label_hours(F.col("qtime"))))
     series = series.withColumn("_day", F.floor(F.col("_h") / 24)).withColumn("_hod", F.col("_h") % 24)
     last_day = series.select(F.max("_day")).scalar()
     daily = series.groupBy("pid", "_day").agg(F.sum("requests").alias("_total"))
