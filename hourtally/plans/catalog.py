@@ -10,10 +10,14 @@ return what they wrote, read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourtally.functions.hours import directory_hour_label, path_hour_parts
 from hourtally.functions.text import normalize_browser
+from hourtally.operators import analytics, components, models, runs, sort, validation
 from hourtally.operators import enrich as enrich_ops
 from hourtally.operators import filters, report
-from hourtally.sources import csv_lines, partitions
+from hourtally.plans import jobs, sinks
+from hourtally.plans.workspace import fresh_folder
+from hourtally.sources import csv_lines, partitions, records
 from hourtally.sources.tables import read_table
 
 
@@ -42,8 +46,6 @@ def require_pid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_partition_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing folder of the raw lines with its date and hour parts and label."""
-    from hourtally.functions.hours import directory_hour_label, path_hour_parts
-
     dirs = _lines(spark, data_dir).select("dir").distinct()
     date_part, hour_part = path_hour_parts(F.col("dir"))
     return dirs.select(
@@ -98,8 +100,6 @@ def ragged_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wellformed_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed request lines; rejects are written to a side folder."""
-    from hourtally.plans.workspace import fresh_folder
-
     accepted, rejected = csv_lines.wellformed_csv_scan(_lines(spark, data_dir))
     rejected.write.parquet(fresh_folder(spark, "rejected-lines"))
     return accepted
@@ -117,9 +117,6 @@ def hour_partition_scan(spark: SparkSession, data_dir: str, date: str = "2026-03
 
 def hourly_report_orc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines to the hourly report, written as ORC per hour; read back."""
-    from hourtally.plans import jobs, sinks
-    from hourtally.plans.workspace import fresh_folder
-
     out = fresh_folder(spark, "hourly-orc")
     jobs.run_hourly_report(spark, _lines(spark, data_dir), out, fmt="orc", failures_dir=out + "-failed-dirs")
     return sinks.read_report(spark, out, "orc")
@@ -131,23 +128,17 @@ def hourly_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     CSV cannot tell '' from NULL, so the rows returned are the checkpointed
     report the files were written from, not the files read back.
     """
-    from hourtally.plans import jobs, sinks
-    from hourtally.plans.workspace import fresh_folder
-
     out = fresh_folder(spark, "hourly-csv")
     lines = _lines(spark, data_dir)
     labels = jobs.folder_hour_labels(lines)
-    report = sinks.stable_report(jobs.report_from_lines(lines, labels=labels))
-    sinks.write_report(spark, report, out, fmt="csv")
+    hourly = sinks.stable_report(jobs.report_from_lines(lines, labels=labels))
+    sinks.write_report(spark, hourly, out, fmt="csv")
     jobs.failed_directories(lines, labels).write.parquet(out + "-failed-dirs")
-    return report
+    return hourly
 
 
 def hourly_report_fast_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over well-formed lines only, malformed lines set aside."""
-    from hourtally.plans import jobs, sinks
-    from hourtally.plans.workspace import fresh_folder
-
     out = fresh_folder(spark, "hourly-fast")
     jobs.run_fast_hourly_report(spark, _lines(spark, data_dir), out, rejects_dir=out + "-rejects")
     return sinks.read_report(spark, out, "orc")
@@ -155,38 +146,30 @@ def hourly_report_fast_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV text line of each hourly report row."""
-    from hourtally.plans import sinks
-
     return sinks.report_text_lines(hourly_report_table(spark, data_dir))
 
 
 def report_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report per hour folder, rerun one hour, and read it all back."""
-    from hourtally.plans import sinks
-    from hourtally.plans.workspace import fresh_folder
-
     out = fresh_folder(spark, "report-partitions")
-    report = sinks.stable_report(hourly_report_table(spark, data_dir))
-    sinks.write_report(spark, report, out, fmt="orc")
-    hours = sinks.report_hours(report)
+    hourly = sinks.stable_report(hourly_report_table(spark, data_dir))
+    sinks.write_report(spark, hourly, out, fmt="orc")
+    hours = sinks.report_hours(hourly)
     if hours:
         first = f"{hours[0][0]} {hours[0][1]}:00:00.0"
-        sinks.write_report(spark, report.where(F.col("qtime") == first), out, fmt="orc", rerun=True, hours=hours[:1])
+        sinks.write_report(spark, hourly.where(F.col("qtime") == first), out, fmt="orc", rerun=True, hours=hours[:1])
     return sinks.read_report(spark, out, "orc", with_folders=True)
 
 
 def report_run_launch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the submitted runs; output folders land under a fresh root."""
-    from hourtally.plans import jobs
-    from hourtally.plans.workspace import fresh_folder
-
     root = fresh_folder(spark, "run-outputs")
 
     def target_of(output_dir: str) -> str:
         return root + "/" + output_dir.split("://", 1)[-1].lstrip("/")
 
-    runs = read_table(spark, data_dir, "report_runs")
-    return jobs.launch_report_runs(spark, runs, _lines(spark, data_dir), target_of, outcomes_dir=root + "-outcomes")
+    submitted = read_table(spark, data_dir, "report_runs")
+    return jobs.launch_report_runs(spark, submitted, _lines(spark, data_dir), target_of, outcomes_dir=root + "-outcomes")
 
 
 # ---------------------------------------------------------------------------
@@ -196,50 +179,36 @@ def report_run_launch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_hour_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's hour label derived from its input folder."""
-    from hourtally.operators import runs
-
     return runs.run_hour_labels(read_table(spark, data_dir, "report_runs"))
 
 
 def run_output_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose output folder names another hour than their input."""
-    from hourtally.operators import runs
-
     return runs.run_output_mismatch(read_table(spark, data_dir, "report_runs"))
 
 
 def latest_run_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions and the latest run per report hour."""
-    from hourtally.operators import runs
-
     return runs.latest_run_per_hour(read_table(spark, data_dir, "report_runs"))
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect counts per landed file."""
-    from hourtally.operators import validation
-
     return validation.file_validation(_lines(spark, data_dir))
 
 
 def late_request_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per folder hour by lateness in hours."""
-    from hourtally.operators import validation
-
     return validation.late_request_profile(_log(spark, data_dir))
 
 
 def duplicate_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rows that landed more than once."""
-    from hourtally.operators import validation
-
     return validation.duplicate_request_rows(_log(spark, data_dir))
 
 
 def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-hour totals of the hourly report."""
-    from hourtally.operators import validation
-
     return validation.report_control_totals(hourly_report_table(spark, data_dir))
 
 
@@ -250,9 +219,6 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sort records in a folder and read them back."""
-    from hourtally.plans.workspace import fresh_folder
-    from hourtally.sources import records
-
     folder = fresh_folder(spark, "records")
     records.store_records(read_table(spark, data_dir, "sort_records"), folder)
     return records.load_records(spark, folder)
@@ -260,9 +226,6 @@ def sort_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_order_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all records by unsigned key bytes; positions from the written files."""
-    from hourtally.operators import sort
-    from hourtally.plans.workspace import fresh_folder
-
     folder = fresh_folder(spark, "sorted")
     return sort.total_order_sort(spark, read_table(spark, data_dir, "sort_records"), folder)
 
@@ -278,162 +241,116 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report at day grain."""
-    from hourtally.operators import analytics
-
     return analytics.daily_report(_enriched(spark, data_dir))
 
 
 def report_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly report totals per hour, pid and pid-country."""
-    from hourtally.operators import analytics
-
     return analytics.report_rollups(hourly_report_table(spark, data_dir))
 
 
 def report_by_event_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report labelled by event hour."""
-    from hourtally.operators import analytics
-
     return analytics.report_by_event_hour(_enriched(spark, data_dir))
 
 
 def pid_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per pid with zero-filled hours."""
-    from hourtally.operators import analytics
-
     return analytics.pid_hourly_series(_enriched(spark, data_dir))
 
 
 def hour_over_hour_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change in kept requests against the previous hour per pid."""
-    from hourtally.operators import analytics
-
     return analytics.hour_over_hour_change(analytics.pid_hourly_series(_enriched(spark, data_dir)))
 
 
 def pid_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests, eligible, responses, visitors, domains and partner ids per pid."""
-    from hourtally.operators import analytics
-
     return analytics.pid_daily_summary(_enriched(spark, data_dir))
 
 
 def top_domains_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten root domains with most kept requests per hour."""
-    from hourtally.operators import analytics
-
     return analytics.top_domains_per_hour(_enriched(spark, data_dir))
 
 
 def top_visitors_per_pid_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active visitors per pid and day."""
-    from hourtally.operators import analytics
-
     return analytics.top_visitors_per_pid_day(_enriched(spark, data_dir))
 
 
 def response_rate_by_pid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses over eligible requests per pid."""
-    from hourtally.operators import analytics
-
     return analytics.response_rate_by_pid(_enriched(spark, data_dir))
 
 
 def cookie_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of kept requests by cookie state per pid."""
-    from hourtally.operators import analytics
-
     return analytics.cookie_state_share(_enriched(spark, data_dir))
 
 
 def browser_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests, visitors and share per normalised browser."""
-    from hourtally.operators import analytics
-
     return analytics.browser_mix_daily(_enriched(spark, data_dir))
 
 
 def partner_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept requests per pid and partner id count."""
-    from hourtally.operators import analytics
-
     return analytics.partner_count_histogram(_enriched(spark, data_dir))
 
 
 def privacy_signal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests by consent string and do-not-track value."""
-    from hourtally.operators import analytics
-
     return analytics.privacy_signal_breakdown(_enriched(spark, data_dir))
 
 
 def ip_visitor_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors and requests per day and address."""
-    from hourtally.operators import analytics
-
     return analytics.ip_visitor_fanout(_enriched(spark, data_dir))
 
 
 def visitor_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors per hour by number of kept requests."""
-    from hourtally.operators import analytics
-
     return analytics.visitor_frequency_histogram(_enriched(spark, data_dir))
 
 
 def new_visitors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """New versus returning visitors per hour and pid."""
-    from hourtally.operators import analytics
-
     return analytics.new_visitors_per_hour(_enriched(spark, data_dir))
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor sessions split by more than 30 minutes of inactivity."""
-    from hourtally.operators import analytics
-
     return analytics.visitor_sessions(_enriched(spark, data_dir))
 
 
 def domain_partner_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each domain's visitors with a matched partner id."""
-    from hourtally.operators import analytics
-
     return analytics.domain_partner_coverage(_enriched(spark, data_dir))
 
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per hour and pid."""
-    from hourtally.operators import analytics
-
     return analytics.approx_distinct_visitors(_enriched(spark, data_dir))
 
 
 def approx_partner_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate partner id count quantiles per pid."""
-    from hourtally.operators import analytics
-
     return analytics.approx_partner_count_quantiles(_enriched(spark, data_dir))
 
 
 def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter root domains per day."""
-    from hourtally.operators import analytics
-
     return analytics.approx_top_domains(_enriched(spark, data_dir))
 
 
 def data_center_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per folder hour, data centre and host over all landed rows."""
-    from hourtally.operators import analytics
-
     return analytics.data_center_load(_log(spark, data_dir))
 
 
 def ip_visitor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors linked through shared same-day addresses, as components."""
-    from hourtally.operators import components
-
     return components.ip_visitor_components(_enriched(spark, data_dir))
 
 
@@ -444,34 +361,24 @@ def ip_visitor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour segments of visitors (k-means)."""
-    from hourtally.operators import models
-
     return models.visitor_clusters(_log(spark, data_dir))
 
 
 def bot_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawler-likeness score per visitor."""
-    from hourtally.operators import models
-
     return models.bot_visitor_scores(_log(spark, data_dir))
 
 
 def response_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible requests scored with a learned partner-match probability."""
-    from hourtally.operators import models
-
     return models.response_propensity(_enriched(spark, data_dir))
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next day's hourly kept requests per pid."""
-    from hourtally.operators import models
-
     return models.hourly_volume_forecast(_enriched(spark, data_dir))
 
 
 def clean_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report without visitors scored as likely crawlers."""
-    from hourtally.operators import models
-
     return models.report_without_crawlers(_log(spark, data_dir))
