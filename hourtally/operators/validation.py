@@ -23,7 +23,7 @@ def file_validation(lines: DataFrame) -> DataFrame:
     """
     tokens = csv_tokens(F.col("line"))
     quoted = has_quote(F.col("line"))
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), "\r\\z", "")
     first_field = F.regexp_replace(F.try_element_at(csv_fields(tokens, quoted), F.lit(1)), "^" + BYTE_ORDER_MARK, "")
     flags = lines.select(
         "dir",

@@ -1,6 +1,8 @@
 """Positional CSV parsing agrees with a plain left-to-right reading."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hourtally.sources import csv_lines
@@ -23,6 +25,11 @@ ODD_LINES = [
     '"",""',
     '"a""b",c\r',
     "1,2,3,4,5,6,7,8,9,10,11,12,13,14,15,16,17,18,19,20",
+    '",',
+    '"a,,',
+    "a,b\r\r",
+    "\r",
+    'x,"y\nz",w',
 ]
 
 
@@ -77,3 +84,9 @@ def test_wellformed_split_is_exact(spark):
         else:
             assert i in acc
     assert accepted.where(F.col("line_id") == len(lines) - 2).count() == 1
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet='ab ,"\r\n\ufeff', max_size=30), min_size=1, max_size=60))
+def test_random_lines(spark, lines):
+    _compare(spark, lines)
