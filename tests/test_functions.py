@@ -92,3 +92,31 @@ def test_browser_function_may_be_a_pandas_udf(spark, sf_small):
     with_udf = hourly_report(enriched_requests(log, browser_fn=lower_in_pandas))
     native = hourly_report(enriched_requests(log, browser_fn=F.lower))
     assert rows_of(with_udf) == rows_of(native)
+
+
+# Made-up path segments: valid and invalid dates and hours, key prefixes, blanks.
+SEGMENTS = [
+    "dateUTC=2026-03-15", "2026-3-5", "2026-02-30", "2024-02-29", "2023-02-29", "hourUTC=07", "7", "24",
+    "23", "0", "*", "", "a=b=2026-1-1", "h=1", "=", "2026-13-01", "12026-01-01", "2026-1-1 ", "hourUTC=007",
+    "__HIVE_DEFAULT_PARTITION__", "hdfs:",
+]
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.lists(st.sampled_from(SEGMENTS), max_size=5), st.sampled_from(["", "/", "//"])),
+        min_size=1,
+        max_size=50,
+    )
+)
+def test_folder_labels_random(spark, parts):
+    from hourtally.functions.hours import directory_hour_label, hour_label, path_hour_parts
+    from tests.plain_parsers import hour_label as plain_label
+
+    paths = ["/".join(segs) + tail for segs, tail in parts]
+    df = spark.createDataFrame([(p,) for p in paths], "dir string")
+    d, h = path_hour_parts(F.col("dir"))
+    rows = df.select("dir", directory_hour_label(F.col("dir")).alias("a"), hour_label(d, h).alias("b")).collect()
+    for r in rows:
+        assert r.a == r.b == plain_label(r.dir), r.dir
