@@ -120,3 +120,16 @@ def test_folder_labels_random(spark, parts):
     rows = df.select("dir", directory_hour_label(F.col("dir")).alias("a"), hour_label(d, h).alias("b")).collect()
     for r in rows:
         assert r.a == r.b == plain_label(r.dir), r.dir
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=10**12, max_value=10**13 - 1), min_size=1, max_size=100))
+def test_event_hour_labels_random(spark, millis):
+    from datetime import datetime, timezone
+
+    from hourtally.functions.hours import event_hour_label, event_millis
+
+    df = spark.createDataFrame([(str(m),) for m in millis], "utc_time string")
+    got = [r.q for r in df.select(event_hour_label(event_millis(F.col("utc_time"))).alias("q")).collect()]
+    want = [datetime.fromtimestamp(m // 1000, tz=timezone.utc).strftime("%Y-%m-%d %H:00:00.0") for m in millis]
+    assert got == want
