@@ -28,7 +28,7 @@ def file_validation(lines: DataFrame) -> DataFrame:
     flags = lines.select(
         "dir",
         "file_name",
-        F.sha2(F.col("line"), 256).alias("digest"),
+        F.unhex(F.sha2(F.col("line"), 256)).alias("digest"),
         F.col("line").endswith("\r").alias("crlf"),
         (body == F.lit("")).alias("blank"),
         (first_field == F.lit("utc_time")).alias("header"),
