@@ -1,6 +1,7 @@
 """Shared fixtures: one local Spark session and DuckDB views of the tables."""
 
 import os
+import time
 from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
@@ -11,6 +12,10 @@ from pyspark.sql import SparkSession
 
 import hourtally
 
+# Collected timestamps are rendered in the process time zone; compare them in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ["request_log", "request_lines", "report_runs", "sort_records"]
 LIBRARY = Path(hourtally.__file__).resolve().parent
 
