@@ -5,7 +5,9 @@
     python -m hourtally.plans.cli resume --input hdfs:///landing/reqlog --output hdfs:///reports/hourly
 
 ``report`` refuses hours that already exist unless ``--rerun`` is given;
-``resume`` finishes a stopped multi-hour run, skipping hours marked complete.
+``folder`` reports one hour folder into one output folder, as one submitted
+run does; ``resume`` finishes a stopped multi-hour run, skipping hours
+marked complete.
 """
 
 import argparse
@@ -26,6 +28,12 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--format", choices=["orc", "csv"], default="orc")
     report.add_argument("--rerun", action="store_true", help="replace hours that already exist")
     report.add_argument("--failures", help="folder for landing folders that name no valid hour")
+    folder = sub.add_parser("folder", help="report one landing folder into one output folder")
+    folder.add_argument("--input", required=True, help="one hour folder, e.g. .../dateUTC=2026-03-15/hourUTC=07")
+    folder.add_argument("--output", required=True)
+    folder.add_argument("--format", choices=["orc", "csv"], default="orc")
+    folder.add_argument("--qtime", help="hour label to use instead of the one the path names")
+    folder.add_argument("--overwrite", action="store_true")
     resume = sub.add_parser("resume", help="finish a stopped multi-hour report run")
     resume.add_argument("--input", required=True)
     resume.add_argument("--output", required=True)
@@ -33,6 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"hourtally-{args.command}").getOrCreate()
+    if args.command == "folder":
+        jobs.run_folder_report(spark, args.input, args.output, args.format, args.qtime, args.overwrite)
+        return 0
     lines = read_landed_lines(spark, args.input)
     if args.command == "report":
         jobs.run_hourly_report(

@@ -163,6 +163,39 @@ def run_fast_hourly_report(
     return ReportRun(report, hours, failed_directories(lines, labels))
 
 
+def run_folder_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    fmt: str = "orc",
+    qtime: str | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Report one landing folder into one output folder, as one submitted run does.
+
+    Every row is labelled with ``qtime``, or with the hour the folder path
+    names; a path that names no valid hour fails.  The output folder holds
+    the report's 14 columns as ORC, or its CSV lines, and an existing folder
+    is refused unless ``overwrite`` is asked.
+    """
+    if fmt not in sinks.FORMATS:
+        raise ValueError(f"unknown report format {fmt!r}")
+    if qtime is None:
+        label = spark.range(1).select(directory_hour_label(F.lit(input_dir.rstrip("/"))).alias("q")).first().q
+        if label is None:
+            raise ValueError(f"{input_dir} names no valid report hour")
+        qtime = label
+    lines = spark.read.text(input_dir).select(F.col("value").alias("line"))
+    parsed = parse_lines(lines, [])
+    report = hourly_report(enrich(parsed.where(kept_condition()), F.lit(qtime)))
+    mode = "overwrite" if overwrite else "errorifexists"
+    if fmt == "orc":
+        report.write.mode(mode).orc(output_dir)
+        return spark.read.schema(sinks.REPORT_SCHEMA).orc(output_dir)
+    sinks.report_text_lines(report).write.mode(mode).text(output_dir)
+    return report
+
+
 # ---------------------------------------------------------------------------
 # Resumable multi-hour runs
 # ---------------------------------------------------------------------------

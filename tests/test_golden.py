@@ -62,3 +62,26 @@ def test_header_and_blank_lines(spark):
     assert len(rows) == 2
     header = [r for r in rows if r.pid == "pid"][0]
     assert (header.total_requests, header.total_eligible_requests, header.total_partner_uids_count) == (1, 0, None)
+
+
+def test_folder_report_from_files(spark, tmp_path):
+    import pytest
+
+    from hourtally.plans import sinks
+
+    folder = tmp_path / "raw" / "dateUTC=2024-01-01" / "hourUTC=09"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text("\n".join(GOLDEN_LINES) + "\n", encoding="utf-8")
+    out = str(tmp_path / "out")
+    rows = jobs.run_folder_report(spark, str(folder), out, fmt="orc").collect()
+    assert {tuple(r)[1:] for r in rows} == EXPECTED
+    assert {r.qtime for r in rows} == {"2024-01-01 09:00:00.0"}
+    with pytest.raises(Exception):
+        jobs.run_folder_report(spark, str(folder), out, fmt="orc")
+    relabelled = jobs.run_folder_report(spark, str(folder), out, fmt="orc", qtime="2024-01-02 00:00:00.0", overwrite=True)
+    assert {r.qtime for r in relabelled.collect()} == {"2024-01-02 00:00:00.0"}
+    csv_out = str(tmp_path / "csv")
+    report = jobs.run_folder_report(spark, str(folder), csv_out, fmt="csv")
+    assert sorted(r.value for r in spark.read.text(csv_out).collect()) == sorted(
+        r.line for r in sinks.report_text_lines(report).collect()
+    )
