@@ -3,7 +3,7 @@
 Features are plain aggregates (combined map-side, so a crawler with a huge
 share of the rows costs no more than any visitor), global statistics are
 scalar subqueries, and models are Spark ML estimators that fit by
-distributed aggregation.  Nothing is collected to the driver but fitted
+distributed aggregation.  Nothing is collected to the Spark driver but fitted
 model coefficients and centroids.
 """
 

@@ -45,7 +45,7 @@ class ReportRun:
     failed_dirs: DataFrame
 
 
-# Most landing folders labelled on the driver side of a job; more than this and
+# Most landing folders labelled on the Spark driver in one job; more than this and
 # every line is labelled where it is read instead.
 FOLDER_LABEL_LIMIT = 100_000
 
@@ -56,7 +56,7 @@ def folder_hour_labels(lines: DataFrame, folders: list[str] | None = None) -> Da
     A folder holds thousands of lines, so its hour is derived once per folder
     instead of once per line.  The folders come from ``folders`` (for
     example a file listing) or from a distinct scan of the ``dir`` column;
-    at most :data:`FOLDER_LABEL_LIMIT` are brought to the driver, which is
+    at most :data:`FOLDER_LABEL_LIMIT` are brought to the Spark driver, which is
     the proven bound for broadcasting the resulting table.
     """
     if folders is None:
