@@ -27,7 +27,9 @@ PASSES = 2
 LEARNING_RATE = 0.3
 # Most words in the table that every task holds.
 FREQUENT_WORDS = 1 << 19
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+# Text whose tokens a task holds as arrays at once: for the model, and for counting.
+MODEL_BYTES, COUNT_BYTES = 2 << 20, 16 << 20
 
 
 class _Words(dict):
@@ -46,6 +48,18 @@ _WORDS = _Words()
 _END = _WORDS[b" "]
 
 
+def _slices(batches, text_bytes: int):
+    """The same rows in batches of about so many bytes of text, which bounds a task's arrays."""
+    for batch in batches:
+        ends = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column("text")])
+        first = 0
+        while first < batch.num_rows:
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + text_bytes, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all texts in one array, and where each text begins; every text ends in the end token."""
     parts = []
@@ -77,9 +91,7 @@ def _class_chances(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
 def _trainer(shared):
     def train(batches):
         weights, seen, squares = shared.value.copy(), 0, np.full(FEATURES, 1.0, np.float32)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches, MODEL_BYTES):
             tokens, starts = _tokens(batch.column("text").to_pylist())
             slots = _contexts(tokens, starts)
             seen += len(tokens)
@@ -117,10 +129,9 @@ def _trained(texts: DataFrame) -> np.ndarray:
 
 
 def _count(batches):
-    for batch in batches:
-        if batch.num_rows:
-            words, counts = np.unique(_tokens(batch.column("text").to_pylist())[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
+    for batch in _slices(batches, COUNT_BYTES):
+        words, counts = np.unique(_tokens(batch.column("text").to_pylist())[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
 
 
 def _frequent(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -139,9 +150,7 @@ def _frequent(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 def _scorer(shared):
     def score(batches):
         weights, words, logs, class_logs = shared.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches, MODEL_BYTES):
             tokens, starts = _tokens(batch.column("text").to_pylist())
             slots = _contexts(tokens, starts)
             classes = tokens % CLASSES
