@@ -33,6 +33,10 @@ MISS_CHANCE = 1e-7
 HASH_BLOCK = 32_768
 # Counters, shared by hash, that tell rare shingles from common ones.
 RARITY_COUNTERS = 1 << 20
+COUNTERS_PER_BLOCK = 1 << 14
+# Bits, shared by hash, that tell tasks which texts may be needed for comparisons.
+MEMBER_BITS = 1 << 23
+BITS_PER_BLOCK = 1 << 17
 # A group with at most so many undecided pairs per member has them compared at once.
 PAIRS_PER_MEMBER = 16
 
@@ -90,6 +94,42 @@ def _sketcher(shingle_words: int, bands: int):
     return sketch
 
 
+def _member_slots(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(MEMBER_BITS)).astype(np.int64)
+
+
+def _slots(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(_member_slots(batch.column("doc_id")), pa.int32())], ["slot"])
+
+
+def _packed_bits(table: pa.Table) -> pa.Table:
+    bits = np.zeros(BITS_PER_BLOCK, bool)
+    bits[table["slot"].to_numpy() % BITS_PER_BLOCK] = True
+    return pa.table({"block": pa.array([table["block"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+
+def _texts_of(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """The texts with a needed ``doc_id``, of which most others are left out before the shuffle.
+
+    The tasks hold a bit table of fixed size; texts that only share a bit with a
+    needed one are removed by the join that follows.
+    """
+    blocks = needed.mapInArrow(_slots, "slot int").distinct().withColumn("block", F.expr(f"slot div {BITS_PER_BLOCK}").cast("int"))
+    table = np.zeros((MEMBER_BITS // BITS_PER_BLOCK, BITS_PER_BLOCK), bool)
+    for row in blocks.groupBy("block").applyInArrow(_packed_bits, "block int, bits binary").collect():
+        table[row["block"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8)).astype(bool)
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(table.ravel()))
+
+    def possible(batches):
+        for batch in batches:
+            slots = _member_slots(batch.column("doc_id"))
+            yield batch.filter(pa.array((shared.value[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)))
+
+    found = texts.where("doc_id is not null").mapInArrow(possible, "doc_id long, text binary")
+    return found.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def _sets(shingle_words: int):
     def build(batches):
         for batch in batches:
@@ -106,12 +146,21 @@ def _count_shingles(batches):
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts)], ["slot", "n"])
 
 
+def _packed(table: pa.Table) -> pa.Table:
+    """All counters of one block as 32-bit numbers."""
+    counters = np.zeros(COUNTERS_PER_BLOCK, np.int32)
+    counters[table["slot"].to_numpy() % COUNTERS_PER_BLOCK] = np.minimum(table["n"].to_numpy(), 2**31 - 1)
+    return pa.table({"block": pa.array([table["block"][0].as_py()], pa.int32()), "counters": pa.array([counters.tobytes()], pa.binary())})
+
+
 def _rarity(sets: DataFrame) -> np.ndarray:
-    """How often shingles of each hash slot occur: a fixed-size table, used only to order shingles."""
-    rows = sets.mapInArrow(_count_shingles, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
-    table = np.zeros(RARITY_COUNTERS, np.int64)
-    table[rows["slot"].to_numpy(np.int64)] = rows["n"]
-    return table
+    """How often shingles of each hash slot occur: a table of fixed size, used only to order shingles."""
+    counts = sets.mapInArrow(_count_shingles, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    blocks = counts.withColumn("block", F.expr(f"slot div {COUNTERS_PER_BLOCK}").cast("int")).groupBy("block").applyInArrow(_packed, "block int, counters binary")
+    table = np.zeros((RARITY_COUNTERS // COUNTERS_PER_BLOCK, COUNTERS_PER_BLOCK), np.int32)
+    for row in blocks.collect():
+        table[row["block"]] = np.frombuffer(row["counters"], np.int32)
+    return table.ravel()
 
 
 def _compare(percent: int, rarity):
@@ -147,9 +196,7 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percen
     ``members`` has ``grp``, ``key``, ``doc_id`` and ``n_shingles``; members of
     one ``grp`` with the same ``key`` belong together, two or more for each.
     """
-    needed = members.select("doc_id").distinct()
-    sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles binary")
-    sets = sets.dropDuplicates(["doc_id"]).checkpoint()
+    sets = _texts_of(texts, members.select("doc_id").distinct()).mapInArrow(_sets(shingle_words), "doc_id long, shingles binary").checkpoint()
     pivot_sets = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_set"))
     doc_sets = sets.withColumnRenamed("shingles", "doc_set")
     rarity = texts.sparkSession.sparkContext.broadcast(_rarity(sets))
@@ -210,9 +257,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("set_digest").agg(F.min("doc_id").alias("class_id")).checkpoint()
     chosen = usable.join(classes.select("set_digest", F.col("class_id").alias("doc_id")), ["set_digest", "doc_id"], "left_semi")
-    entries = chosen.select(F.lit(0).cast("long").alias("grp"), F.explode("bands").alias("key"), "doc_id", "n_shingles")
+    entries = chosen.select(F.explode("bands").alias("key"), "doc_id")
     common = entries.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
-    members = entries.join(common, "key", "left_semi").select("grp", "key", "doc_id", "n_shingles").checkpoint()
+    members = entries.join(common, "key", "left_semi").join(chosen.select("doc_id", "n_shingles").distinct(), "doc_id")
+    members = members.select(F.lit(0).cast("long").alias("grp"), "key", "doc_id", "n_shingles").checkpoint()
     parts = _components(texts, members, shingle_words, percent)
     found = classes.join(parts, F.col("class_id") == F.col("node"), "left").select(
         "set_digest", F.coalesce("component", "class_id").alias("found")
