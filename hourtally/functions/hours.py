@@ -84,9 +84,8 @@ def event_hour_label(millis: Column) -> Column:
 def label_hours(qtime: Column) -> Column:
     """Whole hours since the epoch for a valid label, for hour arithmetic."""
     day = F.try_to_date(F.substring(qtime, 1, 10), "yyyy-MM-dd")
-    return F.date_diff(day, F.lit("1970-01-01").cast("date")).cast("bigint") * F.lit(24) + F.substring(
-        qtime, 12, 2
-    ).cast("bigint")
+    hour = F.substring(qtime, 12, 2).try_cast("bigint")
+    return F.date_diff(day, F.lit("1970-01-01").cast("date")).cast("bigint") * F.lit(24) + hour
 
 
 def hours_label(hours: Column) -> Column:

@@ -15,8 +15,8 @@ BROWSERS = ["Chrome", "Safari", "Firefox", "Edge", "Opera", "IE"]
 OTHER_BROWSER = "Other"
 
 _SMALL_DIGITS = r"^[0-9]{1,9}\z"
-_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-_SCIENTIFIC_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+$"
+_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+_SCIENTIFIC_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+\z"
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
@@ -32,7 +32,7 @@ def is_blank(c: Column) -> Column:
     Written as an anchored pattern over U+0000 to U+0020, which code-generates
     to a plain scan and is several times cheaper than trimming.
     """
-    return c.isNull() | c.rlike(r"^[\x00-\x20]*$")
+    return c.isNull() | c.rlike(r"^[\x00-\x20]*\z")
 
 
 def lenient_int(c: Column) -> Column:

@@ -22,11 +22,11 @@ from hourtally.sources.tables import read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_log", spread_rows=True)
+    return read_table(spark, data_dir, "request_log")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_lines", spread_rows=True)
+    return read_table(spark, data_dir, "request_lines")
 
 
 def kept_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +130,9 @@ def hourly_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = fresh_folder(spark, "hourly-csv")
     lines = _lines(spark, data_dir)
-    labels = jobs.folder_hour_labels(lines)
-    hourly = sinks.stable_report(jobs.report_from_lines(lines, labels=labels))
+    hourly = sinks.stable_report(jobs.report_from_lines(lines))
     sinks.write_report(spark, hourly, out, fmt="csv")
-    jobs.failed_directories(lines, labels).write.parquet(out + "-failed-dirs")
+    jobs.failed_directories(lines).write.parquet(out + "-failed-dirs")
     return hourly
 
 

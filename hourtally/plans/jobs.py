@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hourtally.functions.hours import directory_hour_label
 from hourtally.operators.enrich import enrich
 from hourtally.operators.filters import kept_condition
-from hourtally.operators.joins import broadcast_if_small
 from hourtally.operators.report import hourly_report
 from hourtally.plans import fs, sinks
 from hourtally.sources.csv_lines import parse_lines, wellformed_csv_scan
@@ -45,37 +44,9 @@ class ReportRun:
     failed_dirs: DataFrame
 
 
-# Most landing folders labelled on the Spark driver in one job; more than this and
-# every line is labelled where it is read instead.
-FOLDER_LABEL_LIMIT = 100_000
-
-
-def folder_hour_labels(lines: DataFrame, folders: list[str] | None = None) -> DataFrame | None:
-    """(dir, qtime) for every landing folder of ``lines``, or None if too many.
-
-    A folder holds thousands of lines, so its hour is derived once per folder
-    instead of once per line.  The folders come from ``folders`` (for
-    example a file listing) or from a distinct scan of the ``dir`` column;
-    at most :data:`FOLDER_LABEL_LIMIT` are brought to the Spark driver, which is
-    the proven bound for broadcasting the resulting table.
-    """
-    if folders is None:
-        rows = lines.select("dir").distinct().limit(FOLDER_LABEL_LIMIT + 1).collect()
-        folders = [r.dir for r in rows]
-    if len(folders) > FOLDER_LABEL_LIMIT:
-        return None
-    spark = lines.sparkSession
-    local = spark.createDataFrame([(d,) for d in folders], "dir string")
-    return local.select("dir", directory_hour_label(F.col("dir")).alias("qtime"))
-
-
-def labelled_lines(lines: DataFrame, labels: DataFrame | None) -> DataFrame:
+def labelled_lines(lines: DataFrame) -> DataFrame:
     """Lines of folders that name a valid hour, with that hour as ``qtime``."""
-    if labels is None:
-        tagged = lines.withColumn("qtime", directory_hour_label(F.col("dir")))
-        return tagged.where(F.col("qtime").isNotNull())
-    valid = labels.where(F.col("qtime").isNotNull())
-    return lines.join(F.broadcast(valid), "dir")
+    return lines.withColumn("qtime", directory_hour_label(F.col("dir"))).where(F.col("qtime").isNotNull())
 
 
 def report_from_parsed(parsed: DataFrame, qtime: Column, browser_fn: BrowserFn | None = None) -> DataFrame:
@@ -84,27 +55,19 @@ def report_from_parsed(parsed: DataFrame, qtime: Column, browser_fn: BrowserFn |
     return hourly_report(enrich(labelled.where(kept_condition()), F.col("qtime"), browser_fn))
 
 
-def failed_directories(lines: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def failed_directories(lines: DataFrame) -> DataFrame:
     """Distinct line folders that name no valid report hour."""
-    if labels is None:
-        labels = folder_hour_labels(lines)
-    if labels is None:
-        dirs = lines.select("dir").distinct()
-        return dirs.where(directory_hour_label(F.col("dir")).isNull())
-    return labels.where(F.col("qtime").isNull()).select("dir")
+    return lines.select("dir").distinct().where(directory_hour_label(F.col("dir")).isNull())
 
 
-def report_from_lines(
-    lines: DataFrame, browser_fn: BrowserFn | None = None, labels: DataFrame | None = None
-) -> DataFrame:
-    """The hourly report over raw lines, every line parsed by position.
+def landed_hours(lines: DataFrame) -> list[tuple[str, str]]:
+    """The (date, hour) folders that lines landed for, whether or not any is kept."""
+    return sinks.report_hours(labelled_lines(lines.select("dir").distinct()))
 
-    ``labels`` is the folder table of :func:`folder_hour_labels`; when it is
-    not given it is built from the lines.
-    """
-    if labels is None:
-        labels = folder_hour_labels(lines)
-    parsed = parse_lines(labelled_lines(lines.select("dir", "line"), labels), ["dir", "qtime"])
+
+def report_from_lines(lines: DataFrame, browser_fn: BrowserFn | None = None) -> DataFrame:
+    """The hourly report over raw lines, every line parsed by position."""
+    parsed = parse_lines(labelled_lines(lines.select("dir", "line")), ["dir", "qtime"])
     return report_from_parsed(parsed, F.col("qtime"), browser_fn)
 
 
@@ -115,23 +78,21 @@ def run_hourly_report(
     fmt: str = "orc",
     rerun: bool = False,
     failures_dir: str | None = None,
-    folders: list[str] | None = None,
 ) -> ReportRun:
     """Parse, report and write one folder per hour as ORC or CSV.
 
-    ``folders`` lists the landing folders when the caller knows them (see
-    :func:`hourtally.sources.csv_lines.landed_folders`), saving a scan.
-
-    When the output root already exists and no rerun is asked, the report is
-    checkpointed first so that checking its hours and writing it compute it
-    once; otherwise it is written straight from the plan.
+    When the output root already exists, the report is checkpointed first so
+    that checking its hours and writing it compute it once; otherwise it is
+    written straight from the plan.  A rerun replaces every hour that lines
+    landed for, also one that no kept request is left in.
     """
-    labels = folder_hour_labels(lines, folders)
-    report = report_from_lines(lines, labels=labels)
-    if not rerun and fs.exists(spark, output_root):
+    report = report_from_lines(lines)
+    known = fs.exists(spark, output_root)
+    if known:
         report = sinks.stable_report(report)
-    hours = sinks.write_report(spark, report, output_root, fmt=fmt, rerun=rerun)
-    failed = failed_directories(lines, labels)
+    covered = landed_hours(lines) if rerun and known else None
+    hours = sinks.write_report(spark, report, output_root, fmt=fmt, rerun=rerun, hours=covered)
+    failed = failed_directories(lines)
     if failures_dir is not None:
         failed.write.mode("errorifexists").parquet(failures_dir)
     return ReportRun(report, hours, failed)
@@ -151,16 +112,13 @@ def run_fast_hourly_report(
     """
     accepted, rejected = wellformed_csv_scan(lines, keep=["line_id", "dir"])
     rejected.write.mode("errorifexists").parquet(rejects_dir)
-    labels = folder_hour_labels(lines)
-    if labels is None:
-        report = report_from_parsed(accepted, directory_hour_label(F.col("dir")))
-    else:
-        valid = labels.where(F.col("qtime").isNotNull())
-        report = report_from_parsed(accepted.join(F.broadcast(valid), "dir"), F.col("qtime"))
-    if not rerun and fs.exists(spark, output_root):
+    report = report_from_parsed(accepted, directory_hour_label(F.col("dir")))
+    known = fs.exists(spark, output_root)
+    if known:
         report = sinks.stable_report(report)
-    hours = sinks.write_report(spark, report, output_root, fmt="orc", rerun=rerun)
-    return ReportRun(report, hours, failed_directories(lines, labels))
+    covered = landed_hours(lines) if rerun and known else None
+    hours = sinks.write_report(spark, report, output_root, fmt="orc", rerun=rerun, hours=covered)
+    return ReportRun(report, hours, failed_directories(lines))
 
 
 def run_folder_report(
@@ -224,8 +182,8 @@ def mark_complete(spark: SparkSession, output_root: str, hours) -> None:
 def resume_hourly_reports(spark: SparkSession, lines: DataFrame, output_root: str, fmt: str = "orc") -> list:
     """Finish a multi-hour report run, or start it.
 
-    Hours marked complete are kept as they are and not recomputed (the hour
-    filter reaches the per-line label, below the aggregation).  Every other
+    Hours marked complete are kept as they are; their lines are left out before
+    they are parsed.  Every other
     hour is computed and written with dynamic partition overwrite, which
     replaces any partly written files of that hour.  An hour is marked
     complete only after the write that holds it has committed, so a stop at
@@ -233,11 +191,10 @@ def resume_hourly_reports(spark: SparkSession, lines: DataFrame, output_root: st
     Returns the hours written by this call.
     """
     done = completed_hours(spark, output_root)
-    report = report_from_lines(lines)
     if done:
         labels = [f"{d} {h}:00:00.0" for d, h in sorted(done)]
-        report = report.where(~F.col("qtime").isin(labels))
-    report = sinks.stable_report(report)
+        lines = lines.where(~F.coalesce(directory_hour_label(F.col("dir")), F.lit("")).isin(labels))
+    report = sinks.stable_report(report_from_lines(lines))
     todo = sinks.report_hours(report)
     if todo:
         sinks.write_report(spark, report, output_root, fmt=fmt, rerun=True, hours=todo)
@@ -296,10 +253,8 @@ def launch_report_runs(
     """
     outcomes = run_outcomes(runs)
     winners = winning_runs(outcomes)
-    # One row per output folder: broadcast when counted small, so the lines are
-    # never shuffled by folder (one folder holds a whole hour of lines).
     selected = lines.select("dir", "line").join(
-        broadcast_if_small(winners.withColumnRenamed("qtime", "run_qtime")), F.col("dir") == F.col("read_dir")
+        winners.withColumnRenamed("qtime", "run_qtime"), F.col("dir") == F.col("read_dir")
     )
     parsed = parse_lines(selected, ["output_dir", "run_id", "run_qtime"])
     enriched = enrich(parsed.where(kept_condition()), F.col("run_qtime"), carry=("output_dir", "run_id"))

@@ -3,10 +3,11 @@
 Jobs write under the cluster's shared checkpoint folder (the session's
 checkpoint directory or ``spark.checkpoint.dir``), never under a
 machine-local temporary folder, so any executor can read what another one
-wrote.  Only when no checkpoint folder is configured at all, as in a local
-test session, is one created and registered.
+wrote.  Without a configured folder a session on one machine gets a temporary
+one; on a cluster that is an error, as executors could not share it.
 """
 
+import re
 import tempfile
 import uuid
 
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="hourtally-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")

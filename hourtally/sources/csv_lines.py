@@ -8,8 +8,6 @@ parsed fields are not pushed below the parse, which would re-run the
 tokeniser once per predicate.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,15 +85,3 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )
-
-
-def landed_folders(spark: SparkSession, root: str) -> list[str]:
-    """Folders holding the landed files under ``root``, from the file listing.
-
-    The values equal the ``dir`` column of :func:`read_landed_lines`, and no
-    file content is read to find them.
-    """
-    files = spark.read.option("recursiveFileLookup", "true").text(root).inputFiles()
-    # The listing spells an empty authority as 'scheme:///'; file paths of rows
-    # spell it 'scheme:/'.
-    return sorted({re.sub(r"^([A-Za-z][A-Za-z0-9+.-]*):///", r"\1:/", f).rsplit("/", 1)[0] for f in files})

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hourtally.functions.hours import label_hours
 from hourtally.functions.text import cookie_state, is_blank, lenient_int, normalize_browser
 
 BLANKS = "".join(chr(c) for c in range(0x21))
@@ -133,3 +134,13 @@ def test_event_hour_labels_random(spark, millis):
     got = [r.q for r in df.select(event_hour_label(event_millis(F.col("utc_time"))).alias("q")).collect()]
     want = [datetime.fromtimestamp(m // 1000, tz=timezone.utc).strftime("%Y-%m-%d %H:00:00.0") for m in millis]
     assert got == want
+
+
+def test_line_separators_are_neither_blank_nor_part_of_a_number(spark):
+    separators = ["\u0085", "\u2028", "\u2029"]
+    assert _apply(spark, separators, is_blank) == [False] * 3
+    assert _apply(spark, ["5" + s for s in separators] + ["1.5e1" + s for s in separators], lenient_int) == [None] * 6
+
+
+def test_hour_arithmetic_skips_folders_without_an_hour(spark):
+    assert _apply(spark, ["2026-03-15 __HIVE_DEFAULT_PARTITION__:00:00.0", "1970-01-02 03:00:00.0"], label_hours) == [None, 27]

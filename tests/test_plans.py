@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hourtally.operators.enrich import enriched_requests
 from hourtally.operators.report import hourly_report
-from hourtally.plans import jobs, sinks
+from hourtally.plans import catalog, jobs, sinks
 from hourtally.sources.partitions import hour_partition_scan, read_hour_folder
 
 
@@ -31,12 +31,17 @@ def test_report_plan(spark, sf_mid):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
+def test_registered_report_scans_once_and_shuffles_only_aggregates(spark, sf_mid):
+    text = formatted(catalog.hourly_report_table(spark, sf_mid))
+    assert len(re.findall(r"\(\d+\) Scan parquet", text)) == 1
+    assert len(re.findall(r"\(\d+\) Exchange", text)) == 2
+
+
 def test_line_report_parses_once(spark, sf_mid):
     lines = spark.read.parquet(f"{sf_mid}/request_lines.parquet")
     text = formatted(jobs.report_from_lines(lines))
     assert text.count("regexp_extract_all") >= 1
-    # Folder hours come from a small local table joined by broadcast, not from a per-line label.
-    assert "BroadcastHashJoin" in text
+    assert "Join" not in text
     assert len(re.findall(r"\(\d+\) Generate", text)) == 1
     assert len(re.findall(r"\(\d+\) Exchange", text)) == 2
     assert "PythonUDF" not in text

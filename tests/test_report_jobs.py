@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourtally.functions.hours import directory_hour_label
-from hourtally.plans import catalog, jobs, sinks
+from hourtally.plans import catalog, jobs, merge, sinks
 from hourtally.plans.workspace import fresh_folder
 from tests.conftest import data_root, duck_rows, library_sql, rows_of
 from tests.plain_parsers import FIELDS, hour_label, positional
@@ -101,7 +101,7 @@ def test_run_hour_labels(spark, folder):
 
 def test_landed_files_report(spark, mid, tmp_path):
     """Raw CSV files in hour folders give the same report as the table of their lines."""
-    from hourtally.sources.csv_lines import landed_folders, read_landed_lines
+    from hourtally.sources.csv_lines import read_landed_lines
 
     table = spark.read.parquet(f"{mid}/request_lines.parquet")
     folders = [r.dir for r in table.select("dir").distinct().orderBy("dir").limit(6).collect()]
@@ -115,10 +115,8 @@ def test_landed_files_report(spark, mid, tmp_path):
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
     landed = read_landed_lines(spark, str(root))
-    folders = landed_folders(spark, str(root))
-    assert sorted(r.dir for r in landed.select("dir").distinct().collect()) == folders
-    got = rows_of(jobs.report_from_lines(landed, labels=jobs.folder_hour_labels(landed, folders)))
-    assert got == rows_of(jobs.report_from_lines(landed))
+    assert landed.select("dir").distinct().count() == len(folders)
+    got = rows_of(jobs.report_from_lines(landed))
     relabelled = picked.withColumn("dir", F.concat(F.lit("x/"), F.regexp_extract("dir", r"/landing/(.*)$", 1)))
     assert got == rows_of(jobs.report_from_lines(relabelled))
     assert got
@@ -134,3 +132,26 @@ def test_csv_files_read_back_merge_empty_and_null(spark, sf_small):
         *run.report.columns[9:],
     )
     assert rows_of(back) == rows_of(merged)
+
+
+def _made_up_lines(spark, reason):
+    """One request in one hour, made up for the test; its filter reason decides whether it is kept."""
+    line = f"1773558000000,7,a.example.com,g1,192.0.2.1,1YN,0,3,{reason},US,CA,desktop,Chrome,1.0,true,web"
+    return spark.createDataFrame([("x/dateUTC=2026-03-15/hourUTC=07", line)], "dir string, line string")
+
+
+def test_rerun_replaces_an_hour_that_lost_its_requests(spark):
+    out = fresh_folder(spark, "test-emptied")
+    jobs.run_hourly_report(spark, _made_up_lines(spark, ""), out)
+    assert sinks.read_report(spark, out).count() == 1
+    jobs.run_hourly_report(spark, _made_up_lines(spark, "BOUNCE"), out, rerun=True)
+    assert sinks.read_report(spark, out).count() == 0
+
+
+def test_merge_removes_an_hour_that_lost_its_requests(spark, mid):
+    log = spark.read.parquet(f"{mid}/request_log.parquet").where("date_utc = '2026-03-15' and hour_utc = '07'")
+    out = fresh_folder(spark, "test-merge-emptied")
+    merge.merge_request_batch(spark, log, f"{out}/received", f"{out}/report")
+    assert sinks.read_report(spark, f"{out}/report").count() > 0
+    merge.merge_request_batch(spark, log.withColumn("req_filter_reasons", F.lit("BOUNCE")), f"{out}/received", f"{out}/report")
+    assert sinks.read_report(spark, f"{out}/report").count() == 0
