@@ -57,9 +57,8 @@ def _with_domain(hosts: DataFrame) -> DataFrame:
     return hosts.withColumn("domain", domain).withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.?", ""))
 
 
-def _shrunk(level: DataFrame, parents: DataFrame, key: str, parent: str) -> DataFrame:
-    """(key, share, weight): posterior mean and weight of each key given its parent's share."""
-    joined = level.join(parents.select(F.col(parent), F.col("share").alias("prior")), parent)
+def _shrunk(joined: DataFrame, key: str) -> DataFrame:
+    """(key, share, weight): posterior mean and weight of each key, given its parent's share as ``prior``."""
     spread = F.col("prior") * (1 - F.col("prior"))
     excess = F.sum(F.pow(F.col("good") - F.col("n") * F.col("prior"), 2) - F.col("n") * spread)
     fit = joined.agg((excess / F.sum(F.col("n") * (F.col("n") - 1) * spread)).alias("correlation")).first()
@@ -83,11 +82,10 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     domains, suffixes = known.groupBy("domain", "suffix").agg(*sums), known.groupBy("suffix").agg(*sums)
     total = known.agg(*sums).first()
     base = ((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)
-    suffixes = suffixes.withColumn("everything", F.lit(1))
-    everything = suffixes.select("everything").distinct().withColumn("share", F.lit(base))
-    by_suffix = _shrunk(suffixes, everything, "suffix", "everything").checkpoint()
-    by_domain = _shrunk(domains, by_suffix, "domain", "suffix").checkpoint()
-    by_host = _shrunk(known, by_domain, "host", "domain")
+    as_prior = lambda parents, parent: parents.select(parent, F.col("share").alias("prior"))
+    by_suffix = _shrunk(suffixes.withColumn("prior", F.lit(base)), "suffix").checkpoint()
+    by_domain = _shrunk(domains.join(as_prior(by_suffix, "suffix"), "suffix"), "domain").checkpoint()
+    by_host = _shrunk(known.join(as_prior(by_domain, "domain"), "domain"), "host")
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
     return by_host.select("host", "share", (F.col("share") - BOUND_DEVIATIONS * deviation).alias("bound"))
 
