@@ -29,6 +29,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(smallest.select("hi", F.col("m").alias("lo"))).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("hi").alias("node"), F.lit(1).alias("up")), F.struct(F.col("lo").alias("node"), F.lit(0).alias("up")))).alias("e"))
+    nodes = ends.groupBy("e.node").agg(F.sum("e.up").alias("smaller"), F.count("*").alias("n"))
+    return nodes.where("smaller > 1 or smaller = 1 and n > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component) for every node with an edge to another node.
 
@@ -39,12 +46,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     a, b = F.col(left), F.col(right)
     edges = edges.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
-    known = None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
-        if state == known:
-            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
-                edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
-            )
-        known = state
+    while not _all_stars(edges):
         edges = _small_star(_large_star(edges)).checkpoint()
+    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
+        edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    )

@@ -37,7 +37,8 @@ COUNTERS_PER_BLOCK = 1 << 14
 # Bits, shared by hash, that tell tasks which texts may be needed for comparisons.
 MEMBER_BITS = 1 << 23
 BITS_PER_BLOCK = 1 << 17
-# A group with at most so many undecided pairs per member has them compared at once.
+# A group with at most so many undecided pairs per member has them compared at once;
+# so have all groups once their pairs together are no more than that for each document.
 PAIRS_PER_MEMBER = 16
 
 
@@ -190,6 +191,33 @@ def _compare(percent: int, rarity):
     return check
 
 
+def _checked(pairs: DataFrame, sets: DataFrame, compare) -> DataFrame:
+    """Each (pivot, doc_id) with ``linked`` and the ``keys`` by which the document regroups."""
+    pivot_sets = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_set"))
+    doc_sets = sets.withColumnRenamed("shingles", "doc_set")
+    return pairs.distinct().join(pivot_sets, "pivot").join(doc_sets, "doc_id").mapInArrow(
+        compare, "pivot long, doc_id long, linked boolean, keys array<long>"
+    ).checkpoint()
+
+
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs within a group that are in different components and near enough in size."""
+    x, y = members.alias("x"), members.alias("y")
+    return x.join(
+        y,
+        F.expr("x.grp = y.grp and x.key = y.key and x.part < y.part")
+        & (F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent),
+    ).select(F.col("x.doc_id").alias("pivot"), F.col("y.doc_id").alias("doc_id"))
+
+
+def _joined(parts: DataFrame | None, checked: DataFrame) -> DataFrame:
+    """Components so far, joined by the links among newly checked pairs."""
+    links = checked.where("linked").select("pivot", "doc_id")
+    if parts is not None:
+        links = links.union(parts.select("node", "component"))
+    return connected_components(links, "pivot", "doc_id")
+
+
 def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(node, component) of every document that is linked to another one.
 
@@ -197,10 +225,9 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percen
     one ``grp`` with the same ``key`` belong together, two or more for each.
     """
     sets = _texts_of(texts, members.select("doc_id").distinct()).mapInArrow(_sets(shingle_words), "doc_id long, shingles binary").checkpoint()
-    pivot_sets = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_set"))
-    doc_sets = sets.withColumnRenamed("shingles", "doc_set")
-    rarity = texts.sparkSession.sparkContext.broadcast(_rarity(sets))
-    links, easy = None, None
+    compare = _compare(percent, texts.sparkSession.sparkContext.broadcast(_rarity(sets)))
+    most_pairs = PAIRS_PER_MEMBER * sets.count()
+    parts, easy = None, None
     while True:
         pivots = members.groupBy("grp", "key").agg(F.min(F.struct("n_shingles", "doc_id")).alias("p"))
         pivots = pivots.select("grp", "key", F.col("p.doc_id").alias("pivot"))
@@ -209,13 +236,8 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percen
             F.xxhash64("grp", "pivot").alias("grp"), "pivot", "doc_id", "n_shingles"
         ).distinct().checkpoint()
         pairs = stars.select("pivot", "doc_id")
-        pairs = (pairs if easy is None else pairs.union(easy)).distinct()
-        checked = pairs.join(pivot_sets, "pivot").join(doc_sets, "doc_id").mapInArrow(
-            _compare(percent, rarity), "pivot long, doc_id long, linked boolean, keys array<long>"
-        ).checkpoint()
-        found = checked.where("linked").select("pivot", "doc_id")
-        links = found if links is None else links.union(found)
-        parts = connected_components(links, "pivot", "doc_id")
+        checked = _checked(pairs if easy is None else pairs.union(easy), sets, compare)
+        parts = _joined(parts, checked)
         regrouped = stars.join(checked, ["pivot", "doc_id"]).select("grp", F.explode("keys").alias("key"), "doc_id", "n_shingles")
         common = regrouped.groupBy("grp", "key").agg(F.count("*").alias("n")).where("n > 1").select("grp", "key")
         regrouped = regrouped.join(common, ["grp", "key"], "left_semi").join(parts, F.col("doc_id") == F.col("node"), "left")
@@ -225,17 +247,11 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percen
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")
         ).selectExpr("grp", "key", "n", "(n * n - same) div 2 as open_pairs").where("open_pairs > 0")
         open_members = regrouped.join(sizes, ["grp", "key"]).checkpoint()
-        few = open_members.where(F.col("open_pairs") <= PAIRS_PER_MEMBER * F.col("n"))
-        x, y = few.alias("x"), few.alias("y")
-        easy = x.join(
-            y,
-            F.expr("x.grp = y.grp and x.key = y.key and x.part < y.part")
-            & (F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent),
-        ).select(F.col("x.doc_id").alias("pivot"), F.col("y.doc_id").alias("doc_id"), "x.n_shingles").distinct().checkpoint()
-        easy = easy.select("pivot", "doc_id")
+        open_pairs = open_members.agg(F.sum(F.col("open_pairs") / F.col("n"))).first()[0] or 0
+        if open_pairs <= most_pairs:
+            return _joined(parts, _checked(_open_pairs(open_members, percent), sets, compare)) if open_pairs else parts
+        easy = _open_pairs(open_members.where(F.col("open_pairs") <= PAIRS_PER_MEMBER * F.col("n")), percent)
         members = open_members.where(F.col("open_pairs") > PAIRS_PER_MEMBER * F.col("n")).select("grp", "key", "doc_id", "n_shingles")
-        if open_members.isEmpty():
-            return parts
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
