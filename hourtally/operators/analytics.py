@@ -348,7 +348,8 @@ def approx_top_domains(enriched: DataFrame, share: float = 0.01, k: int = 50) ->
     """
     counts = enriched.groupBy(day().alias("day"), "root_domain").agg(F.count(F.lit(1)).alias("estimated_requests"))
     # The day's total includes rows without a domain; one row per domain and day.
-    with_total = counts.withColumn("_n", F.sum("estimated_requests").over(Window.partitionBy("day")))
+    totals = counts.groupBy(F.col("day").alias("_day")).agg(F.sum("estimated_requests").alias("_n"))
+    with_total = counts.join(totals, F.col("day").eqNullSafe(F.col("_day")))
     heavy = with_total.where(
         F.col("root_domain").isNotNull() & (F.col("estimated_requests") >= F.col("_n") * F.lit(share))
     )
