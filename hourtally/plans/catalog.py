@@ -54,8 +54,10 @@ def path_partition_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request rows the filter drops, with the reason."""
-    return filters.rejected_requests(_log(spark, data_dir))
+    """Request rows the filter drops, with the reason, stored as a quarantine table."""
+    out = fresh_folder(spark, "rejected-requests")
+    filters.rejected_requests(_log(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def enriched_requests(spark: SparkSession, data_dir: str) -> DataFrame:

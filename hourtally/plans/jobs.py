@@ -12,8 +12,11 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hourtally.functions.hours import directory_hour_label
 from hourtally.operators.enrich import enrich
@@ -250,6 +253,10 @@ def launch_report_runs(
     lines to winners is on the folder; the winners table is one row per
     output folder, so adaptive execution broadcasts it when it is small and
     falls back to a shuffle join when it is not.
+
+    A run whose folder cannot be written is recorded in ``outcomes_dir`` as
+    failed, with the reason, and the other runs go on.  Without
+    ``outcomes_dir`` the first such error is raised once all runs are done.
     """
     outcomes = run_outcomes(runs)
     winners = winning_runs(outcomes)
@@ -260,19 +267,31 @@ def launch_report_runs(
     enriched = enrich(parsed.where(kept_condition()), F.col("run_qtime"), carry=("output_dir", "run_id"))
     result = sinks.stable_report(hourly_report(enriched, extra_keys=("output_dir", "run_id")))
 
-    def publish(w) -> None:
+    def publish(w) -> tuple | None:
         rows = result.where((F.col("output_dir") == F.lit(w.output_dir)) & (F.col("run_id") == F.lit(w.run_id)))
         target = target_of(w.output_dir)
-        if w.fmt == "orc":
-            rows.select(*sinks.REPORT_COLUMNS).write.mode("overwrite").orc(target)
-        else:
-            sinks.report_text_lines(rows).write.mode("overwrite").text(target)
+        try:
+            if w.fmt == "orc":
+                rows.select(*sinks.REPORT_COLUMNS).write.mode("overwrite").orc(target)
+            else:
+                sinks.report_text_lines(rows).write.mode("overwrite").text(target)
+        except (PySparkException, Py4JJavaError) as error:
+            return w.run_id, error
+        return None
 
     # Each folder is a small job over the checkpointed result; several run at
     # once so many runs do not queue behind each other.
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        list(pool.map(publish, winners.select("output_dir", "run_id", "fmt").collect()))
-    if outcomes_dir is not None:
+        errors = [e for e in pool.map(publish, winners.select("output_dir", "run_id", "fmt").collect()) if e]
+    unwritten = spark.createDataFrame(
+        [(run_id, f"write_failed: {str(error).strip().splitlines()[0]}") for run_id, error in errors],
+        StructType([runs.schema["run_id"], StructField("write_error", StringType())]),
+    )
+    if outcomes_dir is None:
+        if errors:
+            raise errors[0][1]
+    else:
+        outcomes = outcomes.join(unwritten, "run_id", "left").withColumn("failure", F.coalesce("failure", "write_error"))
         recorded = outcomes.join(winners.select("output_dir", F.col("run_id").alias("winner")), "output_dir", "left")
         recorded.select(
             "run_id",
@@ -283,4 +302,4 @@ def launch_report_runs(
                 "replaced_by"
             ),
         ).write.mode("errorifexists").parquet(outcomes_dir)
-    return result
+    return result.join(unwritten, "run_id", "left_anti").select(*result.columns) if errors else result

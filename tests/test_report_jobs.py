@@ -155,3 +155,28 @@ def test_merge_removes_an_hour_that_lost_its_requests(spark, mid):
     assert sinks.read_report(spark, f"{out}/report").count() > 0
     merge.merge_request_batch(spark, log.withColumn("req_filter_reasons", F.lit("BOUNCE")), f"{out}/received", f"{out}/report")
     assert sinks.read_report(spark, f"{out}/report").count() == 0
+
+
+def test_a_run_that_cannot_write_is_recorded_as_failed(spark, tmp_path):
+    # Two made-up runs over one made-up folder; a plain file stands where the first would write.
+    lines = _made_up_lines(spark, "")
+    folder = lines.first().dir
+    script = next(iter(jobs.SCRIPT_FORMATS))
+    runs = spark.createDataFrame(
+        [("r1", script, folder, "blocked", "2026-03-16"), ("r2", script, folder, "free", "2026-03-16")],
+        "run_id string, script string, input_dir string, output_dir string, submitted_at string",
+    )
+    (tmp_path / "file").write_text("")
+    targets = {"blocked": str(tmp_path / "file" / "out"), "free": str(tmp_path / "out")}
+    result = jobs.launch_report_runs(spark, runs, lines, targets.get, str(tmp_path / "outcomes"))
+    outcomes = {r.run_id: r for r in spark.read.parquet(str(tmp_path / "outcomes")).collect()}
+    assert outcomes["r1"].status == "failed" and outcomes["r1"].failure.startswith("write_failed")
+    assert outcomes["r2"].status == "succeeded" and outcomes["r2"].failure is None
+    assert {r.run_id for r in result.collect()} == {"r2"}
+
+
+def test_kept_and_quarantined_requests_are_the_whole_log(spark, mid):
+    log = spark.read.parquet(f"{mid}/request_log.parquet")
+    quarantined = catalog.rejected_requests(spark, mid)
+    assert quarantined.count() > 0
+    assert quarantined.count() + catalog.kept_requests(spark, mid).count() == log.count()
