@@ -218,40 +218,55 @@ def _joined(parts: DataFrame | None, checked: DataFrame) -> DataFrame:
     return connected_components(links, "pivot", "doc_id")
 
 
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """(pivot, doc_id) for each document: the first member of the group that it shares most bands with."""
+    pivots = members.groupBy("grp", "key").agg(F.min("doc_id").alias("pivot"))
+    shared = members.join(pivots, ["grp", "key"]).where("pivot <> doc_id").groupBy("doc_id", "pivot").agg(F.count("*").alias("n"))
+    return shared.groupBy("doc_id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot")).select("pivot", "doc_id")
+
+
+def _unsettled(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of groups that still hold more than one component, with the number of such pairs."""
+    known = members.join(parts, F.col("doc_id") == F.col("node"), "left")
+    known = known.select("grp", "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")).checkpoint()
+    sizes = known.groupBy("grp", "key", "part").agg(F.count("*").alias("n")).groupBy("grp", "key").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")
+    )
+    sizes = sizes.selectExpr("grp", "key", "n", "(n * n - same) div 2 as open_pairs").where("open_pairs > 0")
+    return known.join(sizes, ["grp", "key"]).checkpoint()
+
+
 def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(node, component) of every document that is linked to another one.
 
     ``members`` has ``grp``, ``key``, ``doc_id`` and ``n_shingles``; members of
     one ``grp`` with the same ``key`` belong together, two or more for each.
+    One comparison for each document comes first and joins many copies; groups
+    that then lie in one component need no more.
     """
     sets = _texts_of(texts, members.select("doc_id").distinct()).mapInArrow(_sets(shingle_words), "doc_id long, shingles binary").checkpoint()
     compare = _compare(percent, texts.sparkSession.sparkContext.broadcast(_rarity(sets)))
     most_pairs = PAIRS_PER_MEMBER * sets.count()
-    parts, easy = None, None
+    parts = _joined(None, _checked(_first_pairs(members), sets, compare))
     while True:
-        pivots = members.groupBy("grp", "key").agg(F.min(F.struct("n_shingles", "doc_id")).alias("p"))
+        # Only pairs in different components can still matter.
+        open_members = _unsettled(members, parts)
+        open_pairs = open_members.agg(F.sum(F.col("open_pairs") / F.col("n"))).first()[0] or 0
+        if open_pairs <= most_pairs:
+            return _joined(parts, _checked(_open_pairs(open_members, percent), sets, compare)) if open_pairs else parts
+        easy = _open_pairs(open_members.where(F.col("open_pairs") <= PAIRS_PER_MEMBER * F.col("n")), percent)
+        hard = open_members.where(F.col("open_pairs") > PAIRS_PER_MEMBER * F.col("n"))
+        pivots = hard.groupBy("grp", "key").agg(F.min(F.struct("n_shingles", "doc_id")).alias("p"))
         pivots = pivots.select("grp", "key", F.col("p.doc_id").alias("pivot"))
         # Keys of one group that lead to the same pivot are settled together.
-        stars = members.join(pivots, ["grp", "key"]).where("doc_id <> pivot").select(
+        stars = hard.join(pivots, ["grp", "key"]).where("doc_id <> pivot").select(
             F.xxhash64("grp", "pivot").alias("grp"), "pivot", "doc_id", "n_shingles"
         ).distinct().checkpoint()
-        pairs = stars.select("pivot", "doc_id")
-        checked = _checked(pairs if easy is None else pairs.union(easy), sets, compare)
+        checked = _checked(stars.select("pivot", "doc_id").union(easy), sets, compare)
         parts = _joined(parts, checked)
         regrouped = stars.join(checked, ["pivot", "doc_id"]).select("grp", F.explode("keys").alias("key"), "doc_id", "n_shingles")
         common = regrouped.groupBy("grp", "key").agg(F.count("*").alias("n")).where("n > 1").select("grp", "key")
-        regrouped = regrouped.join(common, ["grp", "key"], "left_semi").join(parts, F.col("doc_id") == F.col("node"), "left")
-        regrouped = regrouped.select("grp", "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")).checkpoint()
-        # Only pairs in different components can still matter.
-        sizes = regrouped.groupBy("grp", "key", "part").agg(F.count("*").alias("n")).groupBy("grp", "key").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")
-        ).selectExpr("grp", "key", "n", "(n * n - same) div 2 as open_pairs").where("open_pairs > 0")
-        open_members = regrouped.join(sizes, ["grp", "key"]).checkpoint()
-        open_pairs = open_members.agg(F.sum(F.col("open_pairs") / F.col("n"))).first()[0] or 0
-        if open_pairs <= most_pairs:
-            return _joined(parts, _checked(_open_pairs(open_members, percent), sets, compare)) if open_pairs else parts
-        easy = _open_pairs(open_members.where(F.col("open_pairs") <= PAIRS_PER_MEMBER * F.col("n")), percent)
-        members = open_members.where(F.col("open_pairs") > PAIRS_PER_MEMBER * F.col("n")).select("grp", "key", "doc_id", "n_shingles")
+        members = regrouped.join(common, ["grp", "key"], "left_semi")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
