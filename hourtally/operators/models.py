@@ -123,28 +123,34 @@ def visitor_clusters(log: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 PROPENSITY_INPUTS = ["pid", "root_domain", "country", "device", "browser", "cookie_state", "source", "hour_of_day"]
 
 
-def response_propensity(enriched: DataFrame, train_share: int = 8, seed: int = 11) -> DataFrame:
+def response_propensity(enriched: DataFrame, train_share: int = 8, seed: int = 11, training_rows: int = 2_000_000) -> DataFrame:
     """Probability that an eligible request gets a partner match.
 
-    Eligible kept requests with a known outcome are split by a hash of the
-    row (about ``train_share``/10 for training, the rest held out), the
-    dimensions are hashed into a sparse vector, and a logistic regression
-    is fitted on the training part.  Every such request is returned scored,
-    with its split.
+    Eligible kept requests are split by a hash of the row (about
+    ``train_share``/10 for training, the rest held out), the dimensions are
+    hashed into a sparse vector, and a logistic regression is fitted on the
+    training part, of which about ``training_rows`` rows at most are used.
+    Every eligible request is returned scored, with its split;
+    ``response_count`` is NULL where its outcome is unknown.
     """
-    eligible = enriched.where((F.col("req_filter_reasons_count") == 1) & F.col("response_count").isNotNull())
+    eligible = enriched.where(F.col("req_filter_reasons_count") == 1)
     rows = eligible.withColumn("hour_of_day", F.substring("qtime", 12, 2)).withColumn(
         "label", F.col("response_count").cast("double")
     )
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns], F.lit(seed)), F.lit(10))
-    rows = rows.withColumn("split", F.when(bucket < train_share, F.lit("train")).otherwise(F.lit("test")))
+    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns], F.lit(seed))
+    rows = rows.withColumn("_hash", row_hash).withColumn(
+        "split", F.when(F.pmod("_hash", F.lit(10)) < train_share, F.lit("train")).otherwise(F.lit("test"))
+    )
     hashed = FeatureHasher(inputCols=PROPENSITY_INPUTS, outputCol="features", numFeatures=1 << 14).transform(
         rows.fillna("", subset=PROPENSITY_INPUTS)
     )
-    hashed = _stable(hashed)
-    model = LogisticRegression(maxIter=30, regParam=0.01).fit(hashed.where(F.col("split") == "train"))
-    scored = model.transform(hashed)
-    return scored.select(
+    known = hashed.where((F.col("split") == "train") & F.col("label").isNotNull())
+    share = min(1.0, training_rows / max(1, known.count()))
+    sample = known.where(F.pmod(F.xxhash64("_hash"), F.lit(1_000_000)) < int(share * 1_000_000))
+    model = LogisticRegression(maxIter=30, regParam=0.01).fit(_stable(sample.select("features", "label")))
+    return model.transform(hashed).select(
+        "utc_time",
+        "lex_id",
         "qtime",
         *PROPENSITY_INPUTS[:-1],
         "response_count",
@@ -159,10 +165,15 @@ def hourly_volume_forecast(enriched: DataFrame) -> DataFrame:
     The forecast for an hour of day is the pid's mean over the observed days
     of its zero-filled hourly series at that hour, scaled by the ratio of the
     last observed day's total to the mean daily total (level adjustment).
+    Days observed only in part are left out, unless there is no other day.
     """
     series = _stable(pid_hourly_series(enriched).withColumn("_h", label_hours(F.col("qtime"))))
     series = series.withColumn("_day", F.floor(F.col("_h") / 24)).withColumn("_hod", F.col("_h") % 24)
-    last_day = series.select(F.max("_day")).scalar()
+    first, last = series.select(F.min("_h")).scalar(), series.select(F.max("_h")).scalar()
+    next_day = F.floor(last / 24) + 1
+    first_full, last_full = F.ceil(first / 24), F.floor((last + 1) / 24) - 1
+    series = series.where((last_full < first_full) | F.col("_day").between(first_full, last_full))
+    last_day = F.when(last_full < first_full, next_day - 1).otherwise(last_full)
     daily = series.groupBy("pid", "_day").agg(F.sum("requests").alias("_total"))
     level = daily.groupBy("pid").agg(
         F.avg("_total").alias("_mean_total"),
@@ -173,7 +184,7 @@ def hourly_volume_forecast(enriched: DataFrame) -> DataFrame:
     ratio = F.when(F.col("_mean_total") > 0, F.coalesce(F.col("_last_total"), F.col("_mean_total")) / F.col("_mean_total")).otherwise(F.lit(1.0))
     return joined.select(
         "pid",
-        hours_label((last_day + 1) * 24 + F.col("_hod")).alias("qtime"),
+        hours_label(next_day * 24 + F.col("_hod")).alias("qtime"),
         (F.col("_mean") * ratio).alias("forecast_requests"),
         F.col("_mean").alias("hour_of_day_mean"),
     )

@@ -14,7 +14,7 @@ from hourtally.functions.hours import directory_hour_label, path_hour_parts
 from hourtally.functions.text import normalize_browser
 from hourtally.operators import analytics, components, models, runs, sort, validation
 from hourtally.operators import enrich as enrich_ops
-from hourtally.operators import filters, report
+from hourtally.operators import filters, report, visitors
 from hourtally.plans import jobs, sinks
 from hourtally.plans.workspace import fresh_folder
 from hourtally.sources import csv_lines, partitions, records
@@ -383,3 +383,45 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report without visitors scored as likely crawlers."""
     return models.report_without_crawlers(_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Visitor histories and generated records
+# ---------------------------------------------------------------------------
+
+
+def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current profile per visitor."""
+    return visitors.visitor_profiles(_enriched(spark, data_dir))
+
+
+def publisher_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors that two publishers share."""
+    return visitors.publisher_audience_overlap(_enriched(spark, data_dir))
+
+
+def purge_opted_out_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table rewritten, one folder per hour, without the identity of visitors who opted out."""
+    log = _log(spark, data_dir)
+    out = fresh_folder(spark, "purged-log")
+    purged = visitors.purge_opted_out(log).withColumns({"dateUTC": F.col("date_utc"), "hourUTC": F.col("hour_utc")})
+    purged.hint("rebalance", "dateUTC", "hourUTC").write.partitionBy("dateUTC", "hourUTC").parquet(out)
+    return spark.read.parquet(out).select(*log.columns)
+
+
+def report_excluding_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly report without visitors whose requests mostly bounce."""
+    return visitors.report_excluding_crawlers(_log(spark, data_dir))
+
+
+def generated_sort_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many generated records as the record table holds."""
+    return sort.generate_records(spark, read_table(spark, data_dir, "sort_records").count())
+
+
+def generate_and_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records generated into one folder, then read back and sorted into another."""
+    stored = fresh_folder(spark, "generated-records")
+    generated_sort_records(spark, data_dir).write.parquet(stored)
+    placed = sort.total_order_sort(spark, spark.read.parquet(stored), fresh_folder(spark, "sorted-records"))
+    return placed.select("position", "row_id", "key", "value")

@@ -2,7 +2,7 @@
 
 A streaming aggregation keeps, per visitor, 30-minute slot and publisher,
 the first and last event time and the row count (state in the checkpoint,
-exactly once).  Each micro-batch upserts the changed slot rows into a slot
+exactly once).  Each micro-batch adds the changed slot rows to a slot
 table bucketed by a hash of the visitor, then renumbers the sessions of the
 touched buckets from their complete slot history and replaces those buckets
 in the session table.  A late row can therefore merge two sessions or split
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourtally.operators.analytics import sessions_from_slots, slot_publishers
-from hourtally.plans import fs
-from hourtally.streaming.upsert import replace_rows
+from hourtally.streaming.upsert import replace_partitions, store_changes
 
 BUCKETS = 64
 SLOT_KEYS = ["lex_id", "slot", "pid"]
@@ -39,14 +38,11 @@ def start_session_stream(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         updates = batch.withColumn("bucket", F.pmod(F.xxhash64("lex_id"), F.lit(BUCKETS)).cast("int"))
-        merged, scratch = replace_rows(session, updates, slot_dir, SLOT_KEYS, ["bucket"], updates.schema)
-        sessions = sessions_from_slots(merged.drop("bucket")).withColumn(
+        current = store_changes(session, updates, batch_id, slot_dir, SLOT_KEYS, ["bucket"])
+        sessions = sessions_from_slots(current.drop("bucket")).withColumn(
             "bucket", F.pmod(F.xxhash64("lex_id"), F.lit(BUCKETS)).cast("int")
         )
-        sessions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            session_dir
-        )
-        fs.remove_own_folder(session, scratch)
+        replace_partitions(sessions, session_dir, ["bucket"])
 
     writer = (
         slot_stream(enriched_stream)

@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hourtally.operators import models
+from hourtally.operators.enrich import enriched_requests
 from hourtally.plans import catalog, sinks
 from tests.conftest import duck, library_sql
 
@@ -150,14 +152,31 @@ def test_clusters_assign_nearest_centroid(spark, sf_mid):
     assert (np.array(sorted(set(labels)))[nearest] == labels).mean() > 0.95
 
 
-def test_forecast_beats_zero_on_last_day(spark, sf_mid):
+def test_forecast_of_a_day_left_out(spark, sf_mid):
+    enriched = enriched_requests(spark.read.parquet(f"{sf_mid}/request_log.parquet"))
     series = catalog.pid_hourly_series(spark, sf_mid)
     last_day = series.agg(F.max(F.substring("qtime", 1, 10))).first()[0]
-    forecast = {(r.pid, r.qtime[11:13]): r.forecast_requests for r in catalog.hourly_volume_forecast(spark, sf_mid).collect()}
-    actual = [(r.pid, r.qtime[11:13], r.requests) for r in series.where(F.col("qtime").startswith(last_day)).collect()]
-    model_err = sum(abs(forecast[(p, h)] - n) for p, h, n in actual)
-    zero_err = sum(n for _, _, n in actual)
-    assert model_err < zero_err
+    earlier = models.hourly_volume_forecast(enriched.where(~F.col("qtime").startswith(last_day))).collect()
+    forecast = {(r.pid, r.qtime): r.forecast_requests for r in earlier}
+    actual = [(r.pid, r.qtime, r.requests) for r in series.where(F.col("qtime").startswith(last_day)).collect()]
+    mean = sum(n for _, _, n in actual) / len(actual)
+    assert {q for _, q in forecast} == {q for _, q, _ in actual}
+    assert sum(abs(forecast.get((p, q), 0) - n) for p, q, n in actual) < sum(abs(mean - n) for _, _, n in actual)
+
+
+def test_forecast_ignores_a_day_observed_in_part(spark):
+    # Made-up requests: two an hour for a day, then one hour of the next day.
+    hours = [f"2026-03-14 {h:02d}:00:00.0" for h in range(24)] * 2 + ["2026-03-15 00:00:00.0"]
+    columns = "pid string, qtime string, req_filter_reasons_count int, response_count int"
+    rows = models.hourly_volume_forecast(spark.createDataFrame([("7", q, 1, 0) for q in hours], columns)).collect()
+    assert {(r.qtime[:10], r.forecast_requests) for r in rows} == {("2026-03-16", 2.0)} and len(rows) == 24
+
+
+def test_every_eligible_request_is_scored(spark, sf_small):
+    enriched = enriched_requests(spark.read.parquet(f"{sf_small}/request_log.parquet"))
+    scored = models.response_propensity(enriched, training_rows=300)
+    assert scored.count() == enriched.where("req_filter_reasons_count = 1").count()
+    assert scored.where("probability is null").isEmpty()
 
 
 def test_clean_report_drops_only_flagged_visitors(spark, sf_mid):
@@ -166,8 +185,6 @@ def test_clean_report_drops_only_flagged_visitors(spark, sf_mid):
     full = catalog.hourly_report_table(spark, sf_mid).agg(F.sum("total_requests")).first()[0]
     clean = catalog.clean_hourly_report(spark, sf_mid).agg(F.sum("total_requests")).first()[0]
     log = spark.read.parquet(f"{sf_mid}/request_log.parquet")
-    from hourtally.operators.enrich import enriched_requests
-
     dropped = enriched_requests(log).where(F.col("lex_id").isin(list(flagged))).where(F.col("utc_time").isNotNull()).count()
     assert clean == full - dropped
 
