@@ -1,27 +1,27 @@
-"""Benchmark passages inside documents, by SimHash of item-sized windows.
+"""Benchmark passages inside documents, by exact similarity of item-sized windows.
 
 Documents and benchmark items are compared as sequences of words (letters and
-digits, any case).  Two texts of one length are alike when their five-word
-shingles, weighted by how often each occurs, overlap by at least the threshold.
-
-A window of an item's length is taken wherever a document holds one of the
-item's anchor words at its place.  Anchors are the item's longest words, as
-many as it takes that a text without any of them would miss too many shingles,
-so no alike window goes unseen.  Windows and items get 64-bit SimHash
-fingerprints over their words.  Fingerprints within ``RADIUS`` bits agree in at
-least one of ``RADIUS + 1`` blocks, so equality joins on blocks find all of
-them; the exact weighted similarity then decides.
+digits, any case).  Every run of as many words as an item has is a window; at
+the start and end of a document windows are cut to the words that are there.
+Window and item are alike when their five-word shingles, weighted by how often
+each occurs, overlap by at least the threshold.
+
+Only documents that hold one of an item's anchors are compared with it.
+Anchors are its shingles that fewest items share, as many as it takes that a
+text without any of them would miss too much.  For such a pair the similarity
+of all windows follows from one running sum: a shingle in the document counts
+for a range of window starts, which ends where the window has left the shingle
+behind and begins where the item's count of it is not yet used up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourtally.plans.workspace import checkpoint_root
 
 SHINGLE_WORDS = 5
-# An alike pair differs by about 10 of 64 bits at most; 15 leaves two standard deviations.
-RADIUS = 15
-BLOCK_BITS = 4
+# Most benchmark shingles that every task holds; more are joined by a shuffle.
+HELD_SHINGLES = 4_000_000
 
 
 def _words(text: Column) -> Column:
@@ -30,56 +30,19 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
-def _shingles(words: str) -> Column:
-    """All runs of five words; a shorter text is one shingle."""
-    size = f"least({SHINGLE_WORDS}, size({words}))"
-    return F.expr(f"transform(sequence(1, size({words}) - {size} + 1), i -> concat_ws(' ', slice({words}, i, {size})))")
+def _shingles(size: str | int) -> str:
+    """Place (from 0) and hash of all runs of ``size`` words in the column ``words``."""
+    places = f"if(size(words) < {size}, cast(array() as array<int>), sequence(0, size(words) - {size}))"
+    return f"transform({places}, i -> struct(i as at, xxhash64(slice(words, i + 1, {size})) as shingle))"
 
 
-def _anchors(items: DataFrame, similarity: float) -> DataFrame:
-    """(word, at, length) of the anchor words of each item, ``at`` from 0.
-
-    Each word takes part in up to five shingles; anchors are added until the
-    shingles they touch are more than an alike text may miss.
-    """
-    touched = f"least({SHINGLE_WORDS}, at + 1, length - at, greatest(length - {SHINGLE_WORDS} + 1, 1))"
-    words = items.select("item_id", F.size("words").alias("length"), F.posexplode("words").alias("at", "word"))
-    words = words.withColumn("touched", F.expr(touched))
-    # Only words so far apart that they touch different shingles add up.
-    apart = words.withColumn("slot", F.floor(F.col("at") / (2 * SHINGLE_WORDS)))
-    longest = apart.groupBy("item_id", "length", "slot").agg(F.max(F.struct("touched", F.length("word").alias("letters"), "at", "word")).alias("w"))
-    allowed = F.greatest(F.col("length") - SHINGLE_WORDS + 1, F.lit(1)) * (1 - similarity) / (1 + similarity)
-    order = "partition by item_id order by w.letters desc, w.at"
-    ranked = longest.withColumn("before", F.expr(f"coalesce(sum(w.touched) over ({order} rows between unbounded preceding and 1 preceding), 0)"))
-    return ranked.where(F.col("before") <= allowed).select(F.col("w.word").alias("word"), F.col("w.at").alias("at"), "length").distinct()
-
-
-def _fingerprints(windows: DataFrame, key: str) -> DataFrame:
-    """(key, length, words, fingerprint): bit b is set when most words have it set."""
-    hashed = windows.select(key, F.explode("words").alias("word")).select(key, F.xxhash64("word").alias("h"))
-    votes = [F.sum(F.expr(f"2 * (shiftrightunsigned(h, {b}) & 1) - 1")).alias(f"b{b}") for b in range(64)]
-    bits = [F.when(F.col(f"b{b}") > 0, F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0)).cast("long") for b in range(64)]
-    total = bits[0]
-    for bit in bits[1:]:
-        total = total.bitwiseOR(bit)
-    return windows.join(hashed.groupBy(key).agg(*votes).select(key, total.alias("fingerprint")), key)
-
-
-def _blocks() -> Column:
-    blocks = [
-        F.struct(F.lit(k).alias("block"), F.expr(f"shiftrightunsigned(fingerprint, {k * BLOCK_BITS}) & {2**BLOCK_BITS - 1}").alias("value"))
-        for k in range(64 // BLOCK_BITS)
-    ]
-    return F.explode(F.array(*blocks))
-
-
-def _weighted_similarity(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum of smaller over sum of larger shingle counts for each pair of word lists."""
-    sides = pairs.select(
-        *keys, F.explode(F.array(F.struct(F.lit(0).alias("side"), _shingles("words").alias("s")), F.struct(F.lit(1).alias("side"), _shingles("item_words").alias("s")))).alias("x")
-    ).select(*keys, "x.side", F.explode("x.s").alias("shingle"))
-    counts = sides.groupBy(*keys, "shingle").agg(F.sum(1 - F.col("side")).alias("a"), F.sum("side").alias("b"))
-    return counts.groupBy(*keys).agg((F.sum(F.least("a", "b")) / F.sum(F.greatest("a", "b"))).alias("similarity"))
+def _anchors(counts: DataFrame, similarity: float) -> DataFrame:
+    """(item, shingle) of the anchors of each item."""
+    shared = counts.groupBy("shingle").agg(F.count("*").alias("items"))
+    before = Window.partitionBy("item").orderBy("items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.join(shared, "shingle").withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    # The small addition keeps rounding from leaving out an anchor.
+    return ranked.where(F.col("before") <= F.col("places") * (1 - similarity) + 1e-6).select("item", "shingle")
 
 
 def benchmark_passages(
@@ -87,34 +50,44 @@ def benchmark_passages(
 ) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity) of the best window for each document and item.
 
-    ``first_word`` counts the document's words from 0.  NULL texts, texts and
-    items without words and rows with a NULL id have no result; repeated items
-    and documents give the same rows once.  Other columns are ignored.
+    ``first_word`` counts the document's words from 0; of equally similar
+    windows the first is given.  ``similarity`` must be above 0.  NULL texts,
+    texts and items without words and rows with a NULL id have no result;
+    repeated items and documents give the same rows once, and an id with
+    several texts gives the best window of them all.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    items = benchmark.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("words")).where("item_id is not null and size(words) > 0")
-    items = items.dropDuplicates(["item_id"]).withColumn("length", F.size("words")).checkpoint()
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    anchors = _anchors(items, similarity)
-    places = texts.select("doc_id", F.posexplode(_words(F.col("text"))).alias("pos", "word")).join(anchors, "word")
-    starts = places.select("doc_id", (F.col("pos") - F.col("at")).alias("start"), "length").where("start >= 0").distinct().checkpoint()
-    near = texts.join(starts.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    windows = near.select("doc_id", _words(F.col("text")).alias("all_words")).join(starts, "doc_id").where("start + length <= size(all_words)")
-    windows = windows.select("doc_id", "start", "length", F.expr("slice(all_words, start + 1, length)").alias("words"))
-    windows = _fingerprints(windows.withColumn("window", F.xxhash64("doc_id", "start", "length")), "window").checkpoint()
-    marked = _fingerprints(items, "item_id").select("item_id", "length", F.col("fingerprint").alias("item_print"), F.col("words").alias("item_words")).checkpoint()
-    of_items = marked.withColumnRenamed("item_print", "fingerprint").select("item_id", "length", "fingerprint", _blocks().alias("b"))
-    of_items = of_items.select("item_id", "length", F.col("fingerprint").alias("item_print"), "b.block", "b.value")
-    of_windows = windows.select("window", "length", "fingerprint", _blocks().alias("b")).select("window", "length", "fingerprint", "b.block", "b.value")
-    close = of_windows.join(of_items, ["length", "block", "value"]).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    close = close.select("window", "item_id").distinct()
-    pairs = close.join(windows.select("window", "doc_id", "start", "length", "words"), "window").join(marked.select("item_id", "item_words"), "item_id")
-    pairs = pairs.checkpoint()
-    alike = _weighted_similarity(pairs, ["doc_id", "item_id", "start", "length"]).where(F.col("similarity") >= similarity)
-    best = alike.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "length")).alias("w"))
-    return best.select(
-        "doc_id", "item_id", (-F.col("w.back")).alias("first_word"), F.col("w.length").alias("n_words"), F.col("w.similarity").alias("similarity")
+    items = benchmark.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("words")).where("item_id is not null and size(words) > 0").distinct()
+    items = items.select(F.xxhash64("item_id", "words").alias("item"), "item_id", "words", F.size("words").alias("length"))
+    items = items.withColumn("size", F.least("length", F.lit(SHINGLE_WORDS))).withColumn("places", F.expr("length - size + 1")).checkpoint()
+    counts = items.select("item", "item_id", "length", "size", "places", F.expr(f"inline({_shingles('size')})"))
+    counts = counts.groupBy("item", "item_id", "length", "size", "places", "shingle").agg(F.count("*").cast("int").alias("n")).checkpoint()
+    wanted = counts.select("shingle").distinct()
+    if counts.count() <= HELD_SHINGLES:
+        wanted = F.broadcast(wanted)
+    sizes = sorted(row["size"] for row in items.select("size").distinct().collect()) or [SHINGLE_WORDS]
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("copy"), _words(F.col(text_col)).alias("words")).where("doc_id is not null")
+    found = texts.select("doc_id", "copy", F.size("words").alias("n_doc"), F.expr(f"inline(concat({', '.join(map(_shingles, sizes))}))")).join(wanted, "shingle", "left_semi")
+    found = found.groupBy("doc_id", "copy", "n_doc", "shingle").agg(F.sort_array(F.collect_set("at")).alias("at")).checkpoint()
+    pairs = found.select("doc_id", "copy", "shingle").join(_anchors(counts, similarity), "shingle").select("doc_id", "copy", "item").distinct()
+    shared = found.join(pairs, ["doc_id", "copy"]).join(counts, ["item", "shingle"])
+
+    pair = ["doc_id", "copy", "item", "item_id", "n_doc", "length", "size", "places"]
+    # Window starts for which a place counts: it lies inside, and fewer than n equal shingles do before it.
+    spans = shared.select(*pair, "at", "n", F.posexplode("at").alias("k", "last")).withColumn(
+        "first", F.expr("greatest(last - places + 1, if(k >= n, at[if(k >= n, k - n, 0)] + 1, last - places + 1))")
     )
+    steps = spans.select(*pair, F.expr("inline(array(struct(first as start, 1 as step), struct(last + 1 as start, -1 as step)))"))
+    steps = steps.groupBy(*pair, "start").agg(F.sum("step").alias("step"))
+    order = Window.partitionBy("doc_id", "copy", "item").orderBy("start")
+    common = steps.select(*pair, "start", F.sum("step").over(order).alias("common"), (F.lead("start").over(order) - 1).alias("end")).where("common > 0")
+    # Between two steps only cutting changes the similarity, and it is highest at one of the ends.
+    windows = common.select(*pair, "common", F.explode(F.array("start", "end")).alias("start"))
+    windows = windows.withColumn("first_word", F.greatest("start", F.lit(0))).withColumn("n_words", F.expr("least(start + length, n_doc) - first_word"))
+    alike = windows.withColumn("similarity", F.expr("common / (places + n_words - size + 1 - common)")).where(F.col("similarity") >= similarity)
+    best = alike.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("w"))
+    return best.select("doc_id", "item_id", (-F.col("w.back")).alias("first_word"), F.col("w.n_words").alias("n_words"), F.col("w.similarity").alias("similarity"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:

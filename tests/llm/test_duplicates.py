@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,34 @@ def test_benchmark_passages(spark):
     assert sorted(r.doc_id for r in drop_contaminated(_docs(spark, rows[:-1]), benchmark).select("doc_id").collect()) == [1, 4, 5, 6]
     assert benchmark_passages(_docs(spark, []), benchmark).count() == 0
     assert benchmark_passages(_docs(spark, rows), benchmark.where(F.lit(False))).count() == 0
+
+
+def _best_window(words, item, similarity=0.8):
+    """(first_word, n_words, similarity) of the best window, trying every start."""
+    grams = lambda w: Counter(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4)))
+    wanted, best = grams(item), None
+    for start in range(1 - len(item), len(words)):
+        window = words[max(0, start) : start + len(item)]
+        have = grams(window)
+        alike = (sum((have & wanted).values()) / sum((have | wanted).values()), -max(0, start), len(window))
+        best = max(best or alike, alike)
+    return (-best[1], best[2], best[0]) if best and best[0] >= similarity else None
+
+
+def test_benchmark_passages_at_the_edges_match_brute_force(spark):
+    dice = random.Random(11)
+    draw = lambda n, of=900: [f"w{dice.randrange(of)}" for _ in range(n)]
+    items = {1: draw(50), 2: draw(59), 3: draw(14), 4: draw(7), 5: draw(3), 6: draw(40, 2), 7: draw(200)}
+    texts = [items[1][:-1], items[1][:25] + items[1][26:], draw(80) + items[1][:-4], items[1][5:] + draw(80), items[2][:9] + ["x", "y"] + items[2][11:], items[7][100:] + items[7][:100]]
+    for item in items.values():
+        for _ in range(25):
+            part = item[dice.choice([0, 0, 1, 3, 8]) : len(item) - dice.choice([0, 0, 1, 3, 8])]
+            for _ in range(dice.randrange(3)):
+                at = dice.randrange(len(part) + 1)
+                part = part[:at] + draw(dice.randrange(2)) + part[at + dice.randrange(2) :]
+            texts.append(draw(dice.choice([0, 0, 30])) + part + draw(dice.choice([0, 0, 30])))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = benchmark_passages(_docs(spark, [(k, " ".join(t)) for k, t in enumerate(texts)]), benchmark).collect()
+    expected = {(k, i): best for k, t in enumerate(texts) for i, item in items.items() if (best := _best_window(t, item))}
+    assert {(k, 1) for k in range(4)} | {(4, 2), (5, 7)} <= set(expected)
+    assert {(r.doc_id, r.item_id): (r.first_word, r.n_words, r.similarity) for r in found} == expected
