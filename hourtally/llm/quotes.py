@@ -1,10 +1,12 @@
 """Reply-ordered conversations from messages that quote each other.
 
 A line starting with ``>`` marks is a quotation, nested as deep as it has
-marks.  Neighbouring lines of one depth form a passage.  Passages are hashed
-after normalising case, punctuation and spaces, and quoted passages are joined
-to the earliest message of the same conversation that has the passage as its
-own words.  A message replies to the message it quotes at the lowest depth.
+marks.  Neighbouring lines of one depth form a passage.  Passages, their lines
+and their sentences are hashed after normalising case, punctuation and spaces.
+A quoted passage is linked to the earlier message of the same conversation
+whose own words have the whole passage, else to the one that has most of its
+lines or sentences, so quotations in part and answers between quoted lines are
+linked too.  A message replies to the message it quotes at the lowest depth.
 Following replies back to their start gives the threads of a conversation.
 """
 
@@ -16,14 +18,40 @@ from hourtally.plans.workspace import checkpoint_root
 MARKS = r"^(?:[ \t]*>)+[ \t]?"
 # Turns counted together when a thread's messages are numbered.
 TURNS_PER_BLOCK = 1024
+# Part of a quotation's letters that a message must have to count as its source.
+LEAST_SHARE = 0.5
+# Place of the whole passage among its parts.
+WHOLE = 0
 
 
-def _passage_hash(text: Column) -> Column:
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")))
+def _normal(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def _parts(passages: DataFrame, *keys: str) -> DataFrame:
+    """(keys, kind, hash, letters) of each passage as a whole, of its lines and of its sentences."""
+    sentences = F.split(F.regexp_replace("body", r"\s+", " "), r"(?<=[.!?…。！？]) ?(?=[^.!?…。！？])")
+    texts = F.array(F.array("body"), F.split("body", "\n"), sentences)
+    parts = passages.select(*keys, F.posexplode(texts).alias("kind", "texts")).select(*keys, "kind", F.explode("texts").alias("part"))
+    parts = parts.select(*keys, "kind", _normal(F.col("part")).alias("part")).where("part != ''")
+    return parts.select(*keys, "kind", F.xxhash64("part").alias("hash"), F.length("part").alias("letters"))
+
+
+def _sources(passages: DataFrame) -> DataFrame:
+    """(message, passage, source): the earlier turn that each quoted passage comes from, if there is one."""
+    own = _parts(passages.where("depth = 0"), "conv_id", "turn").select("conv_id", "kind", "hash", F.col("turn").alias("source")).distinct()
+    quoted = _parts(passages.where("depth > 0"), "message", "passage", "conv_id", "turn")
+    sizes = quoted.groupBy("message", "passage", "kind").agg(F.sum("letters").alias("all_letters"))
+    found = quoted.join(own, ["conv_id", "kind", "hash"]).where("source < turn").groupBy("message", "passage", "kind", "source").agg(F.sum("letters").alias("letters"))
+    shares = found.join(sizes, ["message", "passage", "kind"]).groupBy("message", "passage", "source").agg(
+        F.max(F.col("kind") == WHOLE).alias("whole"), F.max(F.col("letters") / F.col("all_letters")).alias("share")
+    )
+    best = F.max(F.struct("whole", "share", (-F.col("source")).alias("back"), "source"))
+    return shares.where(F.col("share") >= LEAST_SHARE).groupBy("message", "passage").agg(best.alias("best")).select("message", "passage", "best.source")
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """(message, conv_id, turn, depth, first_line, body) of every passage that has words."""
+    """(message, conv_id, turn, passage, depth, first_line, body) of every passage that has words."""
     lines = messages.select("message", "conv_id", "turn", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("at", "line"))
     marks = F.regexp_extract("line", MARKS, 0)
     lines = lines.select("message", "conv_id", "turn", "at", F.length(F.regexp_replace(marks, "[^>]", "")).alias("depth"), F.regexp_replace("line", MARKS, "").alias("body"))
@@ -31,23 +59,25 @@ def _passages(messages: DataFrame) -> DataFrame:
     starts = lines.withColumn("new", F.coalesce((F.lag("depth").over(order) != F.col("depth")).cast("int"), F.lit(1)))
     numbered = starts.withColumn("passage", F.sum("new").over(order))
     whole = numbered.groupBy("message", "conv_id", "turn", "passage", "depth").agg(F.sort_array(F.collect_list(F.struct("at", "body"))).alias("lines"))
-    return whole.select("message", "conv_id", "turn", "depth", F.col("lines")[0]["at"].alias("first_line"), F.array_join("lines.body", "\n").alias("body")).where(
+    return whole.select("message", "conv_id", "turn", "passage", "depth", F.col("lines")[0]["at"].alias("first_line"), F.array_join("lines.body", "\n").alias("body")).where(
         F.col("body").rlike(r"[\p{L}\p{N}]")
     )
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """(conv_id, turn, root, depth) by doubling the distance that is followed back each time."""
+    """(conv_id, turn, root, depth) by doubling the distance that is followed back each time.
+
+    Turns that have reached the start of their thread are not followed again.
+    """
     state = replies.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("root"), F.col("reply_to").isNotNull().cast("long").alias("depth"))
-    state = state.checkpoint()
-    while True:
+    state = state.withColumn("open", F.col("depth") > 0).checkpoint()
+    while not state.where("open").isEmpty():
         up = state.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
-        after = state.join(up, ["conv_id", "root"]).select(
-            "conv_id", "turn", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")
-        ).checkpoint()
-        state = after.select("conv_id", "turn", "root", "depth")
-        if after.where("moved").isEmpty():
-            return state
+        moved = state.where("open").join(up, ["conv_id", "root"]).select(
+            "conv_id", "turn", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("open")
+        )
+        state = state.where("not open").unionByName(moved).checkpoint()
+    return state.drop("open")
 
 
 def link_quotations(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
@@ -57,8 +87,9 @@ def link_quotations(messages: DataFrame, conv_col: str = "conv_id", turn_col: st
     starts the thread, ``position`` counts its messages from 0 so that a reply
     follows what it answers, and ``depth`` counts the replies back to the start.
     Rows that repeat all four values are one message; several messages with one
-    turn share its place in the thread.  A quotation that no earlier turn of
-    the conversation contains stays unlinked.  NULL text is empty.  Messages
+    turn share its place in the thread.  A quotation stays unlinked if no earlier
+    turn of the conversation has at least half of it, in whole lines or in whole
+    sentences.  Of equally good sources the earliest counts.  NULL text is empty.  Messages
     with a NULL conversation or turn are left out, as they have no place.
     """
     checkpoint_root(messages.sparkSession)
@@ -66,11 +97,10 @@ def link_quotations(messages: DataFrame, conv_col: str = "conv_id", turn_col: st
         F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     ).where("conv_id is not null and turn is not null").distinct()
     rows = rows.withColumn("message", F.xxhash64("conv_id", "turn", "role", "text")).checkpoint()
-    passages = _passages(rows).withColumn("hash", _passage_hash(F.col("body"))).checkpoint()
-    originals = passages.where("depth = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    quoted = passages.where("depth > 0").select("message", "conv_id", "turn", "depth", "hash").join(originals, ["conv_id", "hash"], "left")
-    earlier = F.when(F.col("source") < F.col("turn"), F.struct((-F.col("depth")).alias("d"), F.col("source")))
-    quotes = quoted.groupBy("message").agg(F.max(earlier).alias("to"), F.count("*").alias("n_quoted"), F.count(earlier).alias("n_linked"))
+    passages = _passages(rows).checkpoint()
+    quoted = passages.where("depth > 0").select("message", "passage", "depth").join(_sources(passages), ["message", "passage"], "left")
+    linked = F.when(F.col("source").isNotNull(), F.struct((-F.col("depth")).alias("d"), F.col("source")))
+    quotes = quoted.groupBy("message").agg(F.max(linked).alias("to"), F.count("*").alias("n_quoted"), F.count(linked).alias("n_linked"))
     own = passages.where("depth = 0").groupBy("message").agg(F.sort_array(F.collect_list(F.struct("first_line", "body"))).alias("own"))
     linked = rows.drop("text").join(quotes, "message", "left").join(own, "message", "left").select(
         "conv_id", "turn", "role", "message", F.coalesce(F.array_join("own.body", "\n"), F.lit("")).alias("text"),

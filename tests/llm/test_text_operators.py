@@ -108,6 +108,21 @@ def test_quotations(spark):
     assert (found[1, 2].text, found[1, 2].n_quoted, found[1, 2].n_linked, found[1, 4].n_linked, found[2, 0].text) == ("Fine.", 2, 2, 0, "")
 
 
+def test_quotations_in_part(spark):
+    # Chat turns made up for the test.
+    first = "Hello all.\nThe boat leaves at nine. Bring a coat.\nWho cooks?\nThanks."
+    rows = [
+        (1, 0, "a", first), (1, 1, "b", "Hello all.\nI sold the car.\nThanks."),
+        (1, 2, "c", "> Who cooks?\nI do."), (1, 3, "d", "> The boat leaves\n> at nine.\nToo early."),
+        (1, 4, "e", "> Hello all.\n> I sold the car.\n\n> Thanks.\nTo whom?"), (1, 5, "f", "> Hello all.\n> The boat leaves at nine. Bring a coat.\nYes.\n> Who cooks?\nNot me."),
+        (1, 6, "g", "> Hello all.\n> These words come from somewhere else entirely.\nWhat?"),
+    ]
+    found = {r.turn: r for r in quotes.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert [found[k].n_linked for k in range(7)] == [0, 0, 1, 1, 2, 2, 0]
+    assert [found[k].reply_to for k in (0, 1, 2, 3, 5, 6)] == [None, None, 0, 0, 0, None]
+    assert found[4].reply_to == 1
+
+
 def _archive(version, pages):
     """An ARC archive made up for the test."""
     tail = b"" if version == 1 else b" 200 - - 0 x.arc"
