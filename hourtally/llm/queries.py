@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourtally.llm import decontaminate, exact_duplicates, language_model, near_duplicates, packing, quality, sharding, url_reputation
+from hourtally.llm import decontaminate, exact_duplicates, fuzzy_duplicates, language_model, near_duplicates, packing, quality, sharding, url_reputation
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
@@ -31,6 +31,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
 
 
+def fuzzy_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose fingerprints differ in two bits or fewer, as components."""
+    return fuzzy_duplicates.fuzzy_duplicates(_table(spark, data_dir, "documents"))
+
+
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal texts, of which the row with the largest id stays."""
     return exact_duplicates.exact_duplicates(_table(spark, data_dir, "documents"), keep="largest")
