@@ -150,14 +150,14 @@ def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str) ->
     """Write the pages of all ARC archives in ``arc_folder`` as gzipped WARC archives in ``warc_folder`` (new).
 
     Of captures with equal payloads of at least ``REVISIT_BYTES`` the one with
-    the latest date stays whole, among equal dates the last by archive and
-    place.  An archive cut off inside a record stops the job.
+    the latest date stays whole, among equal dates the last by address, archive
+    and place.  An archive cut off inside a record stops the job.
     """
     checkpoint_root(spark)
     archives = spark.read.format("binaryFile").load(arc_folder).select("path", "content")
     index = archives.mapInArrow(_index, "path string, number long, date string, url string, digest binary, n_bytes long").checkpoint()
     large = index.where(F.col("n_bytes") >= REVISIT_BYTES)
-    groups = large.groupBy("digest", "n_bytes").agg(F.max(F.struct("date", "path", "number", "url")).alias("whole"), F.count("*").alias("n")).where("n > 1")
+    groups = large.groupBy("digest", "n_bytes").agg(F.max(F.struct("date", "url", "path", "number")).alias("whole"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(groups, ["digest", "n_bytes"]).where("path <> whole.path or number <> whole.number")
     by_archive = revisits.groupBy("path").agg(F.collect_list(F.struct("number", F.col("whole.url").alias("url"), F.col("whole.date").alias("date"))).alias("revisits"))
     records = archives.join(by_archive, "path", "left").select("content", "revisits").mapInArrow(_convert, "record binary")
@@ -176,14 +176,14 @@ def _described(batches):
                         raise ValueError(f"payload of {headers['warc-record-id']} does not match its digest")
                     yield (
                         headers["warc-record-id"], headers["warc-type"], headers["warc-target-uri"], headers["warc-date"],
-                        int(headers["warc-payload-length"]) if revisit else len(body), digest, headers.get("warc-refers-to"), headers.get("warc-refers-to-date"),
+                        int(headers["warc-payload-length"]) if revisit else len(body), digest, headers.get("warc-refers-to"), headers.get("warc-refers-to-date"), headers.get("warc-refers-to-target-uri"),
                     )
 
-    names = ["record_id", "record_type", "url", "date", "payload_bytes", "payload_digest", "refers_to", "refers_to_date"]
-    return _batched(rows(), names, [pa.string()] * 4 + [pa.int64()] + [pa.string()] * 3, lambda r: 400)
+    names = ["record_id", "record_type", "url", "date", "payload_bytes", "payload_digest", "refers_to", "refers_to_date", "refers_to_url"]
+    return _batched(rows(), names, [pa.string()] * 4 + [pa.int64()] + [pa.string()] * 4, lambda r: 400)
 
 
 def read_archives(spark: SparkSession, warc_folder: str) -> DataFrame:
     """One row per record of the WARC archives in a folder, with payloads checked against their digests."""
-    schema = "record_id string, record_type string, url string, date string, payload_bytes long, payload_digest string, refers_to string, refers_to_date string"
+    schema = "record_id string, record_type string, url string, date string, payload_bytes long, payload_digest string, refers_to string, refers_to_date string, refers_to_url string"
     return spark.read.format("binaryFile").load(warc_folder).select("content").mapInArrow(_described, schema)

@@ -19,12 +19,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtally.llm.components import connected_components
-from hourtally.llm.words import mix, shingle_set
-from hourtally.plans.workspace import checkpoint_root
+from hourtally.llm.storage import stored
+from hourtally.llm.words import ASCII_LOWER, forget_words, mix, shingle_set
 
 # Minima per band, and the largest chance that a pair exactly at the threshold shares no band.
 BAND_ROWS = 6
@@ -34,11 +35,12 @@ HASH_BLOCK = 32_768
 # Counters, shared by hash, that tell rare shingles from common ones.
 RARITY_COUNTERS = 1 << 20
 COUNTERS_PER_BLOCK = 1 << 14
-# Bits, shared by hash, that tell tasks which texts may be needed for comparisons.
-MEMBER_BITS = 1 << 23
+# Bits, shared by hash, that tell tasks which texts may be needed for comparisons:
+# so many for each needed text, up to a table of 32 MB.
+BITS_PER_MEMBER = 8
+MOST_MEMBER_BITS = 1 << 28
 BITS_PER_BLOCK = 1 << 17
-# A group with at most so many undecided pairs per member has them compared at once;
-# so have all groups once their pairs together are no more than that for each document.
+# A group with at most so many undecided pairs per member has them compared at once.
 PAIRS_PER_MEMBER = 16
 
 
@@ -91,17 +93,13 @@ def _sketcher(shingle_words: int, bands: int):
                 ],
                 ["doc_id", "n_shingles", "set_digest", "bands"],
             )
+        forget_words()
 
     return sketch
 
 
-def _member_slots(ids: pa.Array) -> np.ndarray:
-    return (mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(MEMBER_BITS)).astype(np.int64)
-
-
-def _slots(batches):
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array(_member_slots(batch.column("doc_id")), pa.int32())], ["slot"])
+def _member_slots(ids: pa.Array, bits: int) -> np.ndarray:
+    return (mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(bits)).astype(np.int64)
 
 
 def _packed_bits(table: pa.Table) -> pa.Table:
@@ -113,38 +111,51 @@ def _packed_bits(table: pa.Table) -> pa.Table:
 def _texts_of(texts: DataFrame, needed: DataFrame) -> DataFrame:
     """The texts with a needed ``doc_id``, of which most others are left out before the shuffle.
 
-    The tasks hold a bit table of fixed size; texts that only share a bit with a
+    The tasks hold a bit table of bounded size; texts that only share a bit with a
     needed one are removed by the join that follows.
     """
-    blocks = needed.mapInArrow(_slots, "slot int").distinct().withColumn("block", F.expr(f"slot div {BITS_PER_BLOCK}").cast("int"))
-    table = np.zeros((MEMBER_BITS // BITS_PER_BLOCK, BITS_PER_BLOCK), bool)
-    for row in blocks.groupBy("block").applyInArrow(_packed_bits, "block int, bits binary").collect():
-        table[row["block"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8)).astype(bool)
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(table.ravel()))
+    wanted = max(BITS_PER_BLOCK, BITS_PER_MEMBER * needed.count())
+    size = min(MOST_MEMBER_BITS, 1 << (wanted - 1).bit_length())
+
+    def slots(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_member_slots(batch.column("doc_id"), size), pa.int32())], ["slot"])
+
+    blocks = needed.mapInArrow(slots, "slot int").distinct().withColumn("block", F.expr(f"slot div {BITS_PER_BLOCK}").cast("int"))
+    table = np.zeros((size // BITS_PER_BLOCK, BITS_PER_BLOCK // 8), np.uint8)
+    for row in blocks.groupBy("block").applyInArrow(_packed_bits, "block int, bits binary").toLocalIterator():
+        table[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(table.ravel())
 
     def possible(batches):
         for batch in batches:
-            slots = _member_slots(batch.column("doc_id"))
+            slots = _member_slots(batch.column("doc_id"), size)
             yield batch.filter(pa.array((shared.value[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)))
 
     found = texts.where("doc_id is not null").mapInArrow(possible, "doc_id long, text binary")
     return found.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
-def _sets(shingle_words: int):
-    def build(batches):
-        for batch in batches:
-            sets = [shingle_set(t, shingle_words).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+def _packed_words(batches):
+    """Texts as compressed words: much smaller than their sets of shingles, which follow from them."""
+    packer = zstandard.ZstdCompressor()
+    for batch in batches:
+        packed = [packer.compress(b" ".join((t or b"").translate(ASCII_LOWER).split())) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "words"])
 
-    return build
 
+def _count_shingles(shingle_words: int):
+    def count(batches):
+        unpack, counts = zstandard.ZstdDecompressor().decompress, np.zeros(RARITY_COUNTERS, np.int64)
+        for batch in batches:
+            for words in batch.column("words").to_pylist():
+                # A set holds a shingle once, but two shingles can share a counter.
+                np.add.at(counts, shingle_set(unpack(words), shingle_words) % np.uint64(RARITY_COUNTERS), 1)
+        forget_words()
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
 
-def _count_shingles(batches):
-    for batch in batches:
-        joined = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
-        slots, counts = np.unique(joined % np.uint64(RARITY_COUNTERS), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts)], ["slot", "n"])
+    return count
 
 
 def _packed(table: pa.Table) -> pa.Table:
@@ -154,9 +165,9 @@ def _packed(table: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array([table["block"][0].as_py()], pa.int32()), "counters": pa.array([counters.tobytes()], pa.binary())})
 
 
-def _rarity(sets: DataFrame) -> np.ndarray:
+def _rarity(texts: DataFrame, shingle_words: int) -> np.ndarray:
     """How often shingles of each hash slot occur: a table of fixed size, used only to order shingles."""
-    counts = sets.mapInArrow(_count_shingles, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(_count_shingles(shingle_words), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     blocks = counts.withColumn("block", F.expr(f"slot div {COUNTERS_PER_BLOCK}").cast("int")).groupBy("block").applyInArrow(_packed, "block int, counters binary")
     table = np.zeros((RARITY_COUNTERS // COUNTERS_PER_BLOCK, COUNTERS_PER_BLOCK), np.int32)
     for row in blocks.collect():
@@ -164,7 +175,7 @@ def _rarity(sets: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def _compare(percent: int, rarity):
+def _compare(shingle_words: int, percent: int, rarity):
     """Whether each (pivot, doc) is a link, and the shingles by which the doc regroups.
 
     A link to any other member needs a known number of shared shingles outside
@@ -173,10 +184,13 @@ def _compare(percent: int, rarity):
     """
 
     def check(batches):
+        unpack, pivot, p = zstandard.ZstdDecompressor().decompress, None, None
         for batch in batches:
             linked, keys = [], []
-            for p, x in zip(batch.column("pivot_set").to_pylist(), batch.column("doc_set").to_pylist(), strict=True):
-                p, x = np.frombuffer(p, np.uint64), np.frombuffer(x, np.uint64)
+            for k, (pivot_id, words) in enumerate(zip(batch.column("pivot").to_pylist(), batch.column("doc_words").to_pylist(), strict=True)):
+                if pivot_id != pivot:
+                    pivot, p = pivot_id, shingle_set(unpack(batch.column("pivot_words")[k].as_py()), shingle_words)
+                x = shingle_set(unpack(words), shingle_words)
                 extra = np.setdiff1d(x, p, assume_unique=True)
                 shared = len(x) - len(extra)
                 needed = -(-percent * (len(p) + len(x)) // (100 + percent))
@@ -187,17 +201,17 @@ def _compare(percent: int, rarity):
                 [batch.column("pivot"), batch.column("doc_id"), pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
                 ["pivot", "doc_id", "linked", "keys"],
             )
+        forget_words()
 
     return check
 
 
-def _checked(pairs: DataFrame, sets: DataFrame, compare) -> DataFrame:
+def _checked(pairs: DataFrame, texts: DataFrame, compare) -> DataFrame:
     """Each (pivot, doc_id) with ``linked`` and the ``keys`` by which the document regroups."""
-    pivot_sets = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_set"))
-    doc_sets = sets.withColumnRenamed("shingles", "doc_set")
-    return pairs.distinct().join(pivot_sets, "pivot").join(doc_sets, "doc_id").mapInArrow(
-        compare, "pivot long, doc_id long, linked boolean, keys array<long>"
-    ).checkpoint()
+    pivots = texts.select(F.col("doc_id").alias("pivot"), F.col("words").alias("pivot_words"))
+    # The pivots come last, so that the pairs of one pivot mostly follow each other.
+    compared = pairs.distinct().join(texts.withColumnRenamed("words", "doc_words"), "doc_id").join(pivots, "pivot")
+    return stored(compared.mapInArrow(compare, "pivot long, doc_id long, linked boolean, keys array<long>"), "compared")
 
 
 def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +229,7 @@ def _joined(parts: DataFrame | None, checked: DataFrame) -> DataFrame:
     links = checked.where("linked").select("pivot", "doc_id")
     if parts is not None:
         links = links.union(parts.select("node", "component"))
-    return connected_components(links, "pivot", "doc_id")
+    return stored(connected_components(links, "pivot", "doc_id"), "parts")
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
@@ -228,12 +242,12 @@ def _first_pairs(members: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, parts: DataFrame) -> DataFrame:
     """Members of groups that still hold more than one component, with the number of such pairs."""
     known = members.join(parts, F.col("doc_id") == F.col("node"), "left")
-    known = known.select("grp", "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")).checkpoint()
+    known = stored(known.select("grp", "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")), "groups")
     sizes = known.groupBy("grp", "key", "part").agg(F.count("*").alias("n")).groupBy("grp", "key").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")
     )
     sizes = sizes.selectExpr("grp", "key", "n", "(n * n - same) div 2 as open_pairs").where("open_pairs > 0")
-    return known.join(sizes, ["grp", "key"]).checkpoint()
+    return stored(known.join(sizes, ["grp", "key"]), "open-groups")
 
 
 def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -244,25 +258,27 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percen
     One comparison for each document comes first and joins many copies; groups
     that then lie in one component need no more.
     """
-    sets = _texts_of(texts, members.select("doc_id").distinct()).mapInArrow(_sets(shingle_words), "doc_id long, shingles binary").checkpoint()
-    compare = _compare(percent, texts.sparkSession.sparkContext.broadcast(_rarity(sets)))
-    most_pairs = PAIRS_PER_MEMBER * sets.count()
-    parts = _joined(None, _checked(_first_pairs(members), sets, compare))
+    needed = members.select("doc_id").distinct()
+    words = stored(_texts_of(texts, needed).mapInArrow(_packed_words, "doc_id long, words binary"), "words")
+    compare = _compare(shingle_words, percent, texts.sparkSession.sparkContext.broadcast(_rarity(words, shingle_words)))
+    parts = _joined(None, _checked(_first_pairs(members), words, compare))
     while True:
         # Only pairs in different components can still matter.
         open_members = _unsettled(members, parts)
-        open_pairs = open_members.agg(F.sum(F.col("open_pairs") / F.col("n"))).first()[0] or 0
-        if open_pairs <= most_pairs:
-            return _joined(parts, _checked(_open_pairs(open_members, percent), sets, compare)) if open_pairs else parts
-        easy = _open_pairs(open_members.where(F.col("open_pairs") <= PAIRS_PER_MEMBER * F.col("n")), percent)
-        hard = open_members.where(F.col("open_pairs") > PAIRS_PER_MEMBER * F.col("n"))
+        few = F.col("open_pairs") <= PAIRS_PER_MEMBER * F.col("n")
+        kinds = {r["few"] for r in open_members.select(few.alias("few")).distinct().collect()}
+        if not kinds:
+            return parts
+        easy = _open_pairs(open_members.where(few), percent)
+        if kinds == {True}:
+            return _joined(parts, _checked(easy, words, compare))
+        hard = open_members.where(~few)
         pivots = hard.groupBy("grp", "key").agg(F.min(F.struct("n_shingles", "doc_id")).alias("p"))
         pivots = pivots.select("grp", "key", F.col("p.doc_id").alias("pivot"))
         # Keys of one group that lead to the same pivot are settled together.
-        stars = hard.join(pivots, ["grp", "key"]).where("doc_id <> pivot").select(
-            F.xxhash64("grp", "pivot").alias("grp"), "pivot", "doc_id", "n_shingles"
-        ).distinct().checkpoint()
-        checked = _checked(stars.select("pivot", "doc_id").union(easy), sets, compare)
+        stars = hard.join(pivots, ["grp", "key"]).where("doc_id <> pivot").select(F.xxhash64("grp", "pivot").alias("grp"), "pivot", "doc_id", "n_shingles")
+        stars = stored(stars.distinct(), "stars")
+        checked = _checked(stars.select("pivot", "doc_id").union(easy), words, compare)
         parts = _joined(parts, checked)
         regrouped = stars.join(checked, ["pivot", "doc_id"]).select("grp", F.explode("keys").alias("key"), "doc_id", "n_shingles")
         common = regrouped.groupBy("grp", "key").agg(F.count("*").alias("n")).where("n > 1").select("grp", "key")
@@ -280,18 +296,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one shingle.  Rows with a NULL id are returned unlinked and kept.  Other
     columns are ignored, whatever their names; an empty table gives no rows.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    sketches = texts.mapInArrow(
-        _sketcher(shingle_words, band_count(percent / 100)), "doc_id long, n_shingles long, set_digest binary, bands array<long>"
-    ).checkpoint()
+    sketcher = _sketcher(shingle_words, band_count(percent / 100))
+    sketches = stored(texts.mapInArrow(sketcher, "doc_id long, n_shingles long, set_digest binary, bands array<long>"), "sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = usable.groupBy("set_digest").agg(F.min("doc_id").alias("class_id")).checkpoint()
+    classes = stored(usable.groupBy("set_digest").agg(F.min("doc_id").alias("class_id")), "classes")
     chosen = usable.join(classes.select("set_digest", F.col("class_id").alias("doc_id")), ["set_digest", "doc_id"], "left_semi")
     entries = chosen.select(F.explode("bands").alias("key"), "doc_id")
     common = entries.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
     members = entries.join(common, "key", "left_semi").join(chosen.select("doc_id", "n_shingles").distinct(), "doc_id")
-    members = members.select(F.lit(0).cast("long").alias("grp"), "key", "doc_id", "n_shingles").checkpoint()
+    members = stored(members.select(F.lit(0).cast("long").alias("grp"), "key", "doc_id", "n_shingles"), "members")
     parts = _components(texts, members, shingle_words, percent)
     found = classes.join(parts, F.col("class_id") == F.col("node"), "left").select(
         "set_digest", F.coalesce("component", "class_id").alias("found")

@@ -26,6 +26,8 @@ from hourtally.plans.workspace import checkpoint_root
 QUANTUM = 128
 # Quanta ranked in one task.
 QUANTA_PER_BIN = 50_000
+# Groups of sources whose last tokens are counted off by themselves.
+TAIL_GROUPS = 1024
 END_ID = 0
 
 
@@ -50,26 +52,32 @@ def _tokenised(path: str):
     return encode
 
 
-def _cut(with_ids: bool):
-    """Pieces of each document between the quantum borders of its queue."""
+def _cut(with_ids: bool, sequence_tokens: int):
+    """Pieces of each document between the quantum borders of its queue.
+
+    What a queue has left below a quantum is cut at the ends of sequences only;
+    ``at`` is then the place among the tokens of all sequences.
+    """
 
     def cut(batches):
         for batch in batches:
             rows = {name: [] for name in ("row", "start", "length", "ids_crc32", "quantum", "at", "ids")}
-            queue_starts = batch.column("queue_start").to_pylist()
-            for row, (first, n, ids) in enumerate(zip(queue_starts, batch.column("doc_tokens").to_pylist(), batch.column("ids").to_pylist(), strict=True)):
+            queues = [batch.column(c).to_pylist() for c in ("queue_start", "quanta", "tail_at", "doc_tokens", "ids")]
+            for row, (first, quanta, tail_at, n, ids) in enumerate(zip(*queues, strict=True)):
                 wide = np.frombuffer(ids, "<u4" if len(ids) == 4 * n else "<u2").astype("<u4").tobytes()
                 position = first
                 while position < first + n:
-                    length = min(QUANTUM - position % QUANTUM, first + n - position)
+                    past = position - quanta * QUANTUM
+                    at, room = (position % QUANTUM, QUANTUM) if past < 0 else (tail_at + past, sequence_tokens)
+                    length = min(room - at % room, first + n - position)
                     piece = wide[4 * (position - first) : 4 * (position - first + length)]
-                    for name, value in (("row", row), ("start", position - first), ("length", length), ("ids_crc32", zlib.crc32(piece)), ("quantum", position // QUANTUM), ("at", position % QUANTUM), ("ids", piece if with_ids else None)):
+                    for name, value in (("row", row), ("start", position - first), ("length", length), ("ids_crc32", zlib.crc32(piece)), ("quantum", min(position // QUANTUM, quanta)), ("at", at), ("ids", piece if with_ids else None)):
                         rows[name].append(value)
                     position += length
             take = pa.array(rows.pop("row"), pa.int64())
-            kept = [batch.column(c).take(take) for c in ("doc_id", "source", "doc_tokens", "quanta", "source_tokens")]
+            kept = [batch.column(c).take(take) for c in ("doc_id", "source", "doc_tokens", "quanta")]
             made = [pa.array(v, pa.binary() if k == "ids" else pa.int64()) for k, v in rows.items()]
-            yield pa.RecordBatch.from_arrays([*kept, *made], ["doc_id", "source", "doc_tokens", "quanta", "source_tokens", *rows])
+            yield pa.RecordBatch.from_arrays([*kept, *made], ["doc_id", "source", "doc_tokens", "quanta", *rows])
 
     return cut
 
@@ -96,12 +104,18 @@ def pack_documents(
     parts = parts.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     sources = stored.groupBy("source").agg(F.sum("doc_tokens").alias("source_tokens")).withColumn("quanta", F.expr(f"source_tokens div {QUANTUM}")).checkpoint()
     full = sources.agg(F.sum("quanta")).first()[0] or 0
+    # What a source has left below a quantum follows at the end, one source after another.
+    left = sources.select("source", F.pmod(F.xxhash64("source"), F.lit(TAIL_GROUPS)).alias("tails"), (F.col("source_tokens") - F.col("quanta") * QUANTUM).alias("left"))
+    before = lambda window: F.coalesce(F.sum("left").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = left.groupBy("tails").agg(F.sum("left").alias("left")).select("tails", before(Window.orderBy("tails")).alias("opened"))
+    tail_at = full * QUANTUM + F.col("opened") + before(Window.partitionBy("tails").orderBy("source"))
+    sources = sources.join(left.join(groups, "tails").select("source", tail_at.alias("tail_at")), "source")
     bins = full // QUANTA_PER_BIN + 1
     queued = stored.join(parts, ["source", "part"]).join(sources, "source").select(
-        "doc_id", "source", "doc_tokens", "quanta", "source_tokens", (F.col("before") + F.col("part_start")).alias("queue_start"), "ids"
+        "doc_id", "source", "doc_tokens", "quanta", "tail_at", (F.col("before") + F.col("part_start")).alias("queue_start"), "ids"
     )
     pieces = queued.mapInArrow(
-        _cut(with_ids), "doc_id long, source string, doc_tokens long, quanta long, source_tokens long, start long, length long, ids_crc32 long, quantum long, at long, ids binary"
+        _cut(with_ids, sequence_tokens), "doc_id long, source string, doc_tokens long, quanta long, start long, length long, ids_crc32 long, quantum long, at long, ids binary"
     )
     # Full quanta: the bin of the schedule, and the rank of the quantum within it.
     whole = pieces.where("quantum < quanta").withColumn("bin", F.expr(f"((2 * quantum + 1) * {bins}) div (2 * quanta)"))
@@ -113,12 +127,5 @@ def pack_documents(
     ranked = whole.withColumn("inside", F.dense_rank().over(moment) - 1).join(starts, "bin").withColumn("rank", F.col("base") + F.col("inside"))
     names = ["doc_id", "source", "start", "length", "ids_crc32", "doc_tokens"]
     filled = ranked.select(*names, F.expr(f"rank div {slots}").alias("sequence_id"), (F.col("rank") % slots * QUANTUM + F.col("at")).alias("offset"), "ids")
-    # What a source has left below a quantum follows at the end, one place per source.
-    rest = sources.withColumn("left", F.col("source_tokens") - F.col("quanta") * QUANTUM).where("left > 0")
-    rest = rest.withColumn("rank", F.row_number().over(Window.orderBy("source")) - 1 + full)
-    rest = rest.withColumn("sequence_id", F.expr(f"rank div {slots}"))
-    inside = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    opened = F.when(F.col("sequence_id") == full // slots, F.lit(full % slots * QUANTUM)).otherwise(0)
-    rest = rest.select("source", "sequence_id", (opened + F.coalesce(F.sum("left").over(inside), F.lit(0))).alias("base"))
-    tails = pieces.where("quantum = quanta").join(rest, "source").select(*names, "sequence_id", (F.col("base") + F.col("at")).alias("offset"), "ids")
+    tails = pieces.where("quantum = quanta").select(*names, F.expr(f"at div {sequence_tokens}").alias("sequence_id"), (F.col("at") % sequence_tokens).alias("offset"), "ids")
     return filled.unionByName(tails)

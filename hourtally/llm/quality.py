@@ -1,8 +1,8 @@
 """Text quality by logistic regression over hashed word n-grams.
 
-A text becomes a sparse vector: counts of its words, word shapes and pairs of
-neighbouring shapes, hashed into a fixed number of slots and scaled to length
-one.  A shape writes a word's letters as ``a`` or ``A`` and its digits as ``0``
+A text becomes a sparse vector: counts of its words, pairs of neighbouring
+words, word shapes and pairs of neighbouring shapes, hashed into a fixed number
+of slots and scaled to length one.  A shape writes a word's letters as ``a`` or ``A`` and its digits as ``0``
 and keeps other signs; a word that repeats the one before has a shape of its
 own.  The model is trained by follow-the-regularised-leader updates, one text
 at a time, on a bounded sample of labelled texts.  A score is one sparse dot
@@ -14,15 +14,15 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 18
-# Labelled texts used for training; they are read by one task.
-TRAINING_TEXTS = 16_000
-EPOCHS = 6
-LEARNING_RATE, SMOOTHING, L1, L2 = 0.3, 1.0, 0.02, 0.1
-REMEMBERED_WORDS = 400_000
+SLOTS = 1 << 20
+# Labelled texts used for training, and their bytes in all; they are read by one task.
+TRAINING_TEXTS, TRAINING_BYTES = 16_000, 128 << 20
+EPOCHS = 4
+LEARNING_RATE, SMOOTHING, L1, L2 = 0.6, 1.0, 0.01, 0.05
+REMEMBERED_WORDS = 200_000
 _SHAPES = bytes.maketrans(
     bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"), ord("z") + 1)) + bytes(range(ord("0"), ord("9") + 1)) + bytes(range(128, 256)),
     b"A" * 26 + b"a" * 26 + b"0" * 10 + b"a" * 128,
@@ -51,11 +51,11 @@ def text_vector(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     word, shape = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     if len(words) > 1:
         shape[1:][both[1:] == both[:-1]] = 7
-    pairs = (shape[:-1] * np.uint64(0x9E3779B1) + shape[1:] * np.uint64(0x85EBCA77)) >> np.uint64(7)
-    slots, counts = np.unique(np.concatenate([word, shape, pairs]) % np.uint64(SLOTS - 1) + np.uint64(1), return_counts=True)
+    pairs = [(x[:-1] * np.uint64(0x9E3779B1) + x[1:] * np.uint64(0x85EBCA77)) >> np.uint64(7) for x in (shape, word)]
+    slots, counts = np.unique(np.concatenate([word, shape, *pairs]) % np.uint64(SLOTS - 1) + np.uint64(1), return_counts=True)
     values = np.sqrt(counts)
     values /= max(1.0, np.sqrt((values * values).sum()))
-    return np.concatenate([[0], slots.astype(np.int64)]), np.concatenate([[1.0], values])
+    return np.concatenate([[0], slots]).astype(np.int32), np.concatenate([[1.0], values]).astype(np.float32)
 
 
 def _sigmoid(x: float) -> float:
@@ -73,11 +73,15 @@ def _train(batches):
             z[slots] += gradient - (np.sqrt(n[slots] + gradient**2) - np.sqrt(n[slots])) / LEARNING_RATE * current
             n[slots] += gradient**2
     weights[:] = shrunk(slice(None))
+    _FEATURES.clear()
     yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> np.ndarray:
-    """Weights learnt from at most ``TRAINING_TEXTS`` labelled documents, chosen by a hash of their ids.
+    """Weights learnt from a sample of the labelled documents, chosen by a hash of their ids.
+
+    The sample has at most ``TRAINING_TEXTS`` texts, and of these as many as fit
+    into ``TRAINING_BYTES`` one after another.
 
     ``labels`` has ``id_col`` and ``label_col`` (1 or 0; other rows are ignored).
     Without any labelled document all weights are zero and every score is 0.5.
@@ -85,8 +89,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"))
     chosen = F.broadcast(usable.orderBy(F.xxhash64("_id"), "label").limit(TRAINING_TEXTS))
     sample = docs.join(chosen, docs[id_col] == F.col("_id")).select("_id", F.col(text_col).cast("binary").alias("text"), "label")
-    sample = sample.orderBy(F.xxhash64("_id"), "label").limit(TRAINING_TEXTS).repartition(1).sortWithinPartitions(F.xxhash64("_id"), "label", "text")
-    return np.frombuffer(sample.select("text", "label").mapInArrow(_train, "weights binary").first()["weights"], np.float32)
+    order = [F.xxhash64("_id"), F.col("label"), F.xxhash64("text")]
+    sample = sample.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES).orderBy(*order).limit(TRAINING_TEXTS)
+    # The limit leaves one partition; the window and the training stay in it.
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("_order", "label", "_text").rowsBetween(Window.unboundedPreceding, 0))
+    sample = sample.select("text", "label", F.xxhash64("_id").alias("_order"), F.xxhash64("text").alias("_text"))
+    learnt = sample.withColumn("_size", size).where(F.col("_size") <= TRAINING_BYTES).select("text", "label").mapInArrow(_train, "weights binary").first()
+    return np.frombuffer(learnt["weights"], np.float32) if learnt else np.zeros(SLOTS, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,6 +109,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
                 slots, values = text_vector(text)
                 scores.append(float(_sigmoid(shared.value[slots] @ values)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+        _FEATURES.clear()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(score, f"doc_id {kind}, score double")

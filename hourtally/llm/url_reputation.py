@@ -57,15 +57,16 @@ def _with_domain(hosts: DataFrame) -> DataFrame:
     return hosts.withColumn("domain", domain).withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.?", ""))
 
 
-def _shrunk(joined: DataFrame, key: str) -> DataFrame:
+def _shrunk(joined: DataFrame, key: str, kept: tuple[str, ...] = ()) -> DataFrame:
     """(key, share, weight): posterior mean and weight of each key, given its parent's share as ``prior``."""
     spread = F.col("prior") * (1 - F.col("prior"))
     excess = F.sum(F.pow(F.col("good") - F.col("n") * F.col("prior"), 2) - F.col("n") * spread)
-    fit = joined.agg((excess / F.sum(F.col("n") * (F.col("n") - 1) * spread)).alias("correlation")).first()
+    # Without two outcomes for any key nothing tells the shares apart.
+    fit = joined.agg(F.try_divide(excess, F.sum(F.col("n") * (F.col("n") - 1) * spread)).alias("correlation")).first()
     correlation = min(max(fit["correlation"] or 0.0, 1e-4), 0.99)
     strength = 1 / correlation - 1
     weight = F.col("n") + strength
-    return joined.select(key, ((F.col("good") + strength * F.col("prior")) / weight).alias("share"), weight.alias("weight"))
+    return joined.select(*kept, key, ((F.col("good") + strength * F.col("prior")) / weight).alias("share"), weight.alias("weight"))
 
 
 def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     checkpoint_root(hosts.sparkSession)
     counted = outcomes.where("good is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
-    known = hosts.select("host").distinct().join(counted, "host", "left").na.fill(0, ["n", "good"])
+    asked = hosts.select("host").distinct().withColumn("asked", F.lit(True))
+    # Hosts that are not asked for still speak for their domain and suffix.
+    known = asked.join(counted, "host", "full").na.fill(0, ["n", "good"])
     known = _with_domain(known).checkpoint()
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     domains, suffixes = known.groupBy("domain", "suffix").agg(*sums), known.groupBy("suffix").agg(*sums)
@@ -85,7 +88,7 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     as_prior = lambda parents, parent: parents.select(parent, F.col("share").alias("prior"))
     by_suffix = _shrunk(suffixes.withColumn("prior", F.lit(base)), "suffix").checkpoint()
     by_domain = _shrunk(domains.join(as_prior(by_suffix, "suffix"), "suffix"), "domain").checkpoint()
-    by_host = _shrunk(known.join(as_prior(by_domain, "domain"), "domain"), "host")
+    by_host = _shrunk(known.join(as_prior(by_domain, "domain"), "domain"), "host", ("asked",)).where("asked")
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
     return by_host.select("host", "share", (F.col("share") - BOUND_DEVIATIONS * deviation).alias("bound"))
 

@@ -28,6 +28,11 @@ class WordHashes(dict):
 _HASHES = WordHashes()
 
 
+def forget_words() -> None:
+    """Free the remembered words; a task calls it at its end, as its worker may go on with other work."""
+    _HASHES.clear()
+
+
 def word_hashes(text: bytes | None) -> np.ndarray:
     """One unsigned 64-bit hash per word of the text, in order; NULL has none."""
     words = (text or b"").translate(ASCII_LOWER).split()

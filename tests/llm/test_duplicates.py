@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from hourtally.llm import near_duplicates as near_duplicates_module
 from hourtally.llm.decontaminate import benchmark_passages, drop_contaminated
 from hourtally.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from hourtally.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -58,6 +59,17 @@ def test_near_duplicates_match_brute_force(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _expected(rows, size, percent)
 
 
+def test_a_large_group_of_loosely_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "PAIRS_PER_MEMBER", 8)
+    dice = random.Random(9)
+    base = [f"w{k}" for k in range(150)]
+    rows = [(k, _edited(base, 3 + dice.randrange(9), dice)) for k in range(220)]
+    found = near_duplicates(_docs(spark, rows), shingle_words=5, percent=80).collect()
+    expected = _expected(rows, 5, 80)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
+    assert 20 < len({part for _, part, _ in expected.values()}) < 220
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(_docs(spark, [])).count() == 0
     kept = drop_near_duplicates(_docs(spark, [(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f")]))

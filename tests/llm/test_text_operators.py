@@ -43,6 +43,19 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(_docs(spark, []), VOCABULARY).count() == 0
 
 
+def test_packing_many_short_sources_leaves_little_padding(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('word ', cast(id % 60 as int)) as text", "concat('s', id) as source")
+    rows = packing.pack_documents(docs, VOCABULARY).collect()
+    used = defaultdict(list)
+    for r in rows:
+        used[r.sequence_id].append((r.offset, r.length))
+    for parts in used.values():
+        ends = [0, *np.cumsum([n for _, n in sorted(parts)]).tolist()]
+        assert [o for o, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 1024
+    tokens = sum(r.length for r in rows)
+    assert tokens == sum({r.doc_id: r.doc_tokens for r in rows}.values()) and tokens > 0.95 * 1024 * len(used)
+
+
 def test_sharding_keeps_every_row_and_moves_only_into_a_new_shard(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 7 = 0, null, repeat('x', cast(id % 50 as int))) as text")
     rows = sharding.shard_documents(docs, shards=5).collect()
