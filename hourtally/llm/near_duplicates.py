@@ -32,6 +32,8 @@ BAND_ROWS = 6
 MISS_CHANCE = 1e-7
 # Shingles hashed at once; their products stay in the processor's cache.
 HASH_BLOCK = 32_768
+# Texts whose sets a task holds at once.
+SKETCHED_TEXTS = 1000
 # Counters, shared by hash, that tell rare shingles from common ones.
 RARITY_COUNTERS = 1 << 20
 COUNTERS_PER_BLOCK = 1 << 14
@@ -74,7 +76,7 @@ def _sketcher(shingle_words: int, bands: int):
     offsets = draw.integers(0, 2**63, count, np.uint64)
 
     def sketch(batches):
-        for batch in batches:
+        for batch in (b.slice(k, SKETCHED_TEXTS) for b in batches for k in range(0, b.num_rows, SKETCHED_TEXTS)):
             sets = [shingle_set(t, shingle_words) for t in batch.column(1).to_pylist()]
             sizes = np.array([len(s) for s in sets], np.int64)
             full = np.flatnonzero(sizes)
@@ -139,7 +141,7 @@ def _texts_of(texts: DataFrame, needed: DataFrame) -> DataFrame:
 def _packed_words(batches):
     """Texts as compressed words: much smaller than their sets of shingles, which follow from them."""
     packer = zstandard.ZstdCompressor()
-    for batch in batches:
+    for batch in (b.slice(k, SKETCHED_TEXTS) for b in batches for k in range(0, b.num_rows, SKETCHED_TEXTS)):
         packed = [packer.compress(b" ".join((t or b"").translate(ASCII_LOWER).split())) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "words"])
 

@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourtally.llm.storage import stored
 from hourtally.llm.tokens import tokenizer
-from hourtally.plans.workspace import checkpoint_root
 
 # Tokens a source gives at a time; a sequence holds a whole number of quanta.
 QUANTUM = 128
@@ -95,23 +95,25 @@ def pack_documents(
     NULL text is empty, so the document is its closing id.  NULL is a source
     like any other.  Repeated rows are packed as often as they occur.
     """
-    checkpoint_root(docs.sparkSession)
     slots = sequence_tokens // QUANTUM
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
-    stored = rows.mapInArrow(_tokenised(tokenizer_path), "doc_id long, source string, part int, part_start long, doc_tokens long, ids binary").checkpoint()
-    parts = stored.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n"))
+    tokens = stored(rows.mapInArrow(_tokenised(tokenizer_path), "doc_id long, source string, part int, part_start long, doc_tokens long, ids binary"), "tokens")
+    parts = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    sources = stored.groupBy("source").agg(F.sum("doc_tokens").alias("source_tokens")).withColumn("quanta", F.expr(f"source_tokens div {QUANTUM}")).checkpoint()
+    sources = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("source_tokens")).withColumn("quanta", F.expr(f"source_tokens div {QUANTUM}"))
+    sources = stored(sources, "sources")
     full = sources.agg(F.sum("quanta")).first()[0] or 0
     # What a source has left below a quantum follows at the end, one source after another.
     left = sources.select("source", F.pmod(F.xxhash64("source"), F.lit(TAIL_GROUPS)).alias("tails"), (F.col("source_tokens") - F.col("quanta") * QUANTUM).alias("left"))
     before = lambda window: F.coalesce(F.sum("left").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     groups = left.groupBy("tails").agg(F.sum("left").alias("left")).select("tails", before(Window.orderBy("tails")).alias("opened"))
     tail_at = full * QUANTUM + F.col("opened") + before(Window.partitionBy("tails").orderBy("source"))
-    sources = sources.join(left.join(groups, "tails").select("source", tail_at.alias("tail_at")), "source")
+    tails = left.join(groups, "tails").select("source", tail_at.alias("tail_at"))
+    # Stored, so that the planner knows whether it is small enough to send to the tokens.
+    queues = stored(parts.join(sources, "source").join(tails, "source").select("source", "part", "before", "quanta", "tail_at"), "queues")
     bins = full // QUANTA_PER_BIN + 1
-    queued = stored.join(parts, ["source", "part"]).join(sources, "source").select(
+    queued = tokens.join(queues, ["source", "part"]).select(
         "doc_id", "source", "doc_tokens", "quanta", "tail_at", (F.col("before") + F.col("part_start")).alias("queue_start"), "ids"
     )
     pieces = queued.mapInArrow(
