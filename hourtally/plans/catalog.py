@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from hourtally.functions.hours import directory_hour_label, path_hour_parts
 from hourtally.functions.text import normalize_browser
-from hourtally.operators import analytics, components, models, runs, sort, validation
+from hourtally.operators import analytics, components, curation, models, runs, sort, validation
 from hourtally.operators import enrich as enrich_ops
 from hourtally.operators import filters, report, visitors
-from hourtally.plans import jobs, sinks
+from hourtally.plans import jobs, run_journal, sinks
 from hourtally.plans.workspace import fresh_folder
 from hourtally.sources import csv_lines, partitions, records
 from hourtally.sources.tables import read_table
@@ -102,7 +102,7 @@ def ragged_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wellformed_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed request lines; rejects are written to a side folder."""
-    accepted, rejected = csv_lines.wellformed_csv_scan(_lines(spark, data_dir))
+    accepted, rejected = csv_lines.stored_wellformed_scan(_lines(spark, data_dir), fresh_folder(spark, "scanned-lines"))
     rejected.write.parquet(fresh_folder(spark, "rejected-lines"))
     return accepted
 
@@ -162,15 +162,31 @@ def report_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_report(spark, out, "orc", with_folders=True)
 
 
+def _targets_under(root: str):
+    """Where an output folder lands under ``root``."""
+    return lambda output_dir: root + "/" + output_dir.split("://", 1)[-1].lstrip("/")
+
+
 def report_run_launch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the submitted runs; output folders land under a fresh root."""
     root = fresh_folder(spark, "run-outputs")
+    submitted = read_table(spark, data_dir, "report_runs")
+    return jobs.launch_report_runs(spark, submitted, _lines(spark, data_dir), _targets_under(root), outcomes_dir=root + "-outcomes")
 
-    def target_of(output_dir: str) -> str:
-        return root + "/" + output_dir.split("://", 1)[-1].lstrip("/")
 
-    submitted = read_table(spark, data_dir, "report_runs")
-    return jobs.launch_report_runs(spark, submitted, _lines(spark, data_dir), target_of, outcomes_dir=root + "-outcomes")
+def report_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out all submitted runs; whether each run's report was written, or why it failed."""
+    root = fresh_folder(spark, "run-outputs")
+    outcomes = jobs.run_outcomes(read_table(spark, data_dir, "report_runs"))
+    run_journal.carry_out_runs(spark, outcomes, _lines(spark, data_dir), _targets_under(root), root + "-journal")
+    return run_journal.read_journal(spark, outcomes, root + "-journal").select("run_id", "qtime", "outcome", "reason", "report_rows")
+
+
+def curated_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines as typed requests, one folder per hour; quarantined lines are written beside them."""
+    root = fresh_folder(spark, "curated")
+    curation.write_curated(spark, _lines(spark, data_dir), root + "/requests", root + "/quarantine")
+    return spark.read.parquet(root + "/requests").drop("dateUTC", "hourUTC")
 
 
 # ---------------------------------------------------------------------------

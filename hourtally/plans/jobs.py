@@ -9,21 +9,20 @@ folders reported as failed.
 """
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from hourtally.functions.hours import directory_hour_label
 from hourtally.operators.enrich import enrich
 from hourtally.operators.filters import kept_condition
 from hourtally.operators.report import hourly_report
 from hourtally.plans import fs, sinks
-from hourtally.sources.csv_lines import parse_lines, wellformed_csv_scan
+from hourtally.plans.run_journal import carry_out_runs, read_journal
+from hourtally.plans.workspace import fresh_folder
+from hourtally.schema import REPORT_COLUMNS
+from hourtally.sources.csv_lines import parse_lines, stored_wellformed_scan
 
 BrowserFn = Callable[[Column], Column]
 
@@ -34,10 +33,6 @@ SCRIPT_FORMATS = {
 }
 
 
-# Output folders of submitted runs written concurrently.
-PUBLISH_THREADS = 8
-
-
 @dataclass
 class ReportRun:
     """What a report job produced: the report, the hours it checked (or None), failures."""
@@ -113,7 +108,7 @@ def run_fast_hourly_report(
     Lines that are blank, have fewer than 16 fields or leave a quote open go
     to ``rejects_dir`` as (line_id, reason) and count in no report row.
     """
-    accepted, rejected = wellformed_csv_scan(lines, keep=["line_id", "dir"])
+    accepted, rejected = stored_wellformed_scan(lines, fresh_folder(spark, "scanned-lines"))
     rejected.write.mode("errorifexists").parquet(rejects_dir)
     report = report_from_parsed(accepted, directory_hour_label(F.col("dir")))
     known = fs.exists(spark, output_root)
@@ -224,8 +219,8 @@ def run_outcomes(runs: DataFrame) -> DataFrame:
         F.try_element_at(script_format, F.col("script")).alias("fmt"),
     )
     reason = (
-        F.when(F.col("qtime").isNull(), F.lit("no_valid_hour"))
-        .when(F.col("output_dir").isNull(), F.lit("missing_output_dir"))
+        F.when(F.col("qtime").isNull(), F.lit("invalid_hour"))
+        .when(F.col("output_dir").isNull(), F.lit("no_output_dir"))
         .when(F.col("fmt").isNull(), F.lit("unknown_script"))
     )
     return labelled.withColumn("failure", reason)
@@ -247,59 +242,36 @@ def launch_report_runs(
 ) -> DataFrame:
     """Carry out submitted runs and return the rows each output folder holds.
 
-    Each winning run reads the lines of its input folder, computes the report
-    with every row labelled by the run's hour, and replaces its output folder
-    (``target_of(output_dir)``) in the format its script names.  The join of
-    lines to winners is on the folder; the winners table is one row per
-    output folder, so adaptive execution broadcasts it when it is small and
-    falls back to a shuffle join when it is not.
+    Each run reads the lines of its input folder, computes the report with every
+    row labelled by the run's hour, and replaces its output folder
+    (``target_of(output_dir)``) in the format its script names; see
+    :func:`hourtally.plans.run_journal.carry_out_runs`.  The rows returned are
+    those of the latest run of each output folder.
 
     A run whose folder cannot be written is recorded in ``outcomes_dir`` as
     failed, with the reason, and the other runs go on.  Without
-    ``outcomes_dir`` the first such error is raised once all runs are done.
+    ``outcomes_dir`` such an error is raised once all runs are done.
     """
     outcomes = run_outcomes(runs)
     winners = winning_runs(outcomes)
-    selected = lines.select("dir", "line").join(
-        winners.withColumnRenamed("qtime", "run_qtime"), F.col("dir") == F.col("read_dir")
-    )
-    parsed = parse_lines(selected, ["output_dir", "run_id", "run_qtime"])
-    enriched = enrich(parsed.where(kept_condition()), F.col("run_qtime"), carry=("output_dir", "run_id"))
-    result = sinks.stable_report(hourly_report(enriched, extra_keys=("output_dir", "run_id")))
-
-    def publish(w) -> tuple | None:
-        rows = result.where((F.col("output_dir") == F.lit(w.output_dir)) & (F.col("run_id") == F.lit(w.run_id)))
-        target = target_of(w.output_dir)
-        try:
-            if w.fmt == "orc":
-                rows.select(*sinks.REPORT_COLUMNS).write.mode("overwrite").orc(target)
-            else:
-                sinks.report_text_lines(rows).write.mode("overwrite").text(target)
-        except (PySparkException, Py4JJavaError) as error:
-            return w.run_id, error
-        return None
-
-    # Each folder is a small job over the checkpointed result; several run at
-    # once so many runs do not queue behind each other.
-    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        errors = [e for e in pool.map(publish, winners.select("output_dir", "run_id", "fmt").collect()) if e]
-    unwritten = spark.createDataFrame(
-        [(run_id, f"write_failed: {str(error).strip().splitlines()[0]}") for run_id, error in errors],
-        StructType([runs.schema["run_id"], StructField("write_error", StringType())]),
-    )
+    journal = fresh_folder(spark, "run-journal")
+    reports = carry_out_runs(spark, outcomes, lines, target_of, journal)
+    recorded = read_journal(spark, outcomes, journal)
+    unwritten = recorded.where("reason = 'write_failed'")
     if outcomes_dir is None:
-        if errors:
-            raise errors[0][1]
+        first = unwritten.select("run_id", "error").first()
+        if first:
+            raise OSError(f"the report of run {first.run_id} was not written: {first.error}")
     else:
-        outcomes = outcomes.join(unwritten, "run_id", "left").withColumn("failure", F.coalesce("failure", "write_error"))
-        recorded = outcomes.join(winners.select("output_dir", F.col("run_id").alias("winner")), "output_dir", "left")
-        recorded.select(
+        replacing = winners.select("output_dir", F.col("run_id").alias("winner"))
+        placed = recorded.join(outcomes.select("run_id", "output_dir"), "run_id").join(replacing, "output_dir", "left")
+        succeeded = F.col("outcome") == "succeeded"
+        placed.select(
             "run_id",
             "output_dir",
-            F.when(F.col("failure").isNull(), F.lit("succeeded")).otherwise(F.lit("failed")).alias("status"),
-            "failure",
-            F.when(F.col("failure").isNull() & (F.col("winner") != F.col("run_id")), F.col("winner")).alias(
-                "replaced_by"
-            ),
-        ).write.mode("errorifexists").parquet(outcomes_dir)
-    return result.join(unwritten, "run_id", "left_anti").select(*result.columns) if errors else result
+            F.col("outcome").alias("status"),
+            F.concat_ws(": ", F.when(~succeeded, F.col("reason")), "error").alias("failure"),
+            F.when(succeeded & (F.col("winner") != F.col("run_id")), F.col("winner")).alias("replaced_by"),
+        ).withColumn("failure", F.nullif("failure", F.lit(""))).write.mode("errorifexists").parquet(outcomes_dir)
+    standing = winners.join(unwritten, "run_id", "left_anti").select("output_dir", "run_id", "read_dir")
+    return standing.join(reports, "read_dir").select("output_dir", "run_id", *REPORT_COLUMNS)

@@ -60,14 +60,31 @@ def wellformed_csv_scan(lines: DataFrame, keep: list[str] | None = None) -> tupl
     (``unclosed_quote`` before ``short``).
     """
     keep = keep or ["line_id", "dir"]
+    return _parted(_judged(lines, keep), keep)
+
+
+def stored_wellformed_scan(lines: DataFrame, folder: str, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """As :func:`wellformed_csv_scan`, for callers that use both results.
+
+    The parsed lines are first written to ``folder`` (new), rejects apart from
+    records, so each line is parsed once and each result reads only its own files.
+    """
+    keep = keep or ["line_id", "dir"]
+    judged = _judged(lines, keep)
+    judged.write.partitionBy("reason").parquet(folder)
+    return _parted(lines.sparkSession.read.schema(judged.schema).parquet(folder), keep)
+
+
+def _judged(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Parsed lines with the ``reason`` why they are not well formed, or NULL."""
     parsed = parse_lines(lines, keep if "line_id" in keep else ["line_id", *keep])
-    good = ~F.col("unclosed") & (F.col("n_fields") >= MIN_WELLFORMED_FIELDS)
-    accepted = parsed.where(good).select(*keep, *REQUEST_FIELDS)
-    rejected = parsed.where(~good).select(
-        "line_id",
-        F.when(F.col("unclosed"), F.lit("unclosed_quote")).otherwise(F.lit("short")).alias("reason"),
-    )
-    return accepted, rejected
+    reason = F.when(F.col("unclosed"), F.lit("unclosed_quote")).when(F.col("n_fields") < MIN_WELLFORMED_FIELDS, F.lit("short"))
+    return parsed.withColumn("reason", reason)
+
+
+def _parted(judged: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    accepted = judged.where("reason is null").select(*keep, *REQUEST_FIELDS)
+    return accepted, judged.where("reason is not null").select("line_id", "reason")
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
