@@ -242,9 +242,12 @@ def _first_pairs(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """Members of groups that still hold more than one component, with the number of such pairs."""
+    """Members of groups that still hold more than one component, with the number of such pairs.
+
+    Each row of ``members`` has its ``keys`` in the group; they are only set apart once its component is known.
+    """
     known = members.join(parts, F.col("doc_id") == F.col("node"), "left")
-    known = stored(known.select("grp", "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")), "groups")
+    known = stored(known.select("grp", F.explode("keys").alias("key"), "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")), "groups")
     sizes = known.groupBy("grp", "key", "part").agg(F.count("*").alias("n")).groupBy("grp", "key").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")
     )
@@ -264,6 +267,7 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percen
     words = stored(_texts_of(texts, needed).mapInArrow(_packed_words, "doc_id long, words binary"), "words")
     compare = _compare(shingle_words, percent, texts.sparkSession.sparkContext.broadcast(_rarity(words, shingle_words)))
     parts = _joined(None, _checked(_first_pairs(members), words, compare))
+    members = members.withColumn("keys", F.array("key"))
     while True:
         # Only pairs in different components can still matter.
         open_members = _unsettled(members, parts)
@@ -282,9 +286,10 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percen
         stars = stored(stars.distinct(), "stars")
         checked = _checked(stars.select("pivot", "doc_id").union(easy), words, compare)
         parts = _joined(parts, checked)
-        regrouped = stars.join(checked, ["pivot", "doc_id"]).select("grp", F.explode("keys").alias("key"), "doc_id", "n_shingles")
-        common = regrouped.groupBy("grp", "key").agg(F.count("*").alias("n")).where("n > 1").select("grp", "key")
-        members = regrouped.join(common, ["grp", "key"], "left_semi")
+        # A group whose members are all in one component needs no more comparisons.
+        part = F.coalesce("component", "doc_id")
+        still_open = stars.join(parts, F.col("doc_id") == F.col("node"), "left").groupBy("grp").agg(F.min(part).alias("a"), F.max(part).alias("z")).where("a < z")
+        members = stars.join(still_open, "grp", "left_semi").join(checked, ["pivot", "doc_id"]).select("grp", "keys", "doc_id", "n_shingles")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
