@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from hourtally.functions.hours import directory_hour_label, path_hour_parts
 from hourtally.functions.text import normalize_browser
-from hourtally.operators import analytics, components, curation, models, runs, sort, validation
+from hourtally.operators import analytics, components, curation, episodes, models, reach, runs, sort, validation
 from hourtally.operators import enrich as enrich_ops
 from hourtally.operators import filters, report, visitors
-from hourtally.plans import jobs, run_journal, sinks
+from hourtally.plans import jobs, lookup, revisions, run_journal, sinks
 from hourtally.plans.workspace import fresh_folder
 from hourtally.sources import csv_lines, partitions, records
 from hourtally.sources.tables import read_table
@@ -441,3 +441,49 @@ def generate_and_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     generated_sort_records(spark, data_dir).write.parquet(stored)
     placed = sort.total_order_sort(spark, spark.read.parquet(stored), fresh_folder(spark, "sorted-records"))
     return placed.select("position", "row_id", "key", "value")
+
+
+# ---------------------------------------------------------------------------
+# Stored summaries and lookups
+# ---------------------------------------------------------------------------
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of the hourly report after each landed file that changed it."""
+    stored = fresh_folder(spark, "file-totals")
+    revisions.take_in_files(_log(spark, data_dir), 1, stored)
+    return revisions.report_revisions(revisions.file_contributions(spark, stored))
+
+
+def audience_reach(spark: SparkSession, data_dir: str, span: int = 24) -> DataFrame:
+    """Visitors each publisher reached in the ``span`` hours up to each hour, from stored sketches."""
+    stored = fresh_folder(spark, "visitor-sketches")
+    reach.hourly_visitor_sketches(_enriched(spark, data_dir)).write.parquet(stored)
+    return reach.audience_reach(spark.read.parquet(stored), span)
+
+
+def late_request_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late requests with the first run that reported their hour after they landed."""
+    stored = fresh_folder(spark, "late-requests")
+    parsed = csv_lines.parse_lines(_lines(spark, data_dir), ["line_id", "dir"])
+    runs.late_requests(parsed).write.parquet(stored)
+    able = jobs.run_outcomes(read_table(spark, data_dir, "report_runs")).where("failure is null")
+    return runs.first_runs_after_landing(spark.read.parquet(stored), able)
+
+
+def publisher_request_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    pid: str = "4417",
+    first_hour: str = "2026-03-14 18",
+    last_hour: str = "2026-03-16 05",
+) -> DataFrame:
+    """One publisher's requests over a span of hours, from the log stored for such lookups."""
+    stored = fresh_folder(spark, "publisher-log")
+    lookup.store_for_lookup(_log(spark, data_dir), stored)
+    return lookup.look_up_requests(spark, stored, pid, first_hour, last_hour)
+
+
+def session_match_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visitors without a partner match get one later in the same session."""
+    return episodes.session_match_episodes(_enriched(spark, data_dir))
