@@ -19,13 +19,22 @@ from pyspark.sql import functions as F
 from hourtally.schema import SORT_RECORD_SCHEMA
 
 
+BLOCK_FILES = 10_000
+
+
 def write_sorted(records: DataFrame, folder: str, partitions: int) -> None:
-    """Write records sorted by key into files that concatenate in order."""
+    """Write records sorted by key into files that concatenate in order of their paths.
+
+    Spark pads the numbers in file names to five digits.  Folders of 10,000 files
+    each hold numbers of one length only, so any number of files stays in order.
+    """
+    ranged = records.select("row_id", "key", "value").repartitionByRange(partitions, F.col("key"), F.col("row_id"))
+    block = F.lpad(F.floor(F.spark_partition_id() / F.lit(BLOCK_FILES)).cast("string"), 9, "0")
     (
-        records.select("row_id", "key", "value")
-        .repartitionByRange(partitions, F.col("key"), F.col("row_id"))
-        .sortWithinPartitions("key", "row_id")
+        ranged.withColumn("block", block)
+        .sortWithinPartitions("block", "key", "row_id")
         .write.mode("errorifexists")
+        .partitionBy("block")
         .parquet(folder)
     )
 
@@ -36,16 +45,16 @@ def read_sorted_positions(spark: SparkSession, folder: str) -> DataFrame:
         "row_id",
         "key",
         "value",
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.row_index").alias("row_index"),
     )
-    per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    per_file = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
     # One row per written file: the running sum runs in a single small task.
     offsets = per_file.select(
-        "file_name",
-        (F.sum("n").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
+        "file_path",
+        (F.sum("n").over(Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
     ).fillna(0, subset=["offset"])
-    return rows.join(F.broadcast(offsets), "file_name").select(
+    return rows.join(F.broadcast(offsets), "file_path").select(
         (F.col("offset") + F.col("row_index")).cast("bigint").alias("position"), "row_id", "key", "value"
     )
 
@@ -60,7 +69,7 @@ def sort_partitions(spark: SparkSession, records: DataFrame) -> int:
     """Range partitions for a sort: enough that each holds about 256 MB."""
     n = records.count()
     by_size = -(-n * RECORD_BYTES // TARGET_FILE_BYTES)
-    return max(1, min(by_size, 99_999), min(spark.sparkContext.defaultParallelism, max(1, n)))
+    return max(1, by_size, min(spark.sparkContext.defaultParallelism, max(1, n)))
 
 
 def total_order_sort(spark: SparkSession, records: DataFrame, folder: str, partitions: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from hourtally.functions.text import normalize_browser
 from hourtally.operators import analytics, components, curation, episodes, models, reach, runs, sort, validation
 from hourtally.operators import enrich as enrich_ops
 from hourtally.operators import filters, report, visitors
-from hourtally.plans import jobs, lookup, revisions, run_journal, sinks
+from hourtally.plans import jobs, lookup, revisions, run_journal, sinks, sorted_store
 from hourtally.plans.workspace import fresh_folder
 from hourtally.sources import csv_lines, partitions, records
 from hourtally.sources.tables import read_table
@@ -487,3 +487,13 @@ def publisher_request_lookup(
 def session_match_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors without a partner match get one later in the same session."""
     return episodes.session_match_episodes(_enriched(spark, data_dir))
+
+
+def sorted_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with odd ids and small keys merged into a sorted store of all others."""
+    records = read_table(spark, data_dir, "sort_records")
+    is_new = (F.col("row_id") % 2 != 0) & (F.coalesce(F.hex(F.substring("key", 1, 1)), F.lit("")) < "40")
+    store = fresh_folder(spark, "sorted-store")
+    sorted_store.write_store(spark, records.where(~is_new), store, store + "-first")
+    sorted_store.merge_records(spark, records.where(is_new), store, store + "-merge")
+    return sorted_store.ranked_records(spark, store)
