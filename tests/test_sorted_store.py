@@ -59,6 +59,14 @@ def test_ranges_split_and_take_prefixes_repeats_and_smaller_keys(spark, monkeypa
     assert ranks == {(i, k): sum(other < k for other in keys) for i, k, _ in first + later}
 
 
+def test_an_empty_store_takes_records(spark):
+    records, store = generate_records(spark, 50), fresh_folder(spark, "store")
+    sorted_store.write_store(spark, records.limit(0), store, store + "-0")
+    assert sorted_store.ranked_records(spark, store).count() == 0
+    sorted_store.merge_records(spark, records, store, store + "-1")
+    assert_sorted(spark, store, records)
+
+
 def test_sorted_files_stay_in_order_beyond_one_folder(spark, monkeypatch):
     monkeypatch.setattr(sort, "BLOCK_FILES", 3)
     records, folder = generate_records(spark, 500), fresh_folder(spark, "sorted")

@@ -117,6 +117,12 @@ def test_late_and_repeated_files_give_the_same_revisions(spark, sf_small):
     assert rows_of(last) == rows_of(hourly_report(enriched_requests(log)))
 
 
+def test_files_without_requests_leave_no_revisions(spark, sf_small):
+    stored = fresh_folder(spark, "totals")
+    revisions.take_in_files(read_table(spark, sf_small, "request_log").limit(0), 1, stored)
+    assert revisions.report_revisions(revisions.file_contributions(spark, stored)).count() == 0
+
+
 def test_episodes_across_slots_ties_and_session_breaks(spark):
     """U is an eligible request without a partner match, M one with, X any other kept request."""
     minute = 60_000
