@@ -35,7 +35,7 @@ HASH_BLOCK = 32_768
 # Texts whose sets a task holds at once.
 SKETCHED_TEXTS = 1000
 # Counters, shared by hash, that tell rare shingles from common ones.
-RARITY_COUNTERS = 1 << 20
+RARITY_COUNTERS = 1 << 21
 COUNTERS_PER_BLOCK = 1 << 14
 # Bits, shared by hash, that tell tasks which texts may be needed for comparisons:
 # so many for each needed text, up to a table of 32 MB.
@@ -125,7 +125,7 @@ def _texts_of(texts: DataFrame, needed: DataFrame) -> DataFrame:
 
     blocks = needed.mapInArrow(slots, "slot int").distinct().withColumn("block", F.expr(f"slot div {BITS_PER_BLOCK}").cast("int"))
     table = np.zeros((size // BITS_PER_BLOCK, BITS_PER_BLOCK // 8), np.uint8)
-    for row in blocks.groupBy("block").applyInArrow(_packed_bits, "block int, bits binary").toLocalIterator():
+    for row in blocks.groupBy("block").applyInArrow(_packed_bits, "block int, bits binary").collect():
         table[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(table.ravel())
 
@@ -168,7 +168,7 @@ def _packed(table: pa.Table) -> pa.Table:
 
 
 def _rarity(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """How often shingles of each hash slot occur: a table of fixed size, used only to order shingles."""
+    """In how many texts the shingles of each hash slot occur, summed over the slot: a table of fixed size."""
     counts = texts.mapInArrow(_count_shingles(shingle_words), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     blocks = counts.withColumn("block", F.expr(f"slot div {COUNTERS_PER_BLOCK}").cast("int")).groupBy("block").applyInArrow(_packed, "block int, counters binary")
     table = np.zeros((RARITY_COUNTERS // COUNTERS_PER_BLOCK, COUNTERS_PER_BLOCK), np.int32)
@@ -182,7 +182,8 @@ def _compare(shingle_words: int, percent: int, rarity):
 
     A link to any other member needs a known number of shared shingles outside
     the pivot's set.  With these in one common order, rare ones first, the first
-    ``extra - number + 1`` are enough for two linked documents to meet.
+    ``extra - number + 1`` are enough for two linked documents to meet.  Of those,
+    shingles that no other text has lead nowhere and are left out.
     """
 
     def check(batches):
@@ -197,8 +198,9 @@ def _compare(shingle_words: int, percent: int, rarity):
                 shared = len(x) - len(extra)
                 needed = -(-percent * (len(p) + len(x)) // (100 + percent))
                 linked.append(shared >= needed)
-                extra = extra[np.lexsort((extra, rarity.value[extra % np.uint64(RARITY_COUNTERS)]))]
-                keys.append(extra[: len(extra) - max(1, needed - shared) + 1].view(np.int64))
+                texts_with = rarity.value[extra % np.uint64(RARITY_COUNTERS)]
+                first = np.lexsort((extra, texts_with))[: len(extra) - max(1, needed - shared) + 1]
+                keys.append(extra[first[texts_with[first] > 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("pivot"), batch.column("doc_id"), pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
                 ["pivot", "doc_id", "linked", "keys"],
