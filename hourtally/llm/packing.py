@@ -3,10 +3,11 @@
 Each source is a queue of tokens.  Sequences are filled by deficit round-robin:
 in every round a queue earns tokens in proportion to its target share, and
 gives a quantum of ``QUANTUM`` tokens as soon as it has earned one; what it
-earned beyond that is carried on.  A queue gives its k-th quantum when
-``(k + 1/2) / quanta`` of the whole schedule has passed, so the order can be
-computed for all quanta at once: a deficit at the end of one window or
-partition is simply where the next one goes on.  Queues are ordered by input
+earned beyond that is carried on.  A queue gives its k-th quantum at the moment
+``(k + 1/2) / weight``, its weight being its target share of all quanta, so the
+order can be computed for all quanta at once: a deficit at the end of one window
+or partition is simply where the next one goes on.  When a queue has run out, the
+others go on in their proportions.  Queues are ordered by input
 partition and by place in it; running token counts of the partitions join them,
 so tokens never move to find their place.
 """
@@ -75,25 +76,47 @@ def _cut(with_ids: bool, sequence_tokens: int):
                         rows[name].append(value)
                     position += length
             take = pa.array(rows.pop("row"), pa.int64())
-            kept = [batch.column(c).take(take) for c in ("doc_id", "source", "doc_tokens", "quanta")]
+            kept = [batch.column(c).take(take) for c in ("doc_id", "source", "doc_tokens", "quanta", "weight")]
             made = [pa.array(v, pa.binary() if k == "ids" else pa.int64()) for k, v in rows.items()]
-            yield pa.RecordBatch.from_arrays([*kept, *made], ["doc_id", "source", "doc_tokens", "quanta", *rows])
+            yield pa.RecordBatch.from_arrays([*kept, *made], ["doc_id", "source", "doc_tokens", "quanta", "weight", *rows])
 
     return cut
 
 
+def _weighted(sources: DataFrame, full: int, shares: dict[str, float] | None) -> DataFrame:
+    """Sources with their ``weight``: the quanta that each would have if all were mixed at their target shares."""
+    if not shares:
+        return sources.withColumn("weight", F.col("quanta"))
+    if min(shares.values()) <= 0:
+        raise ValueError("target shares must be above 0")
+    targets = sources.sparkSession.createDataFrame([(k, float(v)) for k, v in shares.items()], "source string, target double")
+    wanted = sources.join(targets, "source", "left").withColumn("target", F.coalesce("target", F.col("quanta") / F.lit(max(1, full))))
+    total = wanted.where("quanta > 0").agg(F.sum("target")).first()[0] or 1.0
+    return wanted.withColumn("weight", F.greatest(F.lit(1), F.round(F.col("target") / total * full)).cast("long")).drop("target")
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", sequence_tokens: int = 1024, with_ids: bool = True
+    docs: DataFrame,
+    tokenizer_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    sequence_tokens: int = 1024,
+    with_ids: bool = True,
+    shares: dict[str, float] | None = None,
 ) -> DataFrame:
     """One row per piece: doc_id, source, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids.
 
     A document is its token ids and a closing id 0, cut into pieces; ``start``
     counts its ids before the piece and ``offset`` those before it in its
     sequence.  ``ids`` holds the ids as little-endian unsigned 32-bit numbers
-    (NULL without ``with_ids``) and ``ids_crc32`` their checksum.  Every source
-    is spread evenly over all sequences, its own share being the target.
-    NULL text is empty, so the document is its closing id.  NULL is a source
-    like any other.  Repeated rows are packed as often as they occur.
+    (NULL without ``with_ids``) and ``ids_crc32`` their checksum.
+
+    ``shares`` gives sources their target share of the tokens of each sequence,
+    relative to each other, which holds while their documents last.  A source
+    without one has its own share of all tokens as target, so without ``shares``
+    every source is spread evenly over all sequences.  A NULL source is ``""``.
+    NULL text is empty, so the document is its closing id.  Repeated rows are packed as often as they occur.
     """
     slots = sequence_tokens // QUANTUM
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
@@ -104,6 +127,10 @@ def pack_documents(
     sources = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("source_tokens")).withColumn("quanta", F.expr(f"source_tokens div {QUANTUM}"))
     sources = stored(sources, "sources")
     full = sources.agg(F.sum("quanta")).first()[0] or 0
+    if shares:
+        sources = stored(_weighted(sources, full, shares), "weighted-sources")
+    else:
+        sources = _weighted(sources, full, None)
     # What a source has left below a quantum follows at the end, one source after another.
     left = sources.select("source", F.pmod(F.xxhash64("source"), F.lit(TAIL_GROUPS)).alias("tails"), (F.col("source_tokens") - F.col("quanta") * QUANTUM).alias("left"))
     before = lambda window: F.coalesce(F.sum("left").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -111,21 +138,23 @@ def pack_documents(
     tail_at = full * QUANTUM + F.col("opened") + before(Window.partitionBy("tails").orderBy("source"))
     tails = left.join(groups, "tails").select("source", tail_at.alias("tail_at"))
     # Stored, so that the planner knows whether it is small enough to send to the tokens.
-    queues = stored(parts.join(sources, "source").join(tails, "source").select("source", "part", "before", "quanta", "tail_at"), "queues")
+    queues = stored(parts.join(sources, "source").join(tails, "source").select("source", "part", "before", "quanta", "weight", "tail_at"), "queues")
     bins = full // QUANTA_PER_BIN + 1
     queued = tokens.join(queues, ["source", "part"]).select(
-        "doc_id", "source", "doc_tokens", "quanta", "tail_at", (F.col("before") + F.col("part_start")).alias("queue_start"), "ids"
+        "doc_id", "source", "doc_tokens", "quanta", "weight", "tail_at", (F.col("before") + F.col("part_start")).alias("queue_start"), "ids"
     )
     pieces = queued.mapInArrow(
-        _cut(with_ids, sequence_tokens), "doc_id long, source string, doc_tokens long, quanta long, start long, length long, ids_crc32 long, quantum long, at long, ids binary"
+        _cut(with_ids, sequence_tokens), "doc_id long, source string, doc_tokens long, quanta long, weight long, start long, length long, ids_crc32 long, quantum long, at long, ids binary"
     )
     # Full quanta: the bin of the schedule, and the rank of the quantum within it.
-    whole = pieces.where("quantum < quanta").withColumn("bin", F.expr(f"((2 * quantum + 1) * {bins}) div (2 * quanta)"))
-    first_of_bin = F.expr(f"greatest(0, -((({bins} - 2 * quanta * bin)) div (2 * {bins})))")
-    exact_first = F.when((2 * first_of_bin + 1) * bins < 2 * F.col("quanta") * F.col("bin"), first_of_bin + 1).otherwise(first_of_bin)
-    starts = sources.where("quanta > 0").select("quanta", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).withColumn("first", exact_first)
-    starts = starts.groupBy("bin").agg(F.sum("first").alias("base"))
-    moment = Window.partitionBy("bin").orderBy((2 * F.col("quantum") + 1) / F.col("quanta"), "source", "quantum")
+    whole = pieces.where("quantum < quanta").withColumn("bin", F.expr(f"((2 * quantum + 1) * {bins}) div (2 * weight)"))
+    last_bin = F.expr(f"((2 * quanta - 1) * {bins}) div (2 * weight)")
+    last = sources.where("quanta > 0").agg(F.max(last_bin)).first()[0] or 0
+    first_of_bin = F.expr(f"greatest(0, -((({bins} - 2 * weight * bin)) div (2 * {bins})))")
+    exact_first = F.when((2 * first_of_bin + 1) * bins < 2 * F.col("weight") * F.col("bin"), first_of_bin + 1).otherwise(first_of_bin)
+    starts = sources.where("quanta > 0").select("quanta", "weight", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("bin"))
+    starts = starts.groupBy("bin").agg(F.sum(F.least("quanta", exact_first)).alias("base"))
+    moment = Window.partitionBy("bin").orderBy((2 * F.col("quantum") + 1) / F.col("weight"), "source", "quantum")
     ranked = whole.withColumn("inside", F.dense_rank().over(moment) - 1).join(starts, "bin").withColumn("rank", F.col("base") + F.col("inside"))
     names = ["doc_id", "source", "start", "length", "ids_crc32", "doc_tokens"]
     filled = ranked.select(*names, F.expr(f"rank div {slots}").alias("sequence_id"), (F.col("rank") % slots * QUANTUM + F.col("at")).alias("offset"), "ids")

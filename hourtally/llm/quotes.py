@@ -38,16 +38,36 @@ def _parts(passages: DataFrame, *keys: str) -> DataFrame:
 
 
 def _sources(passages: DataFrame) -> DataFrame:
-    """(message, passage, source): the earlier turn that each quoted passage comes from, if there is one."""
+    """(message, passage, source): the earlier turn that each quoted passage comes from, if there is one.
+
+    Equal quotations of a conversation are looked up once.  Of the turns that
+    share only a quotation's most common part, none is better than the earliest,
+    so a line that every turn has and quotes is not joined with all its turns.
+    """
     own = _parts(passages.where("depth = 0"), "conv_id", "turn").select("conv_id", "kind", "hash", F.col("turn").alias("source")).distinct()
     quoted = _parts(passages.where("depth > 0"), "message", "passage", "conv_id", "turn")
-    sizes = quoted.groupBy("message", "passage", "kind").agg(F.sum("letters").alias("all_letters"))
-    found = quoted.join(own, ["conv_id", "kind", "hash"]).where("source < turn").groupBy("message", "passage", "kind", "source").agg(F.sum("letters").alias("letters"))
-    shares = found.join(sizes, ["message", "passage", "kind"]).groupBy("message", "passage", "source").agg(
-        F.max(F.col("kind") == WHOLE).alias("whole"), F.max(F.col("letters") / F.col("all_letters")).alias("share")
+    hashes = F.sort_array(F.collect_list("hash"))
+    quotes = quoted.groupBy("message", "passage", "conv_id", "turn", "kind").agg(
+        F.sum("letters").alias("all_letters"), F.sort_array(F.collect_list(F.struct("hash", "letters"))).alias("parts"), F.sha2(F.array_join(hashes.cast("array<string>"), ","), 256).alias("quote")
+    )
+    quote = ["conv_id", "kind", "quote"]
+    parts = quotes.groupBy(*quote).agg(F.first("parts").alias("parts")).select(*quote, F.inline("parts")).groupBy(*quote, "hash").agg(F.sum("letters").alias("letters"))
+    spread = own.groupBy("conv_id", "kind", "hash").agg(F.count("*").alias("turns"), F.min("source").alias("source"))
+    known = parts.join(spread, ["conv_id", "kind", "hash"])
+    common = known.groupBy(*quote).agg(F.max(F.struct("turns", "hash", "letters", "source")).alias("c")).select(
+        *quote, F.col("c.hash").alias("common"), F.col("c.letters").alias("common_letters"), F.col("c.source").alias("first")
     )
-    best = F.max(F.struct("whole", "share", (-F.col("source")).alias("back"), "source"))
-    return shares.where(F.col("share") >= LEAST_SHARE).groupBy("message", "passage").agg(best.alias("best")).select("message", "passage", "best.source")
+    others = known.drop("source").join(common.select(*quote, "common"), quote).where("hash <> common").join(own, ["conv_id", "kind", "hash"])
+    others = others.groupBy(*quote, "source").agg(F.sum("letters").alias("letters")).join(common, quote)
+    having = own.select("conv_id", "kind", F.col("hash").alias("common"), "source", F.lit(True).alias("has"))
+    both = F.col("letters") + F.when(F.col("has"), F.col("common_letters")).otherwise(0)
+    others = others.join(having, ["conv_id", "kind", "common", "source"], "left").select(*quote, "source", both.alias("letters"))
+    shares = others.union(common.select(*quote, "first", "common_letters"))
+    # Of turns with equally much of a quotation only the earliest can be its source.
+    shares = shares.groupBy(*quote, "letters").agg(F.min("source").alias("source"))
+    found = quotes.drop("parts").join(shares, quote).where("source < turn").withColumn("share", F.col("letters") / F.col("all_letters"))
+    best = F.max(F.struct((F.col("kind") == WHOLE).alias("whole"), "share", (-F.col("source")).alias("back"), "source"))
+    return found.where(F.col("share") >= LEAST_SHARE).groupBy("message", "passage").agg(best.alias("best")).select("message", "passage", "best.source")
 
 
 def _passages(messages: DataFrame) -> DataFrame:

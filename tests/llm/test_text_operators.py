@@ -43,6 +43,25 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(_docs(spark, []), VOCABULARY).count() == 0
 
 
+def test_packing_at_target_shares(spark, monkeypatch):
+    monkeypatch.setattr(packing, "QUANTA_PER_BIN", 50)
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat('word ', 200) as text", "if(id % 4 = 0, 'rare', 'common') as source")
+    rows = packing.pack_documents(docs, VOCABULARY, shares={"rare": 1, "common": 1}).collect()
+    used, places = defaultdict(lambda: defaultdict(int)), defaultdict(list)
+    for r in rows:
+        used[r.sequence_id][r.source] += r.length
+        places[r.sequence_id].append((r.offset, r.length))
+    for parts in places.values():
+        assert [o for o, _ in sorted(parts)] == [0, *np.cumsum([n for _, n in sorted(parts)]).tolist()][:-1]
+    rare = sum(r.length for r in rows if r.source == "rare")
+    lasting = 2 * rare // 1024 - 1
+    assert lasting > 20 and all(abs(used[k]["rare"] - 512) <= packing.QUANTUM for k in range(lasting))
+    assert all(not used[k]["rare"] for k in range(lasting + 3, max(used)))
+    assert sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+    with pytest.raises(ValueError):
+        packing.pack_documents(docs, VOCABULARY, shares={"rare": 0})
+
+
 def test_packing_many_short_sources_leaves_little_padding(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "repeat('word ', cast(id % 60 as int)) as text", "concat('s', id) as source")
     rows = packing.pack_documents(docs, VOCABULARY).collect()
@@ -136,6 +155,36 @@ def test_quotations_in_part(spark):
     assert found[4].reply_to == 1
 
 
+def _plain_sources(turns):
+    """(turn, source) of each one-passage quotation, by comparing every pair of turns."""
+    normal = lambda line: " ".join(line.lower().replace(".", " ").split())
+    found = {}
+    for turn, quoted, _ in turns:
+        best = None
+        for source, _, own in turns:
+            if not quoted or source >= turn:
+                continue
+            body, whole = [normal(x) for x in quoted], " ".join(map(normal, quoted)) == " ".join(map(normal, own))
+            share = sum(len(x) for x in body if x in {normal(y) for y in own}) / sum(map(len, body))
+            if whole or share >= quotes.LEAST_SHARE:
+                best = max(best or (False, 0, 0), (whole, 1 if whole else share, -source))
+        found[turn] = None if best is None else -best[2]
+    return found
+
+
+def test_quotation_sources_equal_comparing_all_turns(spark):
+    # Chat turns made up for the test; "Hello all" is in most of them and quoted by most.
+    draw = np.random.default_rng(5)
+    lines = ["Hello all", "Thanks", *(f"{w} {v} {w}" for w in ("red", "green", "violet") for v in ("boat", "car", "aeroplane"))]
+    turns = []
+    for k in range(120):
+        pick = lambda n: [lines[i] for i in draw.choice(len(lines), n, replace=False, p=[0.4, 0.15, *[0.05] * 9])]
+        turns.append((k, pick(int(draw.integers(0, 4))), pick(int(draw.integers(1, 5)))))
+    rows = [(1, k, "a", "\n".join([*("> " + q for q in quoted), *own])) for k, quoted, own in turns]
+    found = quotes.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in found} == _plain_sources(turns)
+
+
 def _archive(version, pages):
     """An ARC archive made up for the test."""
     tail = b"" if version == 1 else b" 200 - - 0 x.arc"
