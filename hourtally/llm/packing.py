@@ -148,8 +148,9 @@ def pack_documents(
     )
     # Full quanta: the bin of the schedule, and the rank of the quantum within it.
     whole = pieces.where("quantum < quanta").withColumn("bin", F.expr(f"((2 * quantum + 1) * {bins}) div (2 * weight)"))
-    last_bin = F.expr(f"((2 * quanta - 1) * {bins}) div (2 * weight)")
-    last = sources.where("quanta > 0").agg(F.max(last_bin)).first()[0] or 0
+    last = bins - 1
+    if shares:
+        last = sources.where("quanta > 0").agg(F.max(F.expr(f"((2 * quanta - 1) * {bins}) div (2 * weight)"))).first()[0] or 0
     first_of_bin = F.expr(f"greatest(0, -((({bins} - 2 * weight * bin)) div (2 * {bins})))")
     exact_first = F.when((2 * first_of_bin + 1) * bins < 2 * F.col("weight") * F.col("bin"), first_of_bin + 1).otherwise(first_of_bin)
     starts = sources.where("quanta > 0").select("quanta", "weight", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("bin"))

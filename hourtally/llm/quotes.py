@@ -44,7 +44,7 @@ def _sources(passages: DataFrame) -> DataFrame:
     share only a quotation's most common part, none is better than the earliest,
     so a line that every turn has and quotes is not joined with all its turns.
     """
-    own = _parts(passages.where("depth = 0"), "conv_id", "turn").select("conv_id", "kind", "hash", F.col("turn").alias("source")).distinct()
+    own = _parts(passages.where("depth = 0"), "conv_id", "turn").select("conv_id", "kind", "hash", F.col("turn").alias("source")).distinct().checkpoint()
     quoted = _parts(passages.where("depth > 0"), "message", "passage", "conv_id", "turn")
     hashes = F.sort_array(F.collect_list("hash"))
     quotes = quoted.groupBy("message", "passage", "conv_id", "turn", "kind").agg(
@@ -53,16 +53,15 @@ def _sources(passages: DataFrame) -> DataFrame:
     quote = ["conv_id", "kind", "quote"]
     parts = quotes.groupBy(*quote).agg(F.first("parts").alias("parts")).select(*quote, F.inline("parts")).groupBy(*quote, "hash").agg(F.sum("letters").alias("letters"))
     spread = own.groupBy("conv_id", "kind", "hash").agg(F.count("*").alias("turns"), F.min("source").alias("source"))
-    known = parts.join(spread, ["conv_id", "kind", "hash"])
-    common = known.groupBy(*quote).agg(F.max(F.struct("turns", "hash", "letters", "source")).alias("c")).select(
-        *quote, F.col("c.hash").alias("common"), F.col("c.letters").alias("common_letters"), F.col("c.source").alias("first")
-    )
-    others = known.drop("source").join(common.select(*quote, "common"), quote).where("hash <> common").join(own, ["conv_id", "kind", "hash"])
-    others = others.groupBy(*quote, "source").agg(F.sum("letters").alias("letters")).join(common, quote)
-    having = own.select("conv_id", "kind", F.col("hash").alias("common"), "source", F.lit(True).alias("has"))
-    both = F.col("letters") + F.when(F.col("has"), F.col("common_letters")).otherwise(0)
-    others = others.join(having, ["conv_id", "kind", "common", "source"], "left").select(*quote, "source", both.alias("letters"))
-    shares = others.union(common.select(*quote, "first", "common_letters"))
+    # Each part of a quotation also carries the quotation's most common part, which comes first.
+    spread_first = Window.partitionBy(*quote).orderBy(F.desc("turns"), "hash")
+    known = parts.join(spread, ["conv_id", "kind", "hash"]).withColumn("common", F.first(F.struct("hash", "letters")).over(spread_first))
+    others = known.where("hash <> common.hash").drop("source").join(own, ["conv_id", "kind", "hash"])
+    others = others.groupBy(*quote, "source").agg(F.sum("letters").alias("letters"), F.first("common").alias("common"))
+    having = own.select("conv_id", "kind", F.col("hash").alias("common_hash"), "source", F.lit(True).alias("has"))
+    both = F.col("letters") + F.when(F.col("has"), F.col("common.letters")).otherwise(0)
+    others = others.withColumn("common_hash", F.col("common.hash")).join(having, ["conv_id", "kind", "common_hash", "source"], "left")
+    shares = others.select(*quote, "source", both.alias("letters")).union(known.where("hash = common.hash").select(*quote, "source", "letters"))
     # Of turns with equally much of a quotation only the earliest can be its source.
     shares = shares.groupBy(*quote, "letters").agg(F.min("source").alias("source"))
     found = quotes.drop("parts").join(shares, quote).where("source < turn").withColumn("share", F.col("letters") / F.col("all_letters"))
