@@ -109,9 +109,14 @@ def bot_visitor_scores(log: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def visitor_clusters(log: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """Segment visitors by behaviour with k-means on standardised log features."""
+    """Segment visitors by behaviour with k-means on standardised log features.
+
+    The logarithm keeps the sign of its feature, as logged partner id counts
+    can be negative.
+    """
     features = visitor_behaviour(log)
-    logged = features.select("lex_id", *BEHAVIOUR, *[F.log1p(F.col(c).cast("double")).alias(f"_l_{c}") for c in BEHAVIOUR])
+    signed = {c: F.signum(F.col(c).cast("double")) * F.log1p(F.abs(F.col(c).cast("double"))) for c in BEHAVIOUR}
+    logged = features.select("lex_id", *BEHAVIOUR, *[x.alias(f"_l_{c}") for c, x in signed.items()])
     assembled = _stable(VectorAssembler(inputCols=[f"_l_{c}" for c in BEHAVIOUR], outputCol="_raw").transform(logged))
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)

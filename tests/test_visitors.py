@@ -1,6 +1,6 @@
 """Visitor histories over a few made-up requests, with results worked out by hand."""
 
-from hourtally.operators import visitors
+from hourtally.operators import models, visitors
 from hourtally.plans import catalog
 from hourtally.schema import LOG_COLUMNS
 
@@ -40,3 +40,11 @@ def test_generated_records_are_sorted_by_key(spark, sf_small):
     rows = sorted(catalog.generate_and_sort(spark, sf_small).collect())
     assert [r.position for r in rows] == list(range(len(rows))) == sorted(r.row_id for r in rows)
     assert all(bytes(a.key) <= bytes(b.key) for a, b in zip(rows, rows[1:]))
+
+
+def test_clusters_take_negative_partner_counts(spark):
+    rows = [{"lex_id": f"v{i}", "pid": "1", "date_utc": "2026-03-14", "hour_utc": "07", "req_filter_reasons": "", "partner_uids_count": str(i - 3)} for i in range(6)]
+    found = models.visitor_clusters(made_up_log(spark, rows), k=2).collect()
+    assert {r.lex_id: r.mean_partner_ids for r in found} == {f"v{i}": i - 3.0 for i in range(6)}
+    by_count = [r.scaled[-1] for r in sorted(found, key=lambda r: r.mean_partner_ids)]
+    assert by_count == sorted(set(by_count))
