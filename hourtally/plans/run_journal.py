@@ -1,10 +1,12 @@
 """Submitted report runs carried out with a durable journal of their outcomes.
 
 All reports are computed in one pass over the lines and written once, into a
-staging folder with one subfolder per run.  Then each run's folder is published
-under its target, and only after that its outcome enters the journal.  A stop at
-any point therefore loses no recorded outcome, and the next call carries out the
-runs that have none.
+staging folder with one subfolder per report: runs that read the same folder and
+write the same output in the same format share it.  Then each run's report is
+moved to its target, the one that it replaces goes back to staging, and only after
+that the run's outcome enters the journal.  Disk and writing therefore grow with
+the different reports, not with the runs.  A stop at any point loses no recorded
+outcome, and the next call carries out the runs that have none.
 """
 
 import json
@@ -54,15 +56,19 @@ def folder_reports(lines: DataFrame, folders: DataFrame) -> DataFrame:
     return hourly_report(enriched, extra_keys=("read_dir",))
 
 
+def _staged_report(staged: str, run: Row) -> str:
+    return f"{staged}/{run['fmt']}/report={run['report']}"
+
+
 def _publish(spark: SparkSession, staged: str, target: str, run: Row) -> None:
-    """Make the staged report the content of ``target``, replacing what an earlier run wrote there."""
-    source = f"{staged}/{run['fmt']}/folder={run['folder']}"
-    if run["report_rows"] and fs.move_to_new(spark, source, target):
-        return
+    """Make the staged report the content of ``target``, replacing what an earlier call wrote there."""
+    source = _staged_report(staged, run)
     schema = REPORT_SCHEMA if run["fmt"] == "orc" else _TEXT_SCHEMA
     kind = "orc" if run["fmt"] == "orc" else "text"
-    rows = spark.read.schema(schema).format(kind).load(source) if run["report_rows"] else spark.createDataFrame([], schema)
-    rows.write.mode("overwrite").format(kind).save(target)
+    if not run["report_rows"] and not fs.exists(spark, source):
+        spark.createDataFrame([], schema).write.format(kind).save(source)
+    if not fs.move_to_new(spark, source, target):
+        spark.read.schema(schema).format(kind).load(source).write.mode("overwrite").format(kind).save(target)
 
 
 def _batches(runs: Iterator[Row]) -> Iterator[list[Row]]:
@@ -85,21 +91,37 @@ def carry_out_runs(spark: SparkSession, outcomes: DataFrame, lines: DataFrame, t
 
     staged = fresh_folder(spark, "staged-runs")
     able = remaining.where("failure is null").withColumn("folder", F.sha2(F.col("run_id").cast("string"), 256))
+    able = able.withColumn("report", F.sha2(F.to_json(F.array("output_dir", "read_dir")), 256))
     folder_reports(lines, able).write.parquet(f"{staged}/reports")
     reports = spark.read.parquet(f"{staged}/reports")
-    rows = able.select("folder", "fmt", "read_dir").join(reports, "read_dir").hint("rebalance", "folder")
-    rows.where("fmt = 'orc'").select("folder", *REPORT_COLUMNS).write.partitionBy("folder").orc(f"{staged}/orc")
-    rows.where("fmt = 'csv'").select("folder", csv_line(*[F.col(c) for c in REPORT_COLUMNS]).alias("value")).write.partitionBy("folder").text(f"{staged}/csv")
+    rows = able.select("report", "fmt", "read_dir").distinct().join(reports, "read_dir").hint("rebalance", "report")
+    rows.where("fmt = 'orc'").select("report", *REPORT_COLUMNS).write.partitionBy("report").orc(f"{staged}/orc")
+    rows.where("fmt = 'csv'").select("report", csv_line(*[F.col(c) for c in REPORT_COLUMNS]).alias("value")).write.partitionBy("report").text(f"{staged}/csv")
 
     counts = reports.groupBy("read_dir").agg(F.count("*").alias("report_rows"))
     able = able.join(counts, "read_dir", "left").na.fill(0, ["report_rows"])
-    ordered = able.select("run_id", "qtime", "output_dir", "folder", "fmt", "report_rows").orderBy("submitted_at", "run_id")
+    ordered = able.select("run_id", "qtime", "output_dir", "folder", "report", "fmt", "report_rows").orderBy("submitted_at", "run_id")
+
+    # The targets filled so far: the report that stands there, and where it goes when another one replaces it.
+    placed: dict[str, tuple[str, str]] = {}
+
+    def place(target: str, run: Row) -> None:
+        source = _staged_report(staged, run)
+        standing, home = placed.get(target, (None, None))
+        if standing == source:
+            return
+        if standing:
+            del placed[target]
+            fs.move_to_new(spark, target, home)
+        _publish(spark, staged, target, run)
+        # Where an earlier call's report was overwritten, the staged one is still in its place.
+        placed[target] = source, f"{source}-{run['folder']}" if fs.exists(spark, source) else source
 
     def publish(of_one_target: list[Row]) -> None:
         for run in of_one_target:
             entry = {"run_id": run["run_id"], "qtime": run["qtime"], "outcome": "succeeded", "report_rows": run["report_rows"]}
             try:
-                _publish(spark, staged, target_of(run["output_dir"]), run)
+                place(target_of(run["output_dir"]), run)
             except (PySparkException, Py4JJavaError) as error:
                 entry |= {"outcome": "failed", "reason": "write_failed", "error": str(error).strip().splitlines()[0], "report_rows": None}
             fs.write_text(spark, f"{journal.rstrip('/')}/run-{run['folder']}.json", json.dumps(entry) + "\n")

@@ -96,6 +96,20 @@ def test_outcomes_of_all_kinds_and_a_restart(spark, tmp_path, monkeypatch):
     assert len(again + published) == 4
 
 
+def test_runs_of_one_report_share_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_journal, "fresh_folder", lambda spark, purpose: str(tmp_path / purpose))
+    scripts = ["orc", "csv", "csv", "orc", "csv", "orc"]
+    rows = [(k, f"jobs/report_hourly_{s}.pig", HOUR, "out", datetime(2026, 3, 15, k)) for k, s in enumerate(scripts)]
+    runs = jobs.run_outcomes(spark.createDataFrame(rows, "run_id long, script string, input_dir string, output_dir string, submitted_at timestamp"))
+    run_journal.carry_out_runs(spark, runs, _lines(spark, [(HOUR, GOOD)]), lambda d: str(tmp_path / d), str(tmp_path / "journal"))
+    recorded = run_journal.read_journal(spark, runs, str(tmp_path / "journal")).collect()
+    assert sorted((r.run_id, r.outcome, r.report_rows) for r in recorded) == [(k, "succeeded", 1) for k in range(6)]
+    assert [r.pid for r in spark.read.orc(str(tmp_path / "out")).collect()] == ["7"]
+    # One file for each format, in the output folder or still in staging.
+    written = [*tmp_path.glob("out/part-*"), *tmp_path.glob("staged-runs/*/*=*/part-*")]
+    assert len(written) == 2
+
+
 def test_report_rows_add_up_to_the_launched_reports(spark, sf_small):
     outcomes = catalog.report_run_outcomes(spark, sf_small)
     con = duck(sf_small)
