@@ -1,12 +1,14 @@
 """Streaming visitor sessions that revise themselves when late rows arrive.
 
-A streaming aggregation keeps, per visitor, 30-minute slot and publisher,
-the first and last event time and the row count (state in the checkpoint,
-exactly once).  Each micro-batch adds the changed slot rows to a slot
-table bucketed by a hash of the visitor, then renumbers the sessions of the
-touched buckets from their complete slot history and replaces those buckets
-in the session table.  A late row can therefore merge two sessions or split
-one, and the table always equals the batch definition over all rows seen.
+Each micro-batch is reduced to one row per visitor, 30-minute slot and
+publisher with the first and last event time and the row count, and stored
+under its id in a slot table bucketed by a hash of the visitor.  A replayed
+batch replaces its own rows, so each request counts exactly once.  First and
+last times and counts of several batches combine exactly, so the stream keeps
+no other state.  Then the sessions of the touched buckets are renumbered from
+their complete slot history and replace those buckets in the session table.  A
+late row can therefore merge two sessions or split one, and the table always
+equals the batch definition over all rows seen.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourtally.operators.analytics import sessions_from_slots, slot_publishers
-from hourtally.streaming.upsert import replace_partitions, store_changes
+from hourtally.streaming.upsert import replace_partitions, store_rows
 
 BUCKETS = 64
 SLOT_KEYS = ["lex_id", "slot", "pid"]
 
 
-def slot_stream(enriched_stream: DataFrame) -> DataFrame:
-    """Streaming (visitor, slot, pid) aggregation kept in the checkpoint state."""
-    return slot_publishers(enriched_stream)
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("lex_id"), F.lit(BUCKETS)).cast("int"))
 
 
 def start_session_stream(
@@ -36,20 +37,13 @@ def start_session_stream(
     session_dir = f"{state_dir}/sessions"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("lex_id"), F.lit(BUCKETS)).cast("int"))
-        current = store_changes(session, updates, batch_id, slot_dir, SLOT_KEYS, ["bucket"])
-        sessions = sessions_from_slots(current.drop("bucket")).withColumn(
-            "bucket", F.pmod(F.xxhash64("lex_id"), F.lit(BUCKETS)).cast("int")
+        parts = store_rows(batch.sparkSession, _with_bucket(slot_publishers(batch)), batch_id, slot_dir, ["bucket"])
+        slots = parts.groupBy(*SLOT_KEYS).agg(
+            F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("requests").alias("requests")
         )
-        replace_partitions(sessions, session_dir, ["bucket"])
+        replace_partitions(_with_bucket(sessions_from_slots(slots)), session_dir, ["bucket"])
 
-    writer = (
-        slot_stream(enriched_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(refresh)
-    )
+    writer = enriched_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(refresh)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
