@@ -256,7 +256,8 @@ def launch_report_runs(
     winners = winning_runs(outcomes)
     journal = fresh_folder(spark, "run-journal")
     reports = carry_out_runs(spark, outcomes, lines, target_of, journal)
-    recorded = read_journal(spark, outcomes, journal)
+    # One small file for each run: read once.
+    recorded = read_journal(spark, outcomes, journal).checkpoint()
     unwritten = recorded.where("reason = 'write_failed'")
     if outcomes_dir is None:
         first = unwritten.select("run_id", "error").first()
