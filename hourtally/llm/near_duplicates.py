@@ -5,13 +5,14 @@ the same set form one class, represented by its smallest id.  Representatives
 get many universal hash minima; runs of equal minima (bands) put them into
 common groups.
 
-A group is settled by comparing full sets with one pivot, the member with the
-smallest set.  Members linked to the pivot are in one component.  Any other
-link in the group must share a shingle that the pivot lacks, because two sets
-that only share shingles of a smaller set are no more alike than one of them
-and that set.  So the members regroup by such shingles and the smaller groups
-are settled the same way.  A group of thousands of loosely similar texts thus
-costs a few comparisons per text, not one per pair, and no link is lost.
+A group is settled by comparing full sets with one pivot, its most central
+member: the one whose bands are the most common, which among edited copies of
+one text is the least edited.  Members linked to the pivot are in one component.
+Two linked texts of which one is not linked to the pivot must share shingles
+that the pivot lacks, as what that one shares with the pivot is not enough.  So the members
+regroup by such shingles and the smaller groups are settled the same way.  A
+group of thousands of loosely similar texts thus costs a few comparisons per
+text, not one per pair, and no link is lost.
 """
 
 import hashlib
@@ -44,6 +45,8 @@ MOST_MEMBER_BITS = 1 << 28
 BITS_PER_BLOCK = 1 << 17
 # A group with at most so many undecided pairs per member has them compared at once.
 PAIRS_PER_MEMBER = 16
+# Size of the smallest set in the group, for pairs whose documents need not regroup.
+NO_REGROUPING = "cast(null as long) as least"
 
 
 def band_count(threshold: float) -> int:
@@ -180,6 +183,7 @@ def _rarity(texts: DataFrame, shingle_words: int) -> np.ndarray:
 def _compare(shingle_words: int, percent: int, rarity):
     """Whether each (pivot, doc) is a link, and the shingles by which the doc regroups.
 
+    ``least`` is the size of the smallest set in the group, or NULL if the doc need not regroup.
     A link to any other member needs a known number of shared shingles outside
     the pivot's set.  With these in one common order, rare ones first, the first
     ``extra - number + 1`` are enough for two linked documents to meet.  Of those,
@@ -190,14 +194,19 @@ def _compare(shingle_words: int, percent: int, rarity):
         unpack, pivot, p = zstandard.ZstdDecompressor().decompress, None, None
         for batch in batches:
             linked, keys = [], []
-            for k, (pivot_id, words) in enumerate(zip(batch.column("pivot").to_pylist(), batch.column("doc_words").to_pylist(), strict=True)):
+            columns = (batch.column(c).to_pylist() for c in ("pivot", "doc_words", "least"))
+            for k, (pivot_id, words, least) in enumerate(zip(*columns, strict=True)):
                 if pivot_id != pivot:
                     pivot, p = pivot_id, shingle_set(unpack(batch.column("pivot_words")[k].as_py()), shingle_words)
                 x = shingle_set(unpack(words), shingle_words)
                 extra = np.setdiff1d(x, p, assume_unique=True)
                 shared = len(x) - len(extra)
-                needed = -(-percent * (len(p) + len(x)) // (100 + percent))
-                linked.append(shared >= needed)
+                linked.append(shared >= -(-percent * (len(p) + len(x)) // (100 + percent)))
+                if least is None:
+                    keys.append(None)
+                    continue
+                smallest = max(least, -(-percent * len(x) // 100))
+                needed = -(-percent * (smallest + len(x)) // (100 + percent))
                 texts_with = rarity.value[extra % np.uint64(RARITY_COUNTERS)]
                 first = np.lexsort((extra, texts_with))[: len(extra) - max(1, needed - shared) + 1]
                 keys.append(extra[first[texts_with[first] > 1]].view(np.int64))
@@ -211,10 +220,10 @@ def _compare(shingle_words: int, percent: int, rarity):
 
 
 def _checked(pairs: DataFrame, texts: DataFrame, compare) -> DataFrame:
-    """Each (pivot, doc_id) with ``linked`` and the ``keys`` by which the document regroups."""
+    """Each (pivot, doc_id) of ``pairs`` with ``linked`` and, where ``least`` is known, the ``keys`` by which the document regroups."""
     pivots = texts.select(F.col("doc_id").alias("pivot"), F.col("words").alias("pivot_words"))
     # The pivots come last, so that the pairs of one pivot mostly follow each other.
-    compared = pairs.distinct().join(texts.withColumnRenamed("words", "doc_words"), "doc_id").join(pivots, "pivot")
+    compared = pairs.groupBy("pivot", "doc_id").agg(F.min("least").alias("least")).join(texts.withColumnRenamed("words", "doc_words"), "doc_id").join(pivots, "pivot")
     return stored(compared.mapInArrow(compare, "pivot long, doc_id long, linked boolean, keys array<long>"), "compared")
 
 
@@ -225,7 +234,7 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
         y,
         F.expr("x.grp = y.grp and x.key = y.key and x.part < y.part")
         & (F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent),
-    ).select(F.col("x.doc_id").alias("pivot"), F.col("y.doc_id").alias("doc_id"))
+    ).select(F.col("x.doc_id").alias("pivot"), F.col("y.doc_id").alias("doc_id"), F.expr(NO_REGROUPING))
 
 
 def _joined(parts: DataFrame | None, checked: DataFrame) -> DataFrame:
@@ -236,11 +245,24 @@ def _joined(parts: DataFrame | None, checked: DataFrame) -> DataFrame:
     return stored(connected_components(links, "pivot", "doc_id"), "parts")
 
 
+def _weighed(members: DataFrame) -> DataFrame:
+    """``members`` with the ``weight`` of each document: the members of all its groups, counted together."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    weights = members.join(sizes, "key").groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    return members.join(weights, "doc_id")
+
+
+def _central(members: DataFrame) -> DataFrame:
+    """(grp, key, pivot): the heaviest member of each group, of equal ones that with the smallest id."""
+    heaviest = F.max(F.struct("weight", (-F.col("doc_id")).alias("back"), "doc_id"))
+    return members.groupBy("grp", "key").agg(heaviest.alias("p")).select("grp", "key", F.col("p.doc_id").alias("pivot"))
+
+
 def _first_pairs(members: DataFrame) -> DataFrame:
-    """(pivot, doc_id) for each document: the first member of the group that it shares most bands with."""
-    pivots = members.groupBy("grp", "key").agg(F.min("doc_id").alias("pivot"))
+    """(pivot, doc_id) for each document: the most central member of the groups that it shares most bands with."""
+    pivots = _central(members)
     shared = members.join(pivots, ["grp", "key"]).where("pivot <> doc_id").groupBy("doc_id", "pivot").agg(F.count("*").alias("n"))
-    return shared.groupBy("doc_id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot")).select("pivot", "doc_id")
+    return shared.groupBy("doc_id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot")).select("pivot", "doc_id", F.expr(NO_REGROUPING))
 
 
 def _unsettled(members: DataFrame, parts: DataFrame) -> DataFrame:
@@ -249,7 +271,7 @@ def _unsettled(members: DataFrame, parts: DataFrame) -> DataFrame:
     Each row of ``members`` has its ``keys`` in the group; they are only set apart once its component is known.
     """
     known = members.join(parts, F.col("doc_id") == F.col("node"), "left")
-    known = stored(known.select("grp", F.explode("keys").alias("key"), "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")), "groups")
+    known = stored(known.select("grp", F.explode("keys").alias("key"), "doc_id", "n_shingles", "weight", F.coalesce("component", "doc_id").alias("part")), "groups")
     sizes = known.groupBy("grp", "key", "part").agg(F.count("*").alias("n")).groupBy("grp", "key").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")
     )
@@ -260,7 +282,7 @@ def _unsettled(members: DataFrame, parts: DataFrame) -> DataFrame:
 def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(node, component) of every document that is linked to another one.
 
-    ``members`` has ``grp``, ``key``, ``doc_id`` and ``n_shingles``; members of
+    ``members`` has ``grp``, ``key``, ``doc_id``, ``n_shingles`` and ``weight``; members of
     one ``grp`` with the same ``key`` belong together, two or more for each.
     One comparison for each document comes first and joins many copies; groups
     that then lie in one component need no more.
@@ -281,17 +303,16 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, percen
         if kinds == {True}:
             return _joined(parts, _checked(easy, words, compare))
         hard = open_members.where(~few)
-        pivots = hard.groupBy("grp", "key").agg(F.min(F.struct("n_shingles", "doc_id")).alias("p"))
-        pivots = pivots.select("grp", "key", F.col("p.doc_id").alias("pivot"))
         # Keys of one group that lead to the same pivot are settled together.
-        stars = hard.join(pivots, ["grp", "key"]).where("doc_id <> pivot").select(F.xxhash64("grp", "pivot").alias("grp"), "pivot", "doc_id", "n_shingles")
-        stars = stored(stars.distinct(), "stars")
-        checked = _checked(stars.select("pivot", "doc_id").union(easy), words, compare)
+        stars = hard.join(_central(hard), ["grp", "key"]).where("doc_id <> pivot")
+        stars = stored(stars.select(F.xxhash64("grp", "pivot").alias("grp"), "pivot", "doc_id", "n_shingles", "weight").distinct(), "stars")
+        least = stars.groupBy("pivot").agg(F.min("n_shingles").alias("least"))
+        checked = _checked(stars.join(least, "pivot").select("pivot", "doc_id", "least").union(easy), words, compare)
         parts = _joined(parts, checked)
         # A group whose members are all in one component needs no more comparisons.
         part = F.coalesce("component", "doc_id")
         still_open = stars.join(parts, F.col("doc_id") == F.col("node"), "left").groupBy("grp").agg(F.min(part).alias("a"), F.max(part).alias("z")).where("a < z")
-        members = stars.join(still_open, "grp", "left_semi").join(checked, ["pivot", "doc_id"]).select("grp", "keys", "doc_id", "n_shingles")
+        members = stars.join(still_open, "grp", "left_semi").join(checked, ["pivot", "doc_id"]).select("grp", "keys", "doc_id", "n_shingles", "weight")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -314,7 +335,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = chosen.select(F.explode("bands").alias("key"), "doc_id")
     common = entries.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
     members = entries.join(common, "key", "left_semi").join(chosen.select("doc_id", "n_shingles").distinct(), "doc_id")
-    members = stored(members.select(F.lit(0).cast("long").alias("grp"), "key", "doc_id", "n_shingles"), "members")
+    members = stored(_weighed(members.select(F.lit(0).cast("long").alias("grp"), "key", "doc_id", "n_shingles")), "members")
     parts = _components(texts, members, shingle_words, percent)
     found = classes.join(parts, F.col("class_id") == F.col("node"), "left").select(
         "set_digest", F.coalesce("component", "class_id").alias("found")

@@ -70,6 +70,26 @@ def test_a_large_group_of_loosely_similar_texts(spark, monkeypatch):
     assert 20 < len({part for _, part, _ in expected.values()}) < 220
 
 
+def test_edited_copies_are_compared_with_their_least_edited_text_only(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "PAIRS_PER_MEMBER", 2)
+    pairs, stored = [], near_duplicates_module.stored
+
+    def counted(table, purpose):
+        result = stored(table, purpose)
+        if purpose == "stars":
+            pairs.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_duplicates_module, "stored", counted)
+    dice = random.Random(4)
+    base = [f"w{k}" for k in range(150)]
+    rows = [(500, " ".join(base))] + [(k, _edited(base, 4 + dice.randrange(7), dice)) for k in range(80)]
+    found = near_duplicates(_docs(spark, rows), shingle_words=3, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _expected(rows, 3, 85)
+    # One comparison for nearly every text, not one for each group that it is in.
+    assert 0 < pairs[0] <= 2 * len(rows)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(_docs(spark, [])).count() == 0
     kept = drop_near_duplicates(_docs(spark, [(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f")]))
