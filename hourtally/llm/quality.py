@@ -23,6 +23,8 @@ TRAINING_TEXTS, TRAINING_BYTES = 16_000, 128 << 20
 EPOCHS = 4
 LEARNING_RATE, SMOOTHING, L1, L2 = 0.6, 1.0, 0.01, 0.05
 REMEMBERED_WORDS = 200_000
+# Texts that a task copies out of an Arrow batch at once when it scores them.
+SCORED_TEXTS = 500
 _SHAPES = bytes.maketrans(
     bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"), ord("z") + 1)) + bytes(range(ord("0"), ord("9") + 1)) + bytes(range(128, 256)),
     b"A" * 26 + b"a" * 26 + b"0" * 10 + b"a" * 128,
@@ -103,7 +105,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches):
-        for batch in batches:
+        for batch in (b.slice(k, SCORED_TEXTS) for b in batches for k in range(0, b.num_rows, SCORED_TEXTS)):
             scores = []
             for text in batch.column("text").to_pylist():
                 slots, values = text_vector(text)
