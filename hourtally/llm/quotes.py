@@ -13,9 +13,14 @@ Following replies back to their start gives the threads of a conversation.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourtally.llm.storage import stored
 from hourtally.plans.workspace import checkpoint_root
 
-MARKS = r"^(?:[ \t]*>)+[ \t]?"
+# A mark with the blanks before it, at the start of a line or after another mark.
+MARK = r"(?:(?<![^\n])|\G(?<=>))[ \t]*+>"
+# Neighbouring lines with equally many marks.
+PASSAGE = r"(?<![^\n])(>*+)[^\n]*+(?:\n\1(?!>)[^\n]*+)*+"
+WORDS = r"[\p{L}\p{N}]"
 # Turns counted together when a thread's messages are numbered.
 TURNS_PER_BLOCK = 1024
 # Part of a quotation's letters that a message must have to count as its source.
@@ -28,34 +33,34 @@ def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def _parts(passages: DataFrame, *keys: str) -> DataFrame:
-    """(keys, kind, hash, letters) of each passage as a whole, of its lines and of its sentences."""
+def _parts(passages: DataFrame) -> DataFrame:
+    """(message, conv_id, turn, passage, depth, kind, parts) with hash and letters of each passage as a whole, of its lines and of its sentences."""
     sentences = F.split(F.regexp_replace("body", r"\s+", " "), r"(?<=[.!?…。！？]) ?(?=[^.!?…。！？])")
     texts = F.array(F.array("body"), F.split("body", "\n"), sentences)
-    parts = passages.select(*keys, F.posexplode(texts).alias("kind", "texts")).select(*keys, "kind", F.explode("texts").alias("part"))
-    parts = parts.select(*keys, "kind", _normal(F.col("part")).alias("part")).where("part != ''")
-    return parts.select(*keys, "kind", F.xxhash64("part").alias("hash"), F.length("part").alias("letters"))
+    kinds = passages.select("message", "conv_id", "turn", "passage", "depth", F.posexplode(texts).alias("kind", "texts"))
+    normal = F.filter(F.transform("texts", _normal), lambda part: part != "")
+    parts = F.transform(normal, lambda part: F.struct(F.xxhash64(part).alias("hash"), F.length(part).cast("long").alias("letters")))
+    return kinds.select("message", "conv_id", "turn", "passage", "depth", "kind", F.sort_array(parts).alias("parts"))
 
 
-def _sources(passages: DataFrame) -> DataFrame:
+def _sources(parts: DataFrame) -> DataFrame:
     """(message, passage, source): the earlier turn that each quoted passage comes from, if there is one.
 
     Equal quotations of a conversation are looked up once.  Of the turns that
     share only a quotation's most common part, none is better than the earliest,
     so a line that every turn has and quotes is not joined with all its turns.
     """
-    own = _parts(passages.where("depth = 0"), "conv_id", "turn").select("conv_id", "kind", "hash", F.col("turn").alias("source")).distinct().checkpoint()
-    quoted = _parts(passages.where("depth > 0"), "message", "passage", "conv_id", "turn")
-    hashes = F.sort_array(F.collect_list("hash"))
-    quotes = quoted.groupBy("message", "passage", "conv_id", "turn", "kind").agg(
-        F.sum("letters").alias("all_letters"), F.sort_array(F.collect_list(F.struct("hash", "letters"))).alias("parts"), F.sha2(F.array_join(hashes.cast("array<string>"), ","), 256).alias("quote")
-    )
+    own = parts.where("depth = 0").select("conv_id", "kind", F.explode("parts.hash").alias("hash"), F.col("turn").alias("source")).distinct()
+    own = stored(own, "own-parts")
+    hashes = F.array_join(F.col("parts.hash").cast("array<string>"), ",")
+    letters = F.aggregate("parts.letters", F.lit(0).cast("long"), lambda total, one: total + one)
+    quotes = parts.where("depth > 0").select("message", "passage", "conv_id", "turn", "kind", "parts", letters.alias("all_letters"), F.sha2(hashes, 256).alias("quote"))
     quote = ["conv_id", "kind", "quote"]
-    parts = quotes.groupBy(*quote).agg(F.first("parts").alias("parts")).select(*quote, F.inline("parts")).groupBy(*quote, "hash").agg(F.sum("letters").alias("letters"))
+    wanted = quotes.groupBy(*quote).agg(F.first("parts").alias("parts")).select(*quote, F.inline("parts")).groupBy(*quote, "hash").agg(F.sum("letters").alias("letters"))
     spread = own.groupBy("conv_id", "kind", "hash").agg(F.count("*").alias("turns"), F.min("source").alias("source"))
     # Each part of a quotation also carries the quotation's most common part, which comes first.
     spread_first = Window.partitionBy(*quote).orderBy(F.desc("turns"), "hash")
-    known = parts.join(spread, ["conv_id", "kind", "hash"]).withColumn("common", F.first(F.struct("hash", "letters")).over(spread_first))
+    known = wanted.join(spread, ["conv_id", "kind", "hash"]).withColumn("common", F.first(F.struct("hash", "letters")).over(spread_first))
     others = known.where("hash <> common.hash").drop("source").join(own, ["conv_id", "kind", "hash"])
     others = others.groupBy(*quote, "source").agg(F.sum("letters").alias("letters"), F.first("common").alias("common"))
     having = own.select("conv_id", "kind", F.col("hash").alias("common_hash"), "source", F.lit(True).alias("has"))
@@ -69,18 +74,17 @@ def _sources(passages: DataFrame) -> DataFrame:
     return found.where(F.col("share") >= LEAST_SHARE).groupBy("message", "passage").agg(best.alias("best")).select("message", "passage", "best.source")
 
 
+def _split(text: Column) -> Column:
+    """The passages of a message in order, each line still with its marks."""
+    lines = F.regexp_replace(text, r"\r\n?", "\n")
+    return F.filter(F.regexp_extract_all(F.regexp_replace(lines, MARK, ">"), F.lit(PASSAGE), F.lit(0)), lambda passage: passage.rlike(WORDS))
+
+
 def _passages(messages: DataFrame) -> DataFrame:
-    """(message, conv_id, turn, passage, depth, first_line, body) of every passage that has words."""
-    lines = messages.select("message", "conv_id", "turn", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("at", "line"))
-    marks = F.regexp_extract("line", MARKS, 0)
-    lines = lines.select("message", "conv_id", "turn", "at", F.length(F.regexp_replace(marks, "[^>]", "")).alias("depth"), F.regexp_replace("line", MARKS, "").alias("body"))
-    order = Window.partitionBy("message").orderBy("at")
-    starts = lines.withColumn("new", F.coalesce((F.lag("depth").over(order) != F.col("depth")).cast("int"), F.lit(1)))
-    numbered = starts.withColumn("passage", F.sum("new").over(order))
-    whole = numbered.groupBy("message", "conv_id", "turn", "passage", "depth").agg(F.sort_array(F.collect_list(F.struct("at", "body"))).alias("lines"))
-    return whole.select("message", "conv_id", "turn", "passage", "depth", F.col("lines")[0]["at"].alias("first_line"), F.array_join("lines.body", "\n").alias("body")).where(
-        F.col("body").rlike(r"[\p{L}\p{N}]")
-    )
+    """(message, conv_id, turn, passage, depth, body) of every passage that has words."""
+    passages = messages.select("message", "conv_id", "turn", F.posexplode(_split(F.col("text"))).alias("passage", "marked"))
+    depth = F.length(F.regexp_extract("marked", "^>*+", 0))
+    return passages.select("message", "conv_id", "turn", "passage", depth.alias("depth"), F.regexp_replace("marked", r"(?<![^\n])>++[ \t]?", "").alias("body"))
 
 
 def _threads(replies: DataFrame) -> DataFrame:
@@ -115,22 +119,22 @@ def link_quotations(messages: DataFrame, conv_col: str = "conv_id", turn_col: st
     rows = messages.select(
         F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     ).where("conv_id is not null and turn is not null").distinct()
-    rows = rows.withColumn("message", F.xxhash64("conv_id", "turn", "role", "text")).checkpoint()
-    passages = _passages(rows).checkpoint()
-    quoted = passages.where("depth > 0").select("message", "passage", "depth").join(_sources(passages), ["message", "passage"], "left")
+    rows = stored(rows.withColumn("message", F.xxhash64("conv_id", "turn", "role", "text")), "messages")
+    parts = stored(_parts(_passages(rows)), "passage-parts")
+    quoted = parts.where((F.col("depth") > 0) & (F.col("kind") == WHOLE)).select("message", "passage", "depth").join(_sources(parts), ["message", "passage"], "left")
     linked = F.when(F.col("source").isNotNull(), F.struct((-F.col("depth")).alias("d"), F.col("source")))
     quotes = quoted.groupBy("message").agg(F.max(linked).alias("to"), F.count("*").alias("n_quoted"), F.count(linked).alias("n_linked"))
-    own = passages.where("depth = 0").groupBy("message").agg(F.sort_array(F.collect_list(F.struct("first_line", "body"))).alias("own"))
-    linked = rows.drop("text").join(quotes, "message", "left").join(own, "message", "left").select(
-        "conv_id", "turn", "role", "message", F.coalesce(F.array_join("own.body", "\n"), F.lit("")).alias("text"),
-        F.col("to.source").alias("reply_to"), F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), F.coalesce("n_linked", F.lit(0)).alias("n_linked"),
-    ).checkpoint()
+    # Messages are put in order without their texts, which are added last.
+    linked = stored(rows.select("conv_id", "turn", "message").join(quotes, "message", "left").select(
+        "conv_id", "turn", "message", F.col("to.source").alias("reply_to"), F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), F.coalesce("n_linked", F.lit(0)).alias("n_linked")
+    ), "replies")
     turns = linked.groupBy("conv_id", "turn").agg(F.max("reply_to").alias("reply_to"))
     placed = linked.join(_threads(turns), ["conv_id", "turn"]).withColumn("block", F.floor(F.col("turn") / TURNS_PER_BLOCK))
     before = Window.partitionBy("conv_id", "root").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = placed.groupBy("conv_id", "root", "block").agg(F.count("*").alias("n")).withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
     inside = Window.partitionBy("conv_id", "root", "block").orderBy("turn", "message")
     ordered = placed.withColumn("place", F.row_number().over(inside) - 1).join(blocks, ["conv_id", "root", "block"])
-    return ordered.select(
+    own = F.array_join(F.filter(_split(F.col("text")), lambda passage: ~passage.startswith(">")), "\n")
+    return ordered.join(rows.select("message", "role", own.alias("text")), "message").select(
         "conv_id", F.col("root").alias("thread"), (F.col("base") + F.col("place")).alias("position"), "turn", "role", "text", "reply_to", "depth", "n_quoted", "n_linked"
     )

@@ -4,6 +4,7 @@ import gzip
 import os
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hourtally.llm import archives, language_model, packing, quality, quotes, sharding, url_reputation
-from hourtally.plans.workspace import fresh_folder
+from hourtally.plans.workspace import checkpoint_root, fresh_folder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [None, "", " ", "a", "two  spaces\n and\tmore ", "it's 12,5% é ß  x y <|endoftext|> z", "Word " * 3000, "same", "same"]
@@ -185,6 +186,33 @@ def test_quotation_sources_equal_comparing_all_turns(spark):
     assert {r.turn: r.reply_to for r in found} == _plain_sources(turns)
 
 
+def test_quotations_store_less_than_the_messages(spark):
+    # Chat turns made up for the test: each quotes all of the one before.
+    draw = np.random.default_rng(6)
+    words = ["".join(chr(97 + c) for c in draw.integers(0, 26, 7)) for _ in range(500)]
+    said = ["\n".join(" ".join(draw.choice(words, 12)) for _ in range(40)) for _ in range(300)]
+    rows = [(k // 10, k % 10, "a", ("> " + said[k - 1].replace("\n", "\n> ") + "\n" if k % 10 else "") + text) for k, text in enumerate(said)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = size()
+    found = quotes.link_quotations(messages).collect()
+    assert all(r.reply_to == (r.turn - 1 if r.turn else None) and r.text == said[r.conv_id * 10 + r.turn] for r in found)
+    assert size() - before < sum(len(r[3]) for r in rows)
+
+
+def test_quotations_of_many_lines_and_line_ends(spark):
+    # Chat turns made up for the test.
+    long = "\n".join(f"line {k}" for k in range(100_000))
+    rows = [
+        (1, 0, "a", long), (1, 1, "b", "> " + long.replace("\n", "\n> ") + "\nAll read."), (2, 0, "a", "One > two\r\n\r\n Three"),
+        (2, 1, "b", " >\t> nobody said it\r> One > two\r\n>\r\n>  Three\r\n\r\n  Four\r\n>> nor this\nFive"),
+    ]
+    found = {(r.conv_id, r.turn): r for r in quotes.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert (found[1, 1].text, found[1, 1].reply_to, found[1, 0].text) == ("All read.", 0, long)
+    assert (found[2, 1].text, found[2, 1].reply_to, found[2, 1].n_quoted, found[2, 1].n_linked) == ("\n  Four\nFive", 0, 3, 1)
+
+
 def _archive(version, pages):
     """An ARC archive made up for the test."""
     tail = b"" if version == 1 else b" 200 - - 0 x.arc"
