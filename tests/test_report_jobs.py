@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourtally.functions.hours import directory_hour_label
+from hourtally.operators.enrich import enriched_requests
+from hourtally.operators.report import hourly_report
 from hourtally.plans import catalog, jobs, merge, sinks
 from hourtally.plans.workspace import fresh_folder
+from hourtally.schema import LOG_COLUMNS
 from tests.conftest import data_root, duck_rows, library_sql, rows_of
 from tests.plain_parsers import FIELDS, hour_label, positional
 
@@ -157,6 +160,40 @@ def test_merge_removes_an_hour_that_lost_its_requests(spark, mid):
     assert sinks.read_report(spark, f"{out}/report").count() == 0
 
 
+def _made_up_requests(spark, *requests):
+    """Request rows made up for the test, one visitor's: (file_name, partner_uids_count, req_filter_reasons)."""
+    fixed = {c: "1" for c in LOG_COLUMNS} | {"date_utc": "2026-03-15", "hour_utc": "07"}
+    varied = ("file_name", "partner_uids_count", "req_filter_reasons")
+    rows = [tuple((fixed | dict(zip(varied, r)))[c] for c in LOG_COLUMNS) for r in requests]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LOG_COLUMNS))
+
+
+def test_merge_recomputes_an_hour_from_stored_totals_of_its_files(spark):
+    out = fresh_folder(spark, "test-merge-totals")
+    received, report = f"{out}/received", f"{out}/report"
+
+    def merged(*requests):
+        merge.merge_request_batch(spark, _made_up_requests(spark, *requests), received, report)
+        return [(r.total_requests, r.uniq_partner_ids) for r in sinks.read_report(spark, report).collect()]
+
+    assert merged(("a", "2", ""), ("a", "5", ""), ("a", "1", "")) == [(3, 5)]
+    assert merged(("b", "4", "")) == [(4, 5)]
+    totals = merge.received_totals(spark, received, [("2026-03-15", "07")])
+    assert sorted((r.file_name, r.total_requests) for r in totals.collect()) == [("a", 3), ("b", 1)]
+    # The file comes again with all its requests dropped.
+    assert merged(("a", "2", "BOUNCE")) == [(1, 4)]
+
+
+def test_merge_moves_stored_totals_once(spark, mid):
+    log = spark.read.parquet(f"{mid}/request_log.parquet")
+    received = fresh_folder(spark, "test-merge-moves")
+    merge.store_batch(log, received)
+    hours = [tuple(r) for r in log.select("date_utc", "hour_utc").distinct().collect()]
+    report = merge.report_of_totals(merge.received_totals(spark, received, hours), 3)
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert rows_of(report) == rows_of(hourly_report(enriched_requests(log)))
+
+
 def test_a_run_that_cannot_write_is_recorded_as_failed(spark, tmp_path):
     # Two made-up runs over one made-up folder; a plain file stands where the first would write.
     lines = _made_up_lines(spark, "")
